@@ -14,9 +14,9 @@ def round_half_away(x: Column, places: int) -> Column:
     return units / scale
 
 
-def to_units(x: Column, places: int) -> Column:
-    """A double as a whole number of 10**-places units, rounded half away from zero."""
-    scale = float(10 ** places)
+def to_units(x: Column, places: int, factor: float = 1.0) -> Column:
+    """``x * factor`` as a whole number of 10**-places units, rounded half away from zero."""
+    scale = float(10 ** places) * factor
     return F.when(x < 0, -F.floor(-x * scale + 0.5)).otherwise(F.floor(x * scale + 0.5))
 
 

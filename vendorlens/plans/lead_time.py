@@ -35,18 +35,15 @@ def po_item_totals(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 
 def window_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    """Receipt entries in the window with the columns the lead-time plan needs (copies kept)."""
-    return receipts(t.movement, cfg).select("log_id", "po_id", "item_id", "tran_date", "qty")
+    """Receipt entries in the window, one per log entry, with the columns the plan needs."""
+    return distinct_entries(
+        receipts(t.movement, cfg).select("log_id", "po_id", "item_id", "tran_date", "qty"),
+        ["log_id"])
 
 
 def matched_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    """Each receipt paired with every order total of its (po_id, item_id).
-
-    Log copies are identical, so they are collapsed after the join, on the join's own
-    (po_id, item_id) partitioning: the log is shuffled once.
-    """
+    """Each receipt paired with every order total of its (po_id, item_id), revision ignored."""
     joined = window_receipts(t, cfg).join(po_item_totals(t, cfg), ["po_id", "item_id"])
-    joined = distinct_entries(joined, ["po_id", "item_id", "log_id", "order_date", "supplier_id"])
     return joined.select(
         "log_id", "po_id", "order_date", "supplier_id", "item_id", "ordered",
         F.col("tran_date").alias("received_date"),
@@ -147,8 +144,7 @@ def return_rates(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     rec = receipts(t.movement, cfg).where(
         F.col("supplier_id").isNotNull() & F.col("item_id").isNotNull()
     ).select("log_id", "supplier_id", "item_id", "qty")
-    rec = distinct_entries(rec.repartition("supplier_id", "item_id"),
-                           ["supplier_id", "item_id", "log_id"])
+    rec = distinct_entries(rec, ["log_id"])
     q = F.col("qty")
     out = rec.groupBy("supplier_id", "item_id").agg(
         F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("decimal(30,6)").alias("received"),

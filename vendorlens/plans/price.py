@@ -29,8 +29,9 @@ _PRICE_SCALE = float(10 ** PRICE_PLACES)
 def order_lines(t: SourceTables, cfg: ScorecardConfig, windowed: bool = True) -> DataFrame:
     """Inventory lines of qualifying orders with the header's supplier and order date.
 
-    Every qualifying revision contributes its lines. Header copies are removed before the join
-    and line copies after it, on the join's partitioning, so no extra shuffle is needed.
+    Every qualifying revision contributes its lines. Header and line copies are removed before
+    the join by hash aggregates that combine copies inside each task, so even a record copied
+    many times never gathers in one task.
     """
     if windowed:
         heads = qualifying_orders(t.po_header, cfg)
@@ -39,9 +40,10 @@ def order_lines(t: SourceTables, cfg: ScorecardConfig, windowed: bool = True) ->
                                   & F.col("po_id").startswith(cfg.po_prefix))
     heads = distinct_entries(heads.select("po_id", "po_rev", "supplier_id", "order_date"),
                              ["po_id", "po_rev"])
-    lines = inventory_lines(t.po_line, cfg).select(
-        "po_id", "po_rev", "line_id", "item_id", "ordered_qty", "received_qty", "price")
-    return distinct_entries(heads.join(lines, ["po_id", "po_rev"]), ["po_id", "po_rev", "line_id"])
+    lines = distinct_entries(inventory_lines(t.po_line, cfg).select(
+        "po_id", "po_rev", "line_id", "item_id", "ordered_qty", "received_qty", "price"),
+        ["po_id", "po_rev", "line_id"])
+    return heads.join(lines, ["po_id", "po_rev"])
 
 
 def qualifying_order_lines(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:

@@ -47,10 +47,9 @@ def dock_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 
 def _lot_sums(rows: DataFrame, lot: F.Column, out: str) -> DataFrame:
-    # One shuffle on (lot, item_id) both removes log copies and groups the sum.
-    keyed = rows.withColumn("lot", lot).select("lot", "item_id", "log_id", "qty")
-    deduped = distinct_entries(keyed.repartition("lot", "item_id"), ["lot", "item_id", "log_id"])
-    return deduped.groupBy("lot", "item_id").agg(F.sum("qty").cast(QTY_SUM).alias(out))
+    # Copies collapse in a hash aggregate that combines map-side; the sum is then partial too.
+    deduped = distinct_entries(rows.select("log_id", "item_id", "qty", "note"), ["log_id"])
+    return deduped.withColumn("lot", lot).groupBy("lot", "item_id").agg(F.sum("qty").cast(QTY_SUM).alias(out))
 
 
 def inspection_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
@@ -174,7 +173,7 @@ def lot_inspection_status(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
                     lot_key(F.col("note"), cfg.lot_delimiter).alias("lot"),
                     received.alias("is_rcv"), inspected.alias("is_insp"),
                     passed.alias("is_pass"), rejected.alias("is_rej")))
-    rows = distinct_entries(rows.repartition("lot", "item_id"), ["lot", "item_id", "log_id"])
+    rows = distinct_entries(rows, ["log_id"])
 
     def total(flag: str, name: str):
         return F.coalesce(F.sum(F.when(F.col(flag), F.col("qty"))), F.lit(0)).cast(QTY_SUM).alias(name)

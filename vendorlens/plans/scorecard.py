@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vendorlens.config import ScorecardConfig
-from vendorlens.functions.numeric import round_half_away
+from vendorlens.functions.numeric import round_half_away, to_units
 from vendorlens.functions.scoring import total_score
 from vendorlens.plans import lead_time, price, quality
 from vendorlens.sources.readers import SourceTables
@@ -67,10 +67,12 @@ def supplier_overall_scores(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Per supplier over its three-factor rows: counts and the mean, min and max total."""
     card = three_factor_scorecard(t, cfg)
     tot = F.col("total_score")
+    # A total is a third of a sum of 10**-5 multiples; sum it as whole units of 1/300000.
+    u = to_units(tot, 5, 3.0)
     return card.groupBy("supplier_id").agg(
         F.count("*").alias("items"), F.count(tot).alias("scored_items"),
-        (F.sum(tot) / F.count(tot)).alias("mean_total"), F.min(tot).alias("min_total"),
-        F.max(tot).alias("max_total"))
+        (F.try_divide(F.sum(u), F.count(u)) / F.lit(3e5)).alias("mean_total"),
+        F.min(tot).alias("min_total"), F.max(tot).alias("max_total"))
 
 
 def item_supplier_ranking(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reference SQL of the reports, for DuckDB over the four exports registered as views.
 
-Each ``<report>.sql`` is a SELECT over the shared stages in ``scorecard_inputs.sql``. The SQL
+Each ``<report>.sql`` is a SELECT over the shared stages in ``scorecard_inputs.sql`` (or a
+standalone query marked ``-- standalone``). The SQL
 states what each report returns in plain relational terms and is used to test the Spark plans.
 """
 
@@ -24,8 +25,9 @@ def report_sql(name: str, as_of: dt.date | str | None = None) -> str:
         as_of = f"DATE '{as_of.isoformat()}'"
     pkg = resources.files(__package__)
     body = pkg.joinpath(f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith("WITH ") or "-- standalone" in body:
+    if body.lstrip().startswith("-- standalone"):
         text = body
     else:
+        # A body starting with a comma adds stages to the shared list before its SELECT.
         text = pkg.joinpath("scorecard_inputs.sql").read_text() + "\n" + body
     return text.replace("{as_of}", as_of or DEFAULT_AS_OF)

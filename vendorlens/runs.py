@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vendorlens.config import ScorecardConfig, latest_order_date
-from vendorlens.plans import lead_time, price, quality, scorecard
+from vendorlens.plans import activity, checks, lead_time, price, quality, scorecard, sourcing
 from vendorlens.sources.readers import SourceTables
 from vendorlens.sources.sinks import publish, table_path
 
@@ -89,3 +89,14 @@ supplier_overall_scores = report(scorecard.supplier_overall_scores)
 item_supplier_ranking = report(scorecard.item_supplier_ranking)
 best_supplier_per_item = report(scorecard.best_supplier_per_item)
 item_supplier_coverage = report(scorecard.item_supplier_coverage)
+
+# Data-quality checks and activity profiles
+orphan_po_lines = report(checks.orphan_po_lines)
+orphan_receipts = report(checks.orphan_receipts)
+duplicate_log_entries = report(checks.duplicate_log_entries)
+supplier_name_variants = report(checks.supplier_name_variants)
+order_revision_conflicts = report(checks.order_revision_conflicts)
+movement_daily_summary = report(checks.movement_daily_summary)
+approx_distinct_items_per_supplier = report(activity.approx_distinct_items_per_supplier)
+heavy_hitter_items = report(activity.heavy_hitter_items)
+supplier_sourcing_groups = report(sourcing.supplier_sourcing_groups)
