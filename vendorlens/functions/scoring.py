@@ -8,7 +8,8 @@ from pyspark.sql import Column, functions as F
 
 from vendorlens.functions.numeric import clamp
 
-_NULL = F.lit(None).cast("double")
+def _null() -> Column:
+    return F.lit(None).cast("double")
 
 
 def price_score(p: Column, s: Column) -> Column:
@@ -18,7 +19,7 @@ def price_score(p: Column, s: Column) -> Column:
     """
     raw = F.lit(5.0) - F.lit(10.0) * (p - s) / s
     return (F.when(s.isNull() | (s == 0), F.lit(0.0))
-            .when(p.isNull(), _NULL)
+            .when(p.isNull(), _null())
             .otherwise(clamp(raw, 0.0, 10.0)))
 
 
@@ -29,7 +30,7 @@ def lead_deviation(days: Column, target: float, step: float) -> Column:
 
 def timeliness_points(z: Column) -> Column:
     """5 when at least five steps early, ``10 - |z|`` up to ten steps late, 0 after that."""
-    return (F.when(z.isNull(), _NULL)
+    return (F.when(z.isNull(), _null())
             .when(z <= -5, F.lit(5.0))
             .when(z <= 10, F.lit(10.0) - F.abs(z))
             .otherwise(F.lit(0.0)))
@@ -49,11 +50,11 @@ def quality_score(r: Column, s: Column) -> Column:
     """Pass rate ``r`` against benchmark ``s``: above it scales to 10 at a rate of 1, below it
     to 0 at a rate of 0, and exactly at it scores 5. Null when a divisor would be zero.
     """
-    above = F.when(F.lit(1.0) - s == 0, _NULL).otherwise(
+    above = F.when(F.lit(1.0) - s == 0, _null()).otherwise(
         F.least(F.lit(10.0), F.lit(5.0) + F.lit(5.0) * (r - s) / (F.lit(1.0) - s)))
-    below = F.when(s == 0, _NULL).otherwise(
+    below = F.when(s == 0, _null()).otherwise(
         F.greatest(F.lit(0.0), F.lit(5.0) + F.lit(5.0) * (r - s) / s))
-    return (F.when(r.isNull() | s.isNull(), _NULL)
+    return (F.when(r.isNull() | s.isNull(), _null())
             .when(r > s, above)
             .when(r < s, below)
             .otherwise(F.lit(5.0)))
@@ -64,7 +65,7 @@ def symmetric_quality_score(r: Column, s: Column) -> Column:
 
     Kept for comparison: it reacts strongly to extreme benchmarks, so it is not the default.
     """
-    return (F.when(r.isNull() | s.isNull(), _NULL)
+    return (F.when(r.isNull() | s.isNull(), _null())
             .when((s > 0.5) & (s < 1), F.greatest(
                 F.lit(0.0), F.lit(5.0) + F.lit(5.0) * (r - s) / (F.lit(1.0) - s)))
             .when((s > 0) & (s < 0.5), F.least(
@@ -72,7 +73,7 @@ def symmetric_quality_score(r: Column, s: Column) -> Column:
             .when(s == 0.5, F.lit(5.0) + F.lit(10.0) * (r - F.lit(0.5)))
             .when(s == 1, F.lit(5.0))
             .when(s == 0, F.lit(0.0))
-            .otherwise(_NULL))
+            .otherwise(_null()))
 
 
 def total_score(*scores: Column) -> Column:

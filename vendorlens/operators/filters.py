@@ -68,3 +68,20 @@ def transfers(movements: DataFrame, from_loc: str, to_loc: str, cfg: ScorecardCo
 def restrict_items(df: DataFrame, items: DataFrame) -> DataFrame:
     """Keep rows whose item is in ``items``; a semi join, so item rows never multiply rows."""
     return df.join(items.select("item_id"), "item_id", "left_semi")
+
+
+def scoring_log(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
+    """The log entries any factor reads, one per log id: window receipts and the two
+    inspection transfers (dock to inspection, inspection to passed).
+
+    Built once per scorecard, this slice is scanned and deduplicated a single time; every
+    factor filters it further. The slice is hash-partitioned by log id, so the factors' own
+    deduplication finds it already clustered and adds no shuffle.
+    """
+    route = (((F.col("loc_id") == cfg.dock_loc) & (F.col("to_loc") == cfg.inspect_loc))
+             | ((F.col("loc_id") == cfg.inspect_loc) & (F.col("to_loc") == cfg.pass_loc)))
+    wanted = (F.col("tran_type") == cfg.receipt_type) | ((F.col("tran_type") == cfg.transfer_type) & route)
+    rows = movements.where(in_window(F.col("tran_date"), cfg.window_start) & wanted).select(
+        "log_id", "tran_date", "tran_type", "item_id", "qty", "loc_id", "to_loc", "supplier_id",
+        "po_id", "note")
+    return rows.dropDuplicates(["log_id"])

@@ -44,6 +44,21 @@ def peer_stats(df: DataFrame, keys: list[str], units: str, scale: float,
                       benchmark(lo, hi, mid).alias("benchmark"))
 
 
+def with_peer_stats(df: DataFrame, keys: list[str], units: str, scale: float) -> DataFrame:
+    """Each row with its group's min, max, exact median and benchmark of a units column.
+
+    Whole-partition window aggregates replace a group-by joined back to its own input, so the
+    input is computed and shuffled once. Nulls are ignored; a group without values gets nulls.
+    """
+    whole = Window.partitionBy(*keys)
+    v = F.col(units)
+    lo = F.min(v).over(whole) / F.lit(scale)
+    hi = F.max(v).over(whole) / F.lit(scale)
+    mid = F.median(v).over(whole) / F.lit(scale)
+    out = df.withColumns({"min_v": lo, "max_v": hi, "median_v": mid})
+    return out.withColumn("benchmark", benchmark(F.col("min_v"), F.col("max_v"), F.col("median_v")))
+
+
 def benchmark(lo: Column, hi: Column, mid: Column) -> Column:
     """Peer benchmark: the mean of the minimum, the maximum and the median."""
     return (lo + hi + mid) / F.lit(3.0)

@@ -19,7 +19,7 @@ from vendorlens.operators.filters import (
     qualifying_orders,
     restrict_items,
 )
-from vendorlens.operators.stats import peer_stats
+from vendorlens.operators.stats import peer_stats, with_peer_stats
 from vendorlens.sources.readers import SourceTables
 
 PRICE_PLACES = 3
@@ -92,8 +92,9 @@ def approx_price_benchmarks(t: SourceTables, cfg: ScorecardConfig,
 
 
 def _scored_prices(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    prices = latest_prices(t, cfg)
-    scored = prices.join(_benchmarks_of(prices), "item_id", "left")
+    prices = latest_prices(t, cfg).withColumn("u", decimal_units(F.col("price"), PRICE_PLACES))
+    scored = with_peer_stats(prices, ["item_id"], "u", _PRICE_SCALE).withColumnsRenamed(
+        {"min_v": "min_price", "max_v": "max_price", "median_v": "median_price"})
     p = F.col("price").cast("double")
     return scored.withColumn("price_score",
                              round_half_away(price_score(p, F.col("benchmark")), PRICE_PLACES))

@@ -30,7 +30,7 @@ from vendorlens.operators.filters import (
     restrict_items,
     transfers,
 )
-from vendorlens.operators.stats import peer_stats
+from vendorlens.operators.stats import peer_stats, with_peer_stats
 from vendorlens.sources.readers import SourceTables
 
 RATE_PLACES = 5
@@ -111,7 +111,8 @@ def quality_benchmarks(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 def _family_rates(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     # Benchmarks are per item, so restricting to family items first changes no family score.
     rates = restrict_items(_rates(passed_lots(t, cfg)), family_items(t.item_master, cfg))
-    rates = rates.join(_benchmarks_of(rates), "item_id", "left")
+    rates = with_peer_stats(rates, ["item_id"], "rate_units", _RATE_SCALE).withColumnsRenamed(
+        {"min_v": "min_rate", "max_v": "max_rate", "median_v": "median_rate"})
     return rates.withColumn("r", F.col("rate_units") / F.lit(_RATE_SCALE))
 
 

@@ -7,17 +7,25 @@ never matches in these joins and so never reaches a scorecard.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vendorlens.config import ScorecardConfig
 from vendorlens.functions.numeric import round_half_away, to_units
 from vendorlens.functions.scoring import total_score
+from vendorlens.operators.filters import scoring_log
 from vendorlens.plans import lead_time, price, quality
 from vendorlens.sources.readers import SourceTables
 
 PAIR = ["item_id", "supplier_id"]
 
 
+def shared_inputs(t: SourceTables, cfg: ScorecardConfig) -> SourceTables:
+    """The tables with the stock log narrowed to the one deduplicated slice all factors read."""
+    return replace(t, movement=scoring_log(t.movement, cfg))
+
+
 def align_scores(*scores: DataFrame) -> DataFrame:
     """Pairs present in every score table."""
     out = scores[0]
@@ -38,6 +46,7 @@ def _quality(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def three_factor_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Price (3 places), lead time (3 places) and quality (5 places) with their mean."""
+    t = shared_inputs(t, cfg)
     out = align_scores(price.price_scorecard(t, cfg), _lead(t, cfg), _quality(t, cfg))
     return out.select(*PAIR, "price_score", "lead_time_score", "pass_rate_score",
                       total_score(F.col("price_score"), F.col("lead_time_score"),
@@ -46,6 +55,7 @@ def three_factor_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def two_factor_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Price and lead time with their mean; a superset of the three-factor pairs."""
+    t = shared_inputs(t, cfg)
     out = align_scores(price.price_scorecard(t, cfg), _lead(t, cfg))
     return out.select(*PAIR, "price_score", "lead_time_score",
                       total_score(F.col("price_score"), F.col("lead_time_score"))
@@ -54,6 +64,7 @@ def two_factor_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def score_details(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """The inputs behind each three-factor pair: prices, rates, peer statistics, quantities."""
+    t = shared_inputs(t, cfg)
     p = price.price_details(t, cfg).drop("price_score")
     lt = lead_time.lead_time_details(t, cfg).drop("lead_time_score")
     q = quality.quality_details(t, cfg).drop("pass_rate_score")
@@ -103,6 +114,7 @@ def item_supplier_coverage(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     def counted(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("item_id").agg(F.count("*").alias(name))
 
+    t = shared_inputs(t, cfg)
     parts = [counted(price.price_scorecard(t, cfg), "priced"),
              counted(lead_time.lead_time_scorecard(t, cfg), "timed"),
              counted(quality.quality_scorecard(t, cfg), "inspected")]

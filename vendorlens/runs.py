@@ -40,7 +40,7 @@ def published(fn: Callable[[SourceTables, ScorecardConfig], DataFrame], name: st
     def run(spark: SparkSession, source: str, as_of: dt.date | None = None,
             target: str | None = None) -> DataFrame:
         t, cfg = load(spark, source, as_of)
-        return publish(fn(t, cfg), target or table_path(spark, name))
+        return publish(fn(t, cfg), target or table_path(spark, name, source))
     return run
 
 

@@ -7,20 +7,39 @@ partially visible output; partitioned writes replace only the partitions they pr
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables."""
+    """The cluster's shared folder for checkpoints and written tables.
+
+    Read from ``spark.checkpoint.dir``. A session in local mode without the setting gets a
+    fresh private folder; on a cluster the setting is required, because a machine-local
+    folder is not visible to other executors.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        d = tempfile.mkdtemp(prefix="vendorlens-")
+        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str, base: str | None = None) -> str:
-    """Location of table ``name`` under ``base`` or the shared folder."""
-    return f"{(base or shared_dir(spark) + '/vendorlens').rstrip('/')}/{name}"
+def table_path(spark: SparkSession, name: str, source: str | None = None,
+               base: str | None = None) -> str:
+    """Location of table ``name`` under ``base`` or the shared folder.
+
+    Tables derived from a source folder live under a digest of its path, so results and state
+    built from different exports never mix.
+    """
+    root = (base or shared_dir(spark) + "/vendorlens").rstrip("/")
+    if source is not None:
+        root += "/src-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root}/{name}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
