@@ -38,10 +38,10 @@ def peer_stats(df: DataFrame, keys: list[str], units: str, scale: float,
            .groupBy(*keys)
            .agg(F.count(v).alias("n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
                 med.alias("_med")))
-    lo, hi, mid = (F.col("_min") / F.lit(scale), F.col("_max") / F.lit(scale),
-                   F.col("_med") / F.lit(scale))
-    return out.select(*keys, "n", lo.alias("min_v"), hi.alias("max_v"), mid.alias("median_v"),
-                      benchmark(lo, hi, mid).alias("benchmark"))
+    lo, hi, mid = F.col("_min"), F.col("_max"), F.col("_med")
+    return out.select(*keys, "n", (lo / F.lit(scale)).alias("min_v"),
+                      (hi / F.lit(scale)).alias("max_v"), (mid / F.lit(scale)).alias("median_v"),
+                      benchmark(lo, hi, mid, scale).alias("benchmark"))
 
 
 def with_peer_stats(df: DataFrame, keys: list[str], units: str, scale: float) -> DataFrame:
@@ -52,16 +52,21 @@ def with_peer_stats(df: DataFrame, keys: list[str], units: str, scale: float) ->
     """
     whole = Window.partitionBy(*keys)
     v = F.col(units)
-    lo = F.min(v).over(whole) / F.lit(scale)
-    hi = F.max(v).over(whole) / F.lit(scale)
-    mid = F.median(v).over(whole) / F.lit(scale)
-    out = df.withColumns({"min_v": lo, "max_v": hi, "median_v": mid})
-    return out.withColumn("benchmark", benchmark(F.col("min_v"), F.col("max_v"), F.col("median_v")))
+    out = df.withColumns({"_lo": F.min(v).over(whole), "_hi": F.max(v).over(whole),
+                          "_mid": F.median(v).over(whole)})
+    lo, hi, mid = F.col("_lo"), F.col("_hi"), F.col("_mid")
+    return out.withColumns({
+        "min_v": lo / F.lit(scale), "max_v": hi / F.lit(scale), "median_v": mid / F.lit(scale),
+        "benchmark": benchmark(lo, hi, mid, scale)}).drop("_lo", "_hi", "_mid")
 
 
-def benchmark(lo: Column, hi: Column, mid: Column) -> Column:
-    """Peer benchmark: the mean of the minimum, the maximum and the median."""
-    return (lo + hi + mid) / F.lit(3.0)
+def benchmark(lo: Column, hi: Column, mid: Column, scale: float = 1.0) -> Column:
+    """Peer benchmark: the mean of the minimum, the maximum and the median.
+
+    Formed on whole units and scaled once at the end, so a sole member's benchmark equals its
+    own value exactly and scores as "at the benchmark".
+    """
+    return (lo + hi + mid) / F.lit(3.0) / F.lit(scale)
 
 
 def group_position(df: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -40,13 +40,12 @@ latest_prices AS (
 ),
 price_stats AS (
     SELECT item_id, count(u) AS suppliers, min(u) / 1000e0 AS min_price,
-           max(u) / 1000e0 AS max_price, median(u) / 1000e0 AS median_price
+           max(u) / 1000e0 AS max_price, median(u) / 1000e0 AS median_price,
+           (min(u) + max(u) + median(u)) / 3e0 / 1000e0 AS benchmark
     FROM (SELECT item_id, CAST(price * 1000 AS BIGINT) AS u FROM latest_prices)
     WHERE u IS NOT NULL GROUP BY item_id
 ),
-price_benchmarks AS (
-    SELECT *, (min_price + max_price + median_price) / 3e0 AS benchmark FROM price_stats
-),
+price_benchmarks AS (SELECT * FROM price_stats),
 price_raw AS (
     SELECT l.item_id, l.supplier_id, CAST(l.price AS DOUBLE) AS p, b.benchmark AS s,
            5e0 - 10e0 * (CAST(l.price AS DOUBLE) - b.benchmark) / b.benchmark AS raw
@@ -165,12 +164,10 @@ pass_rates AS (
 ),
 quality_stats AS (
     SELECT item_id, count(ru) AS suppliers, min(ru) / 1e5 AS min_rate, max(ru) / 1e5 AS max_rate,
-           median(ru) / 1e5 AS median_rate
+           median(ru) / 1e5 AS median_rate, (min(ru) + max(ru) + median(ru)) / 3e0 / 1e5 AS benchmark
     FROM pass_rates WHERE ru IS NOT NULL GROUP BY item_id
 ),
-quality_benchmarks AS (
-    SELECT *, (min_rate + max_rate + median_rate) / 3e0 AS benchmark FROM quality_stats
-),
+quality_benchmarks AS (SELECT * FROM quality_stats),
 family_rates AS (
     SELECT r.item_id, r.supplier_id, r.inspected, r.passed, r.ru / 1e5 AS r, b.benchmark AS s,
            b.min_rate, b.max_rate, b.median_rate
