@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vendorlens.config import ScorecardConfig, latest_order_date
-from vendorlens.plans import activity, checks, lead_time, price, quality, scorecard, sourcing
-from vendorlens.sources.readers import SourceTables
+from vendorlens.plans import activity, checks, ingest, jobs, lead_time, price, quality, scorecard, sourcing
+from vendorlens.sources.readers import SourceTables, read_po_headers
 from vendorlens.sources.sinks import publish, table_path
 
 
@@ -100,3 +100,80 @@ movement_daily_summary = report(checks.movement_daily_summary)
 approx_distinct_items_per_supplier = report(activity.approx_distinct_items_per_supplier)
 heavy_hitter_items = report(activity.heavy_hitter_items)
 supplier_sourcing_groups = report(sourcing.supplier_sourcing_groups)
+
+# Loading the exports
+def _tables_in(source: str, name: str) -> str:
+    return f"{source.rstrip('/')}/{name}.parquet"
+
+
+def ingest_item_master(spark: SparkSession, source: str, target: str | None = None,
+                       quarantine: str | None = None) -> DataFrame:
+    """Clean item master table; unusable rows go to the quarantine table."""
+    return ingest.ingest_item_master(
+        spark, _tables_in(source, "item_master"),
+        target or table_path(spark, "clean/item_master", source),
+        quarantine or table_path(spark, "quarantine/item_master", source))
+
+
+def ingest_po_headers(spark: SparkSession, source: str, target: str | None = None,
+                      quarantine: str | None = None) -> DataFrame:
+    """Clean order header table keyed by (po_id, po_rev)."""
+    return ingest.ingest_po_headers(
+        spark, _tables_in(source, "po_header"),
+        target or table_path(spark, "clean/po_header", source),
+        quarantine or table_path(spark, "quarantine/po_header", source))
+
+
+def ingest_po_lines(spark: SparkSession, source: str, target: str | None = None,
+                    quarantine: str | None = None) -> DataFrame:
+    """Clean order line table; lines of unknown order revisions are set aside."""
+    return ingest.ingest_po_lines(
+        spark, _tables_in(source, "po_line"), _tables_in(source, "po_header"),
+        target or table_path(spark, "clean/po_line", source),
+        quarantine or table_path(spark, "quarantine/po_line", source))
+
+
+def ingest_movement_log(spark: SparkSession, source: str, target: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """Clean stock log partitioned by business date, one row per log id."""
+    return ingest.ingest_movement_log(
+        spark, _tables_in(source, "movement"),
+        target or table_path(spark, "clean/movement", source),
+        quarantine or table_path(spark, "quarantine/movement", source))
+
+
+def po_current_revisions(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """Merge the header export into the current-revision table and return that table."""
+    export = read_po_headers(spark, _tables_in(source, "po_header"))
+    return ingest.merge_current_revisions(
+        export, table or table_path(spark, "po_current_revisions", source))
+
+
+# Scheduled jobs
+def scorecard_refresh(spark: SparkSession, source: str, as_of: dt.date | None = None,
+                      target: str | None = None) -> DataFrame:
+    """Publish both scorecards of one date; rerunnable."""
+    t, cfg = load(spark, source, as_of)
+    return jobs.scorecard_refresh(t, cfg, target or table_path(spark, "scorecards", source))
+
+
+def scorecard_history_backfill(spark: SparkSession, source: str, first: dt.date | None = None,
+                               last: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Three-factor scorecards at each month end; by default the quarter up to the last order."""
+    t, cfg = load(spark, source, last)
+    last = cfg.as_of
+    if first is None:
+        start = last.replace(day=1)
+        for _ in range(2):
+            start = (start - dt.timedelta(days=1)).replace(day=1)
+        first = start
+    return jobs.scorecard_history_backfill(
+        t, cfg, first, last, target or table_path(spark, "scorecard_history", source))
+
+
+def scorecard_run_comparison(spark: SparkSession, source: str, as_of_a: dt.date | None = None,
+                             as_of_b: dt.date | None = None) -> DataFrame:
+    """Compare two runs; by default the newest order date against the month end before it."""
+    t, cfg_b = load(spark, source, as_of_b)
+    cfg_a = cfg_b.with_as_of(as_of_a or jobs.previous_month_end(cfg_b.as_of))
+    return scorecard.scorecard_run_comparison(t, cfg_a, cfg_b)

@@ -1,0 +1,52 @@
+"""Versioned tables on plain files: each write is a new ``v=<n>`` folder, committed when
+Spark's job commit leaves its ``_SUCCESS`` marker. Readers take the newest committed version,
+so a stopped write is never visible and a rerun simply commits a newer version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark job finished writing ``path``."""
+    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return fs.exists(p)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write was committed, ascending."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            if is_committed(spark, f"{root.rstrip('/')}/{name}"):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None if there is none."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/v={versions[-1]:06d}")
+
+
+def write_next(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of ``root``; returns its folder."""
+    spark = df.sparkSession
+    versions = committed_versions(spark, root)
+    path = f"{root.rstrip('/')}/v={(versions[-1] + 1 if versions else 1):06d}"
+    df.write.mode("overwrite").parquet(path)
+    return path
