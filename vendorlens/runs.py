@@ -14,7 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vendorlens.config import ScorecardConfig, latest_order_date
-from vendorlens.plans import activity, checks, ingest, jobs, lead_time, price, quality, scorecard, sourcing
+from vendorlens.plans import (
+    activity, checks, forecast, ingest, jobs, lead_time, price, quality, scorecard, sourcing,
+)
 from vendorlens.sources.readers import SourceTables, read_po_headers
 from vendorlens.sources.sinks import publish, table_path
 
@@ -177,3 +179,10 @@ def scorecard_run_comparison(spark: SparkSession, source: str, as_of_a: dt.date
     t, cfg_b = load(spark, source, as_of_b)
     cfg_a = cfg_b.with_as_of(as_of_a or jobs.previous_month_end(cfg_b.as_of))
     return scorecard.scorecard_run_comparison(t, cfg_a, cfg_b)
+
+
+# Forecasts
+lead_time_forecast = report(forecast.lead_time_forecast)
+late_delivery_risk = report(forecast.late_delivery_risk)
+lot_pass_forecast = report(forecast.lot_pass_forecast)
+supplier_segments = report(forecast.supplier_segments)
