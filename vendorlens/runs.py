@@ -17,8 +17,10 @@ from vendorlens.config import ScorecardConfig, latest_order_date
 from vendorlens.plans import (
     activity, checks, forecast, ingest, jobs, lead_time, price, quality, scorecard, sourcing,
 )
-from vendorlens.sources.readers import SourceTables, read_po_headers
+from vendorlens.sources.readers import SourceTables, read_items, read_po_headers
 from vendorlens.sources.sinks import publish, table_path
+from vendorlens.streaming import jobs as stream_jobs
+from vendorlens.streaming.ledger import movement_stream
 
 
 def load(spark: SparkSession, source: str, as_of: dt.date | None = None):
@@ -186,3 +188,57 @@ lead_time_forecast = report(forecast.lead_time_forecast)
 late_delivery_risk = report(forecast.late_delivery_risk)
 lot_pass_forecast = report(forecast.lot_pass_forecast)
 supplier_segments = report(forecast.supplier_segments)
+
+
+# Stream jobs: process the log files that have arrived, then return the maintained result.
+def _stream_dir(spark: SparkSession, source: str, name: str) -> str:
+    return table_path(spark, f"streams/{name}", source)
+
+
+def _log(spark: SparkSession, source: str) -> DataFrame:
+    return movement_stream(spark, source, "movement.parquet")
+
+
+def stream_movement_dedup(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """The log deduplicated by a restartable stream into a table partitioned by date."""
+    work = work or _stream_dir(spark, source, "movement_dedup")
+    stream_jobs.dedup_job(_log(spark, source), work)
+    return stream_jobs.dedup_result(spark, work)
+
+
+def stream_daily_receipts(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """Daily receipt totals per item and supplier maintained from the log stream."""
+    work = work or _stream_dir(spark, source, "daily_receipts")
+    stream_jobs.daily_receipts_job(_log(spark, source), work)
+    return stream_jobs.daily_receipts_result(spark, work)
+
+
+def stream_pass_rates(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """All-time pass rates per item and supplier maintained from the log stream."""
+    work = work or _stream_dir(spark, source, "pass_rates")
+    stream_jobs.pass_rates_job(_log(spark, source), work)
+    items = read_items(spark, f"{source.rstrip('/')}/item_master.parquet")
+    return stream_jobs.pass_rates_result(spark, work, items)
+
+
+def stream_receipt_lead_days(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """Every positive receipt with its order header's supplier and lead days."""
+    work = work or _stream_dir(spark, source, "receipt_lead_days")
+    headers = read_po_headers(spark, f"{source.rstrip('/')}/po_header.parquet")
+    stream_jobs.receipt_lead_days_job(_log(spark, source), work, headers)
+    return stream_jobs.receipt_lead_days_result(spark, work)
+
+
+def stream_late_entry_alerts(spark: SparkSession, source: str, max_lag_days: int = 30,
+                             work: str | None = None) -> DataFrame:
+    """Entries keyed in more than ``max_lag_days`` after their business date."""
+    work = work or _stream_dir(spark, source, f"late_entries_{max_lag_days}")
+    stream_jobs.late_entry_alerts_job(_log(spark, source), work, max_lag_days)
+    return stream_jobs.late_entry_alerts_result(spark, work)
+
+
+def stream_iqc_balance(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """Quantity waiting in incoming inspection per item, from the transfer stream."""
+    work = work or _stream_dir(spark, source, "iqc_balance")
+    stream_jobs.iqc_balance_job(_log(spark, source), work)
+    return stream_jobs.iqc_balance_result(spark, work)
