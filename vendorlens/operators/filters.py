@@ -81,7 +81,10 @@ def scoring_log(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
     route = (((F.col("loc_id") == cfg.dock_loc) & (F.col("to_loc") == cfg.inspect_loc))
              | ((F.col("loc_id") == cfg.inspect_loc) & (F.col("to_loc") == cfg.pass_loc)))
     wanted = (F.col("tran_type") == cfg.receipt_type) | ((F.col("tran_type") == cfg.transfer_type) & route)
+    cols = ["tran_date", "tran_type", "item_id", "qty", "loc_id", "to_loc", "supplier_id", "po_id",
+            "note"]
+    # The columns travel as one struct through the deduplicating aggregate, so every factor
+    # consumes the same projection and the scan and its shuffle are planned once and reused.
     rows = movements.where(in_window(F.col("tran_date"), cfg.window_start) & wanted).select(
-        "log_id", "tran_date", "tran_type", "item_id", "qty", "loc_id", "to_loc", "supplier_id",
-        "po_id", "note")
-    return rows.dropDuplicates(["log_id"])
+        "log_id", F.struct(*cols).alias("entry"))
+    return rows.dropDuplicates(["log_id"]).select("log_id", *[F.col("entry")[c].alias(c) for c in cols])

@@ -40,9 +40,13 @@ def order_lines(t: SourceTables, cfg: ScorecardConfig, windowed: bool = True) ->
                                   & F.col("po_id").startswith(cfg.po_prefix))
     heads = distinct_entries(heads.select("po_id", "po_rev", "supplier_id", "order_date"),
                              ["po_id", "po_rev"])
+    # Line values travel as one struct through deduplication, so the price and lead-time
+    # factors plan the same scan and shuffle of the lines and Spark reuses it.
+    values = ["item_id", "ordered_qty", "received_qty", "price"]
     lines = distinct_entries(inventory_lines(t.po_line, cfg).select(
-        "po_id", "po_rev", "line_id", "item_id", "ordered_qty", "received_qty", "price"),
+        "po_id", "po_rev", "line_id", F.struct(*values).alias("line")),
         ["po_id", "po_rev", "line_id"])
+    lines = lines.select("po_id", "po_rev", "line_id", *[F.col("line")[c].alias(c) for c in values])
     return heads.join(lines, ["po_id", "po_rev"])
 
 
