@@ -10,7 +10,7 @@ Receipt scores are summed as whole 10**-9 units, so totals do not depend on row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from vendorlens.config import ScorecardConfig
 from vendorlens.functions.dates import lead_days
@@ -60,13 +60,14 @@ def returned_po_items(t: SourceTables, cfg: ScorecardConfig, matched: DataFrame
 
 
 def _scored_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    # Every receipt of an (order, item) with a return is dropped. The matched receipts are
-    # already partitioned by (po_id, item_id) by their join, so a whole-partition window finds
-    # the returns without a second pass over the receipts.
-    m = matched_receipts(t, cfg)
-    returned = F.max((F.col("received_qty") < 0).cast("int")).over(
-        Window.partitionBy("po_id", "item_id"))
-    kept = m.withColumn("_returned", returned).where(F.col("_returned") == 0).drop("_returned")
+    # Every receipt of an (order, item) with a return is dropped. The return keys come from the
+    # deduplicated receipts themselves (a return of a pair without an order total has nothing
+    # to drop) as one partially aggregated row per pair, and the anti join runs on the matched
+    # receipts' own (po_id, item_id) partitioning, which adaptive execution can split when
+    # one order and item is very large.
+    returns = (window_receipts(t, cfg).where(trunc_long(F.col("qty")) < 0)
+               .select("po_id", "item_id").distinct())
+    kept = matched_receipts(t, cfg).join(returns, ["po_id", "item_id"], "left_anti")
     z = lead_deviation(F.col("lead_days"), cfg.target_days, cfg.lead_step)
     return kept.withColumns({
         "points": timeliness_points(z),
