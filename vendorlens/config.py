@@ -55,6 +55,7 @@ class ScorecardConfig:
 
     @property
     def lead_step(self) -> float:
+        """Days per point of the timeliness score."""
         return float(math.ceil(self.target_days / 10))
 
     def with_as_of(self, as_of: dt.date) -> "ScorecardConfig":

@@ -18,3 +18,13 @@ def trailing_window(df: DataFrame, date_col: str, as_of: dt.date, days: int) ->
 def lead_days(received: Column, ordered: Column) -> Column:
     """Calendar days from order to receipt."""
     return F.datediff(received, ordered)
+
+
+def window_start(as_of: dt.date, days: int) -> dt.date:
+    """Last date outside a trailing window of ``days`` ending at ``as_of``."""
+    return as_of - dt.timedelta(days=days)
+
+
+def compact_date(c: Column) -> Column:
+    """A ``yyyyMMdd`` text date as a date (null when it does not parse)."""
+    return F.try_to_date(c, "yyyyMMdd")

@@ -52,3 +52,9 @@ def ratio_units(num: str, den: str, places: int) -> Column:
         f"case when {d} = 0 then null else "
         f"sign({n}) * sign({d}) * ((2 * abs({n}) * {10 ** places} + abs({d})) div (2 * abs({d}))) end"
     ).cast("long")
+
+
+def to_number(c: Column, type_name: str) -> Column:
+    """Coerce to a numeric type: integral targets truncate toward zero, decimals round half
+    away from zero to their scale."""
+    return c.cast(type_name)

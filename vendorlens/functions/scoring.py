@@ -4,6 +4,8 @@ All scores are on a 0-10 scale with 5 meaning "at the benchmark". Each formula i
 expression, so it is evaluated inside whole-stage code generation.
 """
 
+import math
+
 from pyspark.sql import Column, functions as F
 
 from vendorlens.functions.numeric import clamp
@@ -23,6 +25,11 @@ def price_score(p: Column, s: Column) -> Column:
             .otherwise(clamp(raw, 0.0, 10.0)))
 
 
+def lead_step(target: float) -> float:
+    """Days per point of the timeliness score: ``ceil(target / 10)``, 2 for an 18-day standard."""
+    return float(math.ceil(target / 10))
+
+
 def lead_deviation(days: Column, target: float, step: float) -> Column:
     """``z = (days - target) / step``: steps early (negative) or late (positive)."""
     return (days - F.lit(target)) / F.lit(step)

@@ -65,6 +65,22 @@ def transfers(movements: DataFrame, from_loc: str, to_loc: str, cfg: ScorecardCo
     )
 
 
+def project(df: DataFrame, *cols, **computed) -> DataFrame:
+    """Select columns (names, ``Column`` expressions or aliases) and add computed ones."""
+    out = df.select(*cols) if cols else df
+    return out.withColumns(computed) if computed else out
+
+
+def returned_items(tracked: DataFrame, qty: str = "received_qty") -> DataFrame:
+    """Distinct (po_id, item_id) pairs with a receipt below zero."""
+    return tracked.where(F.col(qty) < 0).select("po_id", "item_id").distinct()
+
+
+def exclude_returns(tracked: DataFrame, returned: DataFrame) -> DataFrame:
+    """Drop every row of an (po_id, item_id) pair listed in ``returned``."""
+    return tracked.join(returned.select("po_id", "item_id"), ["po_id", "item_id"], "left_anti")
+
+
 def restrict_items(df: DataFrame, items: DataFrame) -> DataFrame:
     """Keep rows whose item is in ``items``; a semi join, so item rows never multiply rows."""
     return df.join(items.select("item_id"), "item_id", "left_semi")

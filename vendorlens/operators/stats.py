@@ -44,6 +44,11 @@ def peer_stats(df: DataFrame, keys: list[str], units: str, scale: float,
                       benchmark(lo, hi, mid, scale).alias("benchmark"))
 
 
+def peer_benchmark(df: DataFrame, keys: list[str], units: str, scale: float) -> DataFrame:
+    """Per group: ``(min + max + median) / 3`` of one value per member, the scored one included."""
+    return peer_stats(df, keys, units, scale).select(*keys, "benchmark")
+
+
 def with_peer_stats(df: DataFrame, keys: list[str], units: str, scale: float) -> DataFrame:
     """Each row with its group's min, max, exact median and benchmark of a units column.
 

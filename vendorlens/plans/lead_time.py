@@ -17,7 +17,13 @@ from vendorlens.functions.dates import lead_days
 from vendorlens.functions.numeric import to_units, trunc_long
 from vendorlens.functions.scoring import lead_deviation, receipt_score, timeliness_points
 from vendorlens.operators.dedup import distinct_entries
-from vendorlens.operators.filters import family_items, receipts, restrict_items
+from vendorlens.operators.filters import (
+    exclude_returns,
+    family_items,
+    receipts,
+    restrict_items,
+    returned_items,
+)
 from vendorlens.plans.price import order_lines
 from vendorlens.sources.readers import SourceTables
 
@@ -65,9 +71,8 @@ def _scored_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     # to drop) as one partially aggregated row per pair, and the anti join runs on the matched
     # receipts' own (po_id, item_id) partitioning, which adaptive execution can split when
     # one order and item is very large.
-    returns = (window_receipts(t, cfg).where(trunc_long(F.col("qty")) < 0)
-               .select("po_id", "item_id").distinct())
-    kept = matched_receipts(t, cfg).join(returns, ["po_id", "item_id"], "left_anti")
+    returns = returned_items(window_receipts(t, cfg).withColumn("received_qty", trunc_long(F.col("qty"))))
+    kept = exclude_returns(matched_receipts(t, cfg), returns)
     z = lead_deviation(F.col("lead_days"), cfg.target_days, cfg.lead_step)
     return kept.withColumns({
         "points": timeliness_points(z),

@@ -46,7 +46,8 @@ def dock_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
         .select("log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
 
 
-def _lot_sums(rows: DataFrame, lot: F.Column, out: str) -> DataFrame:
+def lot_quantities(rows: DataFrame, lot: F.Column, out: str) -> DataFrame:
+    """Sum of ``qty`` per (lot, item), each log entry counted once."""
     # Copies collapse in a hash aggregate that combines map-side; the sum is then partial too.
     deduped = distinct_entries(rows.select("log_id", "item_id", "qty", "note"), ["log_id"])
     return deduped.withColumn("lot", lot).groupBy("lot", "item_id").agg(F.sum("qty").cast(QTY_SUM).alias(out))
@@ -55,13 +56,13 @@ def _lot_sums(rows: DataFrame, lot: F.Column, out: str) -> DataFrame:
 def inspection_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Quantity sent from the dock to inspection per lot (note before its first pipe) and item."""
     rows = transfers(t.movement, cfg.dock_loc, cfg.inspect_loc, cfg)
-    return _lot_sums(rows, lot_key(F.col("note"), cfg.lot_delimiter), "inspected_qty")
+    return lot_quantities(rows, lot_key(F.col("note"), cfg.lot_delimiter), "inspected_qty")
 
 
 def passed_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Quantity released from inspection as passed per lot note (suffix kept) and item."""
     rows = transfers(t.movement, cfg.inspect_loc, cfg.pass_loc, cfg)
-    return _lot_sums(rows, F.col("note"), "passed_qty")
+    return lot_quantities(rows, F.col("note"), "passed_qty")
 
 
 def inspected_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:

@@ -63,6 +63,16 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
     ])
 
 
+def typed_stage(df: DataFrame, schema: StructType, name: str = "stage",
+                persist: bool = False) -> DataFrame:
+    """Coerce an intermediate result to a declared schema; optionally keep it for reuse.
+
+    Persist only when two actions share the result, and unpersist after the second.
+    """
+    out = conform(df, schema, name)
+    return out.persist() if persist else out
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str = "table") -> DataFrame:
     """Read a Parquet table at ``path`` and conform it to ``schema``."""
     return conform(spark.read.parquet(path), schema, name)
