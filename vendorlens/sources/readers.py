@@ -73,9 +73,33 @@ def typed_stage(df: DataFrame, schema: StructType, name: str = "stage",
     return out.persist() if persist else out
 
 
+_STORED_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the entries at ``path`` (driver metadata only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
+                        for st in fs.listStatus(p)))
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """Schema stored in the Parquet files at ``path``.
+
+    Inferring it runs a small Spark job that reads a footer; the result is remembered for as
+    long as the files at ``path`` keep their names, sizes and modification times.
+    """
+    key = (path, _fingerprint(spark, path))
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str = "table") -> DataFrame:
     """Read a Parquet table at ``path`` and conform it to ``schema``."""
-    return conform(spark.read.parquet(path), schema, name)
+    return conform(spark.read.schema(stored_schema(spark, path)).parquet(path), schema, name)
 
 
 def read_po_headers(spark: SparkSession, path: str) -> DataFrame:
