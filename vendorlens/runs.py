@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendorlens.config import ScorecardConfig, latest_order_date
 from vendorlens.plans import (
-    activity, checks, forecast, ingest, jobs, lead_time, price, quality, scorecard, sourcing,
+    activity, backlog, checks, forecast, ingest, jobs, lead_time, price, quality, scorecard,
+    sourcing,
 )
 from vendorlens.sources.readers import SourceTables, read_items, read_po_headers
 from vendorlens.sources.sinks import publish, table_path
@@ -183,6 +184,9 @@ def scorecard_run_comparison(spark: SparkSession, source: str, as_of_a: dt.date
     return scorecard.scorecard_run_comparison(t, cfg_a, cfg_b)
 
 
+# Open orders
+open_order_backlog = report(backlog.open_order_backlog)
+
 # Forecasts
 lead_time_forecast = report(forecast.lead_time_forecast)
 late_delivery_risk = report(forecast.late_delivery_risk)
