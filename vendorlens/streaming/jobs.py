@@ -28,7 +28,8 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 def dedup_job(stream: DataFrame, work_dir: str):
     """Append every log entry once to a table partitioned by business date."""
-    return run_log_stream(stream, work_dir, lambda b: b.select(*schemas.MOVEMENT.fieldNames()))
+    return run_log_stream(stream, work_dir, lambda b: b.select(*schemas.MOVEMENT.fieldNames()),
+                          by_month=False)
 
 
 def dedup_result(spark: SparkSession, work_dir: str) -> DataFrame:

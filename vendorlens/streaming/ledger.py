@@ -49,25 +49,34 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
 
 
 def apply_batch(batch: DataFrame, batch_id: int, work_dir: str,
-                select_rows: Callable[[DataFrame], DataFrame], deltas: Deltas) -> None:
-    """Apply one micro-batch: deduplicate, record in the ledger, write derived deltas."""
+                select_rows: Callable[[DataFrame], DataFrame], deltas: Deltas,
+                by_month: bool = False) -> None:
+    """Apply one micro-batch: deduplicate, record in the ledger, write derived deltas.
+
+    The ledger is partitioned by business date, or by its month with ``by_month`` (fewer
+    folders per batch; copies share the month just as they share the date).
+    """
     spark = batch.sparkSession
     ledger = f"{work_dir}/ledger"
+    part = "tran_month" if by_month else "tran_date"
     rows = select_rows(batch).dropDuplicates(["log_id"])
+    if by_month:
+        rows = rows.withColumn("tran_month", F.trunc("tran_date", "month"))
     if _exists(spark, ledger):
         seen = (spark.read.parquet(ledger).where(F.col("batch_id") < batch_id)
-                .select(F.col("log_id").alias("_id"), F.col("tran_date").alias("_date")))
+                .select(F.col("log_id").alias("_id"), F.col(part).alias("_part")))
         rows = rows.join(seen, (F.col("log_id") == F.col("_id"))
-                         & F.col("tran_date").eqNullSafe(F.col("_date")), "left_anti")
-    _write_batch(rows, ledger, batch_id, ["tran_date"])
-    fresh = spark.read.parquet(ledger).where(F.col("batch_id") == batch_id).drop("batch_id")
+                         & F.col(part).eqNullSafe(F.col("_part")), "left_anti")
+    _write_batch(rows, ledger, batch_id, [part])
+    fresh = (spark.read.parquet(ledger).where(F.col("batch_id") == batch_id)
+             .drop("batch_id", "tran_month"))
     for name, delta in deltas.items():
         _write_batch(delta(fresh), f"{work_dir}/{name}", batch_id, [])
 
 
 def run_log_stream(stream: DataFrame, work_dir: str,
                    select_rows: Callable[[DataFrame], DataFrame], deltas: Deltas | None = None,
-                   continuous: bool = False):
+                   continuous: bool = False, by_month: bool = True):
     """Start the job; by default process what has arrived and stop (``availableNow``).
 
     Progress is kept in ``<work_dir>/checkpoint``, so a restarted job resumes after the last
@@ -75,7 +84,8 @@ def run_log_stream(stream: DataFrame, work_dir: str,
     """
     deltas = deltas or {}
     writer = (stream.writeStream
-              .foreachBatch(lambda df, b: apply_batch(df, b, work_dir, select_rows, deltas))
+              .foreachBatch(lambda df, b: apply_batch(df, b, work_dir, select_rows, deltas,
+                                                      by_month))
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     if continuous:
         return writer.trigger(processingTime="1 minute").start()
@@ -89,7 +99,7 @@ def read_ledger(spark: SparkSession, work_dir: str, schema_like: DataFrame | Non
     path = f"{work_dir}/ledger"
     if not _exists(spark, path):
         return schema_like.limit(0) if schema_like is not None else spark.createDataFrame([], "log_id long")
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.parquet(path).drop("batch_id", "tran_month")
 
 
 def read_deltas(spark: SparkSession, work_dir: str, name: str, empty: DataFrame) -> DataFrame:
