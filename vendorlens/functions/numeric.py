@@ -48,9 +48,9 @@ def ratio_units(num: str, den: str, places: int) -> Column:
     """
     n = f"cast(`{num}` * 1000000 as decimal(38,0))"
     d = f"cast(`{den}` * 1000000 as decimal(38,0))"
+    q = f"((2 * abs({n}) * {10 ** places} + abs({d})) div (2 * abs({d})))"
     return F.expr(
-        f"case when {d} = 0 then null else "
-        f"sign({n}) * sign({d}) * ((2 * abs({n}) * {10 ** places} + abs({d})) div (2 * abs({d}))) end"
+        f"case when {d} = 0 then null when ({n} < 0) <> ({d} < 0) then -{q} else {q} end"
     ).cast("long")
 
 
