@@ -138,6 +138,21 @@ class SourceTables:
             movement=read_movements(spark, f"{base}/movement.parquet"),
         )
 
+    @classmethod
+    def from_ingested(cls, spark: SparkSession, root: str) -> "SourceTables":
+        """Read the clean tables written by the loaders under ``root`` (``<root>/<table>``).
+
+        The clean log is partitioned by business date, so the trailing-window filter of every
+        report prunes whole date folders instead of filtering rows.
+        """
+        base = root.rstrip("/")
+        return cls(
+            po_header=read_po_headers(spark, f"{base}/po_header"),
+            po_line=read_po_lines(spark, f"{base}/po_line"),
+            item_master=read_items(spark, f"{base}/item_master"),
+            movement=read_movements(spark, f"{base}/movement"),
+        )
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "SourceTables":
         """Read the four tables from a catalog database, conformed to the declared schemas."""
