@@ -19,7 +19,7 @@ from vendorlens.config import ScorecardConfig
 from vendorlens.functions.dates import in_window
 from vendorlens.functions.text import has_prefix, lot_key
 from vendorlens.operators.dedup import distinct_entries
-from vendorlens.operators.filters import inventory_lines
+from vendorlens.operators.filters import active_items, inventory_lines, restrict_items
 from vendorlens.plans import scorecard
 from vendorlens.plans.price import order_lines
 from vendorlens.sources.readers import SourceTables
@@ -169,10 +169,12 @@ def lot_pass_forecast(t: SourceTables, cfg: ScorecardConfig, prior_weight: float
                       history: DataFrame | None = None, lots: DataFrame | None = None) -> DataFrame:
     """Predicted passed share and passed quantity of each lot still waiting for inspection.
 
-    Unlike the pass-rate score, the history counts fully rejected lots as a share of 0.
+    Active items only, as in the inspection flow. Unlike the pass-rate score, the history counts
+    fully rejected lots as a share of 0.
     """
-    hist = lot_history(t, cfg) if history is None else history
-    todo = pending_lots(t, cfg) if lots is None else lots
+    active = active_items(t.item_master, cfg)
+    hist = restrict_items(lot_history(t, cfg), active) if history is None else history
+    todo = restrict_items(pending_lots(t, cfg), active) if lots is None else lots
     est = pooled_estimate(todo, hist, F.col("pass_share"), prior_weight, low=0.0, high=1.0)
     return est.select(
         "log_id", "lot", "item_id", "supplier_id", F.col("qty").alias("received_qty"),
