@@ -195,8 +195,12 @@ supplier_segments = report(forecast.supplier_segments)
 
 
 # Stream jobs: process the log files that have arrived, then return the maintained result.
+# Version of the stream ledger layout; a new layout starts from fresh checkpoints.
+STREAM_LAYOUT = 1
+
+
 def _stream_dir(spark: SparkSession, source: str, name: str) -> str:
-    return table_path(spark, f"streams/{name}", source)
+    return table_path(spark, f"streams-v{STREAM_LAYOUT}/{name}", source)
 
 
 def _log(spark: SparkSession, source: str) -> DataFrame:
