@@ -6,6 +6,8 @@ scan (``PushedFilters``) and only matching row groups are decoded.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, functions as F
 
 from vendorlens.config import ScorecardConfig
@@ -104,3 +106,10 @@ def scoring_log(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
     rows = movements.where(in_window(F.col("tran_date"), cfg.window_start) & wanted).select(
         "log_id", F.struct(*cols).alias("entry"))
     return rows.dropDuplicates(["log_id"]).select("log_id", *[F.col("entry")[c].alias(c) for c in cols])
+
+
+def with_scoring_log(t, cfg: ScorecardConfig):
+    """``t`` with its stock log replaced by the shared deduplicated slice (applied once)."""
+    if t.log_sliced:
+        return t
+    return replace(t, movement=scoring_log(t.movement, cfg), log_sliced=True)

@@ -29,6 +29,7 @@ from vendorlens.operators.filters import (
     family_items,
     restrict_items,
     transfers,
+    with_scoring_log,
 )
 from vendorlens.operators.stats import peer_stats, with_peer_stats
 from vendorlens.sources.readers import SourceTables
@@ -67,6 +68,7 @@ def passed_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def inspected_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Each dock receipt whose note is an inspected lot, with the lot's inspected quantity."""
+    t = with_scoring_log(t, cfg)
     rec = dock_receipts(t, cfg).select("log_id", "supplier_id", "item_id",
                                        F.col("note").alias("lot"))
     return rec.join(inspection_lot_quantities(t, cfg), ["lot", "item_id"]).select(
@@ -75,6 +77,7 @@ def inspected_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def passed_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Inspected lots with their passed quantity; lots with no pass drop out."""
+    t = with_scoring_log(t, cfg)
     return inspected_lots(t, cfg).join(passed_lot_quantities(t, cfg), ["lot", "item_id"]).select(
         "log_id", "supplier_id", "item_id", "lot", "inspected_qty", "passed_qty")
 
@@ -94,6 +97,7 @@ def _with_rate(df: DataFrame) -> DataFrame:
 
 def pass_rates(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Ratio of passed to inspected sums per (active item, supplier), rounded to 5 places."""
+    t = with_scoring_log(t, cfg)
     return _with_rate(_rates(passed_lots(t, cfg))).select(
         "item_id", "supplier_id", "inspected", "passed", "pass_rate")
 
@@ -106,10 +110,12 @@ def _benchmarks_of(rates: DataFrame) -> DataFrame:
 
 def quality_benchmarks(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Per active item: count, min, max, exact median and benchmark of its suppliers' rates."""
+    t = with_scoring_log(t, cfg)
     return _benchmarks_of(_rates(passed_lots(t, cfg)))
 
 
 def _family_rates(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    t = with_scoring_log(t, cfg)
     # Benchmarks are per item, so restricting to family items first changes no family score.
     rates = restrict_items(_rates(passed_lots(t, cfg)), family_items(t.item_master, cfg))
     rates = with_peer_stats(rates, ["item_id"], "rate_units", _RATE_SCALE).withColumnsRenamed(
@@ -146,6 +152,7 @@ def quality_details(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def fully_rejected_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Inspected lots with no pass transfer, which the pass rate leaves out."""
+    t = with_scoring_log(t, cfg)
     insp = inspection_lot_quantities(t, cfg).where(
         F.col("lot").isNotNull() & (F.col("inspected_qty") > 0))
     return insp.join(passed_lot_quantities(t, cfg).select("lot", "item_id"),
@@ -154,6 +161,7 @@ def fully_rejected_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def uninspected_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Dock receipts with a positive quantity whose lot never reached inspection."""
+    t = with_scoring_log(t, cfg)
     rec = dock_receipts(t, cfg).where(F.col("qty") > 0)
     insp = inspection_lot_quantities(t, cfg).select(F.col("lot").alias("note"), "item_id")
     return rec.join(insp, ["note", "item_id"], "left_anti").select(

@@ -7,14 +7,12 @@ never matches in these joins and so never reaches a scorecard.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vendorlens.config import ScorecardConfig
 from vendorlens.functions.numeric import round_half_away, to_units
 from vendorlens.functions.scoring import total_score
-from vendorlens.operators.filters import scoring_log
+from vendorlens.operators.filters import with_scoring_log
 from vendorlens.plans import lead_time, price, quality
 from vendorlens.sources.readers import SourceTables
 
@@ -23,7 +21,7 @@ PAIR = ["item_id", "supplier_id"]
 
 def shared_inputs(t: SourceTables, cfg: ScorecardConfig) -> SourceTables:
     """The tables with the stock log narrowed to the one deduplicated slice all factors read."""
-    return replace(t, movement=scoring_log(t.movement, cfg))
+    return with_scoring_log(t, cfg)
 
 
 def align_scores(*scores: DataFrame) -> DataFrame:

@@ -126,6 +126,8 @@ class SourceTables:
     po_line: DataFrame
     item_master: DataFrame
     movement: DataFrame
+    # True when ``movement`` is already the deduplicated slice the scoring factors read.
+    log_sliced: bool = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source: str) -> "SourceTables":
