@@ -39,3 +39,11 @@ def test_filters_reach_the_scan(tables):
 def test_scan_reads_only_needed_columns(tables):
     text = _plan(price.price_scorecard(*tables))
     assert "supplier_name" not in text and "modified_at" not in text
+
+
+def test_factors_share_one_log_shuffle(tables):
+    df = scorecard.three_factor_scorecard(*tables)
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final
