@@ -36,6 +36,7 @@ def report(fn: Callable[[SourceTables, ScorecardConfig], DataFrame]):
     def run(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
         t, cfg = load(spark, source, as_of)
         return fn(t, cfg)
+    del run.__wrapped__  # show this function's own signature, not the plan's
     return run
 
 
@@ -46,6 +47,7 @@ def published(fn: Callable[[SourceTables, ScorecardConfig], DataFrame], name: st
             target: str | None = None) -> DataFrame:
         t, cfg = load(spark, source, as_of)
         return publish(fn(t, cfg), target or table_path(spark, name, source))
+    del run.__wrapped__  # show this function's own signature, not the plan's
     return run
 
 
