@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vendorlens.llm import simhash
+from vendorlens.llm import mixing, repeats, simhash
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -15,3 +15,15 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate component of every document."""
     found = simhash.near_duplicates(table(spark, source, "documents"), shingle_words=3, radius=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    found = mixing.words_taken(table(spark, source, "documents"), block_words=64, shard_slots=4096)
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def documents_without_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """What stays of every document once strings of 50 bytes held by earlier documents are cut."""
+    found = repeats.remove_repeats(table(spark, source, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
