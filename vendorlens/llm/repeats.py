@@ -83,13 +83,13 @@ def anchor_runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
 class Batch:
     """The texts of one batch in a fixed order, laid end to end, without known copies."""
 
-    def __init__(self, rows: pd.DataFrame, copies: pd.DataFrame):
+    def __init__(self, rows: pd.DataFrame, copies: pd.DataFrame | None = None):
         rows = rows.sort_values(["doc_id", "text"], na_position="last", ignore_index=True)
         self.doc_id = rows["doc_id"]
         self.order = rows["doc_id"].astype("Int64").fillna(LAST_ID).to_numpy(np.int64)
         self.texts = rows["text"].tolist()
         known: dict[int, set] = {}
-        for d, digest in zip(copies["doc_id"], copies["digest"]):
+        for d, digest in () if copies is None else zip(copies["doc_id"], copies["digest"]):
             known.setdefault(int(d), set()).add(bytes(digest))
         self.copy = [int(d) in known and hashlib.md5(t).digest() in known[int(d)] for d, t in zip(self.order, self.texts)]
         kept = [b"" if c else t for c, t in zip(self.copy, self.texts)]
@@ -101,6 +101,18 @@ class Batch:
     def row_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, places, "right") - 1
 
+    def without(self, spans: pd.DataFrame) -> pd.DataFrame:
+        """What stays of each text without ``spans(row, start, end)``; copies go whole."""
+        cuts: dict[int, list] = {i: [(0, len(t))] for i, t in enumerate(self.texts) if self.copy[i]}
+        for i, a, b in spans.itertuples(index=False):
+            cuts.setdefault(i, []).append((a, b))
+        out = []
+        for i, t in enumerate(self.texts):
+            edges = [0, *(e for span in cuts.get(i, ()) for e in span), len(t)]
+            kept = b"".join(t[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            out.append((len(t), len(t) - len(kept), len(cuts.get(i, ())), kept))
+        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=self.doc_id)
+
 
 def merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
     """Spans with overlapping and touching ones of a row joined."""
@@ -160,6 +172,14 @@ def _matches(parts: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
                             "start": found["start"], "end": found["end"]})
 
 
+def in_batches(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``(doc_id, text, batch)`` with texts as bytes, and the number of batches."""
+    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches = int(size // BATCH_BYTES + 1)
+    return rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), batches
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Cut strings that a document with a smaller doc_id also holds, and report what is left.
 
@@ -170,10 +190,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     removed runs) and ``kept``, the remaining bytes. Rows with equal doc_ids don't cut each
     other; a row without a doc_id counts as the last.
     """
-    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = size // BATCH_BYTES + 1
-    rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
+    rows, batches = in_batches(docs)
 
     digests = rows.where(F.octet_length("text") >= length).select("doc_id", "batch", F.unhex(F.md5("text")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("times")).where("times > 1")
@@ -226,21 +243,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         is_copy = notes["digest"].notna()
         batch, spans = Batch(rows, notes[is_copy]), notes[~is_copy]
         spans = merged(*(spans[c].to_numpy(np.int64) for c in ("row", "start", "end")))
-        cuts: dict[int, list] = {i: [(0, len(t))] for i, t in enumerate(batch.texts) if batch.copy[i]}
-        for i, a, b in spans.itertuples(index=False):
-            cuts.setdefault(i, []).append((a, b))
-        out = []
-        for i, t in enumerate(batch.texts):
-            edges = [0, *(e for span in cuts.get(i, ()) for e in span), len(t)]
-            kept = b"".join(t[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append((len(t), len(t) - len(kept), len(cuts.get(i, ())), kept))
-        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=batch.doc_id)
+        return batch.without(spans)
 
     def with_notes(notes: DataFrame):
         notes = notes.select(*(F.col(c).alias(c) for c in notes.columns))  # columns apart from those of rows
         return rows.groupBy("batch").cogroup(notes.groupBy("batch"))
 
-    parts = int(batches) * 2
+    parts = batches * 2
     counted = with_notes(copies).applyInPandas(anchors, "anchor long, batch long, times long")
     shared = counted.repartition(parts, "anchor").mapInPandas(_shared_anchors, counted.schema)
     notes = shared.withColumns({"doc_id": zero, "digest": no_digest}).unionByName(
