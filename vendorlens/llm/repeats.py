@@ -31,8 +31,8 @@ SHARD_BYTES = 1 << 20
 ANCHOR_BYTES = 24
 #: Window starts looked at in one step.
 STEP = 1 << 20
-#: Anchors with more occurrences have their windows dealt out singly.
-FREQUENT = 1000
+#: Anchors whose surroundings could fill a shard have their windows dealt out singly.
+FREQUENT = SHARD_BYTES // 64
 LAST_ID = np.iinfo(np.int64).max
 
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
