@@ -96,3 +96,21 @@ def test_month_ends():
     assert month_ends(dt.date(2026, 1, 31), dt.date(2026, 3, 30)) == [
         dt.date(2026, 1, 31), dt.date(2026, 2, 28)]
     assert jobs.previous_month_end(dt.date(2026, 3, 15)) == dt.date(2026, 2, 28)
+
+
+def test_published_dates_stay_readable_and_emptied_cards_go(spark, odd):
+    source = _scratch()
+    for name in ("po_header", "po_line", "item_master", "movement"):
+        os.symlink(f"{odd}/{name}.parquet", f"{source}/{name}.parquet")
+    newest = runs.three_factor_scorecard(spark, source)
+    rows = compare.rows_of_spark(newest)
+    runs.three_factor_scorecard(spark, source, as_of=dt.date(2026, 5, 31))
+    runs.three_factor_scorecard(spark, source)
+    assert compare.rows_of_spark(newest) == rows
+    assert runs.scorecard_refresh(spark, source).where("card = 'three_factor'").count() > 0
+    t = SourceTables.from_dir(spark, source)
+    bare = SourceTables.from_frames(po_header=t.po_header, po_line=t.po_line, item_master=t.item_master, movement=t.movement.limit(0))
+    target = os.path.join(_scratch(), "cards")
+    cfg = ScorecardConfig(dt.date(2026, 6, 30))
+    assert jobs.scorecard_refresh(t, cfg, target).count() > 0
+    assert jobs.scorecard_refresh(bare, cfg, target).count() == 0

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import compare
-from vendorlens.sources.readers import read_movements
+from vendorlens import runs
+from vendorlens.sources.readers import read_movements, read_po_headers
 from vendorlens.streaming import jobs
 from vendorlens.streaming.ledger import movement_stream
 
@@ -86,3 +87,25 @@ def test_late_entries(spark, log_files):
     got = jobs.late_entry_alerts_result(spark, work).collect()
     assert got and all(r.lag_days > 20 for r in got)
     assert len({r.log_id for r in got}) == len(got)
+
+
+def test_folder_exports_late_headers_and_replaced_exports(spark, data_root):
+    """Every stream report gives the same rows from a folder of part files as from one file, also
+    when its first file has no row of interest, and follows an export that is replaced."""
+    source = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("po_header", "item_master"):
+        os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    log = spark.read.parquet(f"{source}/movement.parquet")
+    log.where("tran_type = 31").coalesce(1).write.parquet(f"{folder}/movement.parquet")
+    reports = [runs.stream_iqc_balance, runs.stream_receipt_lead_days, runs.stream_daily_receipts]
+    assert [r(spark, folder).count() for r in reports] == [0, 0, 0]
+    log.where("tran_type <> 31").repartition(3).write.mode("append").parquet(f"{folder}/movement.parquet")
+    for report in reports:
+        want = compare.rows_of_spark(report(spark, source))
+        assert want and compare.rows_of_spark(report(spark, folder)) == want
+    no_headers = read_po_headers(spark, f"{source}/po_header.parquet").limit(0)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.receipt_lead_days_job(movement_stream(spark, f"{folder}/movement.parquet"), work)
+    assert jobs.receipt_lead_days_result(spark, work, no_headers).count() == 0
+    assert jobs.receipt_lead_days_result(spark, work, read_po_headers(spark, f"{source}/po_header.parquet")).count() > 0

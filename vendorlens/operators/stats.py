@@ -52,17 +52,14 @@ def peer_benchmark(df: DataFrame, keys: list[str], units: str, scale: float) ->
 def with_peer_stats(df: DataFrame, keys: list[str], units: str, scale: float) -> DataFrame:
     """Each row with its group's min, max, exact median and benchmark of a units column.
 
-    Whole-partition window aggregates replace a group-by joined back to its own input, so the
-    input is computed and shuffled once. Nulls are ignored; a group without values gets nulls.
+    The statistics are one partially combined aggregate per group, joined back to the rows, so
+    a group with very many members never lands in one task. Nulls are ignored; a group without
+    values, and rows with a null key, get nulls.
     """
-    whole = Window.partitionBy(*keys)
-    v = F.col(units)
-    out = df.withColumns({"_lo": F.min(v).over(whole), "_hi": F.max(v).over(whole),
-                          "_mid": F.median(v).over(whole)})
-    lo, hi, mid = F.col("_lo"), F.col("_hi"), F.col("_mid")
-    return out.withColumns({
-        "min_v": lo / F.lit(scale), "max_v": hi / F.lit(scale), "median_v": mid / F.lit(scale),
-        "benchmark": benchmark(lo, hi, mid, scale)}).drop("_lo", "_hi", "_mid")
+    stats = peer_stats(df, keys, units, scale).drop("n")
+    stats = stats.select(*(F.col(k).alias(f"_{k}") for k in keys), *(c for c in stats.columns if c not in keys))
+    same = [F.col(k) == F.col(f"_{k}") for k in keys]
+    return df.join(stats, same, "left").drop(*(f"_{k}" for k in keys))
 
 
 def benchmark(lo: Column, hi: Column, mid: Column, scale: float = 1.0) -> Column:

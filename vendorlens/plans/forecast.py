@@ -21,6 +21,8 @@ from vendorlens.functions.text import has_prefix, lot_key
 from vendorlens.operators.dedup import distinct_entries
 from vendorlens.operators.filters import active_items, inventory_lines, restrict_items
 from vendorlens.plans import scorecard
+from vendorlens.plans.backlog import open_order_backlog
+from vendorlens.plans.ingest import current_revisions
 from vendorlens.plans.price import order_lines
 from vendorlens.sources.readers import SourceTables
 from vendorlens.sources.sinks import ensure_checkpoint_dir
@@ -88,33 +90,47 @@ def pooled_estimate(rows: DataFrame, history: DataFrame, value: Column, k: float
 
 
 def open_order_lines(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    """Open inventory lines (line status 1) of qualifying orders in the window."""
-    return order_lines(t, cfg).where(
-        (F.col("item_id").isNotNull()) & F.col("supplier_id").isNotNull()
-    ).join(t.po_line.where(F.col("line_status") == 1).select("po_id", "po_rev", "line_id").distinct(),
+    """Open inventory lines (line status 1) of the window's orders with something outstanding.
+
+    Only the current revision of an order counts, and lines whose order has received the item
+    in full are left out.
+    """
+    owed = open_order_backlog(t, cfg).select("po_id", "item_id")
+    current = current_revisions(distinct_entries(t.po_header, ["po_id", "po_rev"])).select("po_id", "po_rev")
+    lines = order_lines(t, cfg).where(F.col("supplier_id").isNotNull())
+    return lines.join(owed, ["po_id", "item_id"], "left_semi").join(current, ["po_id", "po_rev"], "left_semi").join(t.po_line.where(F.col("line_status") == 1).select("po_id", "po_rev", "line_id").distinct(),
            ["po_id", "po_rev", "line_id"], "left_semi").select(
         "po_id", "po_rev", "line_id", "supplier_id", "item_id", "order_date", "ordered_qty")
 
 
 def lead_time_forecast(t: SourceTables, cfg: ScorecardConfig, prior_weight: float = 5.0) -> DataFrame:
-    """Predicted lead days and receipt date of every open order line."""
+    """Predicted lead days and receipt date of every open order line.
+
+    A line has already waited until ``as_of``, so no prediction is earlier than that.
+    """
     est = pooled_estimate(open_order_lines(t, cfg), delivery_history(t, cfg), F.col("lead_days"),
                     prior_weight, low=0.0)
+    waited = F.datediff(F.lit(cfg.as_of), F.col("order_date")).cast("double")
+    days = F.greatest(F.col("estimate"), waited)
     return est.select(
         "po_id", "po_rev", "line_id", "supplier_id", "item_id", "order_date",
-        F.col("estimate").alias("predicted_lead_days"),
-        F.date_add("order_date", F.round("estimate").cast("int")).alias("expected_receipt_date"),
+        days.alias("predicted_lead_days"),
+        F.date_add("order_date", F.round(days).cast("int")).alias("expected_receipt_date"),
         F.col("history_count").alias("history_orders"), "basis")
 
 
 def late_delivery_risk(t: SourceTables, cfg: ScorecardConfig, prior_weight: float = 5.0) -> DataFrame:
-    """Probability that each open order line arrives after the lead-time standard."""
+    """Probability that each open order line arrives after the lead-time standard.
+
+    A line that has waited that long already is certainly late.
+    """
     late = (F.col("lead_days") > F.lit(cfg.target_days)).cast("double")
     est = pooled_estimate(open_order_lines(t, cfg), delivery_history(t, cfg), late, prior_weight,
                     low=0.0, high=1.0)
+    overdue = F.datediff(F.lit(cfg.as_of), F.col("order_date")) >= cfg.target_days
     return est.select(
         "po_id", "po_rev", "line_id", "supplier_id", "item_id", "order_date",
-        F.col("estimate").alias("late_probability"),
+        F.when(overdue, 1.0).otherwise(F.col("estimate")).alias("late_probability"),
         F.col("history_count").alias("history_orders"), "basis")
 
 
@@ -204,7 +220,7 @@ def supplier_segments(t: SourceTables, cfg: ScorecardConfig, k: int = 3, seed: i
     prof = supplier_profiles(t, cfg).na.drop(subset=cols).checkpoint()
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=1000, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
     out = model.transform(scaled).withColumn("overall", (F.col(cols[0]) + F.col(cols[1]) + F.col(cols[2])) / 3.0)
     # One row per cluster: ranking k rows in a single window is bounded by k.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from vendorlens.config import ScorecardConfig, month_ends
 from vendorlens.plans import scorecard
 from vendorlens.sources.readers import SourceTables
-from vendorlens.sources.sinks import write_report
+from vendorlens.sources.sinks import publish
 from vendorlens.sources.snapshots import is_committed
 
 CARD_COLUMNS = ["as_of", "card", "item_id", "supplier_id", "price_score", "lead_time_score",
@@ -29,15 +29,14 @@ def both_cards(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 
 def scorecard_refresh(t: SourceTables, cfg: ScorecardConfig, target: str) -> DataFrame:
-    """Publish both scorecards of ``cfg.as_of`` into ``target``, partitioned by as_of and card.
+    """Publish both scorecards of ``cfg.as_of`` as the next version of ``target/as_of=<date>``.
 
-    The write replaces only this date's partitions and becomes visible at job commit, so a
-    rerun gives the same rows and a stopped run leaves the previous ones in place.
+    Both cards become visible together, other dates are untouched, and a rerun replaces the
+    whole date, even if a card has lost all its rows. ``read_current`` reads a date's version.
     """
-    write_report(both_cards(t, cfg), target, ["as_of", "card"])
-    spark = t.po_header.sparkSession
-    out = spark.read.parquet(target).where(F.col("as_of") == F.lit(cfg.as_of))
-    return out.select(F.col("as_of").cast("date").alias("as_of"), *CARD_COLUMNS[1:])
+    stamp = F.lit(cfg.as_of).cast("date").alias("as_of")
+    published = publish(both_cards(t, cfg).drop("as_of"), f"{target.rstrip('/')}/as_of={cfg.as_of.isoformat()}")
+    return published.select(stamp, *CARD_COLUMNS[1:])
 
 
 def scorecard_history_backfill(t: SourceTables, cfg: ScorecardConfig, first: dt.date,

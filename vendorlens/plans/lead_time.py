@@ -100,9 +100,11 @@ def po_lead_scores(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 
 def _pair_units(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    po = restrict_items(_po_units(t, cfg), family_items(t.item_master, cfg))
-    return po.groupBy("item_id", "supplier_id").agg(
+    # grouped before the items are restricted, so that an item with many orders is combined in
+    # every task and never shuffled to one place by its own id
+    pairs = _po_units(t, cfg).groupBy("item_id", "supplier_id").agg(
         F.sum("po_units").alias("units"), F.count("po_units").alias("orders"))
+    return restrict_items(pairs, family_items(t.item_master, cfg))
 
 
 def lead_time_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:

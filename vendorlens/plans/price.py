@@ -67,11 +67,15 @@ def newest_line(lines: DataFrame, keys: list[str], extra: list[str] = ()) -> Dat
 
 
 def latest_prices(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    """Each supplier's latest price for each family item, rounded to 3 places."""
+    """Each supplier's latest price for each family item, rounded to 3 places.
+
+    A price of 10**9 or more is an entry error: it counts as missing here, and
+    ``price_anomalies`` lists its line.
+    """
     lines = restrict_items(order_lines(t, cfg), family_items(t.item_master, cfg))
     return newest_line(lines, ["item_id", "supplier_id"]).select(
         "item_id", "supplier_id",
-        F.round(F.col("newest.price"), PRICE_PLACES).cast("decimal(12,3)").alias("price"),
+        F.round(F.col("newest.price"), PRICE_PLACES).try_cast("decimal(12,3)").alias("price"),
         F.col("newest.order_date").alias("order_date"),
         F.col("newest.po_id").alias("po_id"),
     )

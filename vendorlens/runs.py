@@ -11,7 +11,7 @@ import datetime as dt
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vendorlens.config import ScorecardConfig, latest_order_date
 from vendorlens.plans import (
@@ -20,6 +20,7 @@ from vendorlens.plans import (
 )
 from vendorlens.sources.readers import SourceTables, read_items, read_po_headers
 from vendorlens.sources.sinks import publish, table_path
+from vendorlens.sources.snapshots import export_version, file_system
 from vendorlens.streaming import jobs as stream_jobs
 from vendorlens.streaming.ledger import movement_stream
 
@@ -41,12 +42,13 @@ def report(fn: Callable[[SourceTables, ScorecardConfig], DataFrame]):
 
 
 def published(fn: Callable[[SourceTables, ScorecardConfig], DataFrame], name: str):
-    """As ``report``, and write the result as table ``name`` before returning it."""
+    """As ``report``, and publish the result as a version of its date in table ``name``."""
     @functools.wraps(fn)
     def run(spark: SparkSession, source: str, as_of: dt.date | None = None,
             target: str | None = None) -> DataFrame:
         t, cfg = load(spark, source, as_of)
-        return publish(fn(t, cfg), target or table_path(spark, name, source))
+        root = target or table_path(spark, name, source)
+        return publish(fn(t, cfg), f"{root.rstrip('/')}/as_of={cfg.as_of.isoformat()}")
     del run.__wrapped__  # show this function's own signature, not the plan's
     return run
 
@@ -166,16 +168,15 @@ def scorecard_refresh(spark: SparkSession, source: str, as_of: dt.date | None =
 
 def scorecard_history_backfill(spark: SparkSession, source: str, first: dt.date | None = None,
                                last: dt.date | None = None, target: str | None = None) -> DataFrame:
-    """Three-factor scorecards at each month end; by default the quarter up to the last order."""
+    """Three-factor scorecards at each month end; by default from the first order to the last.
+
+    A stopped backfill resumes. Months built from another state of the export are built again.
+    """
     t, cfg = load(spark, source, last)
-    last = cfg.as_of
-    if first is None:
-        start = last.replace(day=1)
-        for _ in range(2):
-            start = (start - dt.timedelta(days=1)).replace(day=1)
-        first = start
+    first = first or t.po_header.agg(F.min("order_date")).first()[0] or cfg.as_of
+    version = export_version(spark, *(_tables_in(source, n) for n in ("po_header", "po_line", "item_master", "movement")))
     return jobs.scorecard_history_backfill(
-        t, cfg, first, last, target or table_path(spark, "scorecard_history", source))
+        t, cfg, first, cfg.as_of, target or table_path(spark, f"scorecard_history/{version}", source))
 
 
 def scorecard_run_comparison(spark: SparkSession, source: str, as_of_a: dt.date | None = None,
@@ -197,15 +198,21 @@ supplier_segments = report(forecast.supplier_segments)
 
 
 # Stream jobs: process the log files that have arrived, then return the maintained result.
-# Version of the stream ledger layout; a new layout starts from fresh checkpoints.
-STREAM_LAYOUT = 1
+# Version of the stream ledger layout; a new layout starts from fresh checkpoints, and so does a
+# changed export. A landing folder that grows file by file is streamed with vendorlens.streaming.
+STREAM_LAYOUT = 2
 
 
 def _stream_dir(spark: SparkSession, source: str, name: str) -> str:
-    return table_path(spark, f"streams-v{STREAM_LAYOUT}/{name}", source)
+    version = export_version(spark, _tables_in(source, "movement"))
+    return table_path(spark, f"streams-v{STREAM_LAYOUT}/{version}/{name}", source)
 
 
 def _log(spark: SparkSession, source: str) -> DataFrame:
+    """The log export as a stream, whether it is one file or a folder of part files."""
+    fs, path = file_system(spark, _tables_in(source, "movement"))
+    if fs.getFileStatus(path).isDirectory():
+        return movement_stream(spark, _tables_in(source, "movement"))
     return movement_stream(spark, source, "movement.parquet")
 
 
@@ -235,8 +242,8 @@ def stream_receipt_lead_days(spark: SparkSession, source: str, work: str | None
     """Every positive receipt with its order header's supplier and lead days."""
     work = work or _stream_dir(spark, source, "receipt_lead_days")
     headers = read_po_headers(spark, f"{source.rstrip('/')}/po_header.parquet")
-    stream_jobs.receipt_lead_days_job(_log(spark, source), work, headers)
-    return stream_jobs.receipt_lead_days_result(spark, work)
+    stream_jobs.receipt_lead_days_job(_log(spark, source), work)
+    return stream_jobs.receipt_lead_days_result(spark, work, headers)
 
 
 def stream_late_entry_alerts(spark: SparkSession, source: str, max_lag_days: int = 30,

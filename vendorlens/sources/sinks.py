@@ -12,6 +12,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendorlens.sources.snapshots import write_next
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
@@ -58,15 +60,10 @@ def write_report(df: DataFrame, path: str, partition_by: list[str] | None = None
     w.mode("overwrite").save(path)
 
 
-def save_as_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Write a result into the session catalog as a managed table."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
-
+def publish(df: DataFrame, root: str) -> DataFrame:
+    """Commit ``df`` as the next version of the table at ``root`` and return that version.
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table, read back with its schema."""
-    write_report(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    Earlier versions stay as they are, so results already handed out remain readable, and a
+    stopped write leaves the version before it in place. An empty result is a version, too.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_next(df, root)).select(*df.columns)

@@ -5,24 +5,39 @@ so a stopped write is never visible and a rerun simply commits a newer version.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def export_version(spark: SparkSession, *paths: str) -> str:
+    """Digest of the names, sizes and times of the files under ``paths``: changes when one is replaced."""
+    found = []
+    for path in paths:
+        fs, p = file_system(spark, path)
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark job finished writing ``path``."""
-    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, p = file_system(spark, path.rstrip("/") + "/_SUCCESS")
     return fs.exists(p)
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write was committed, ascending."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     out = []

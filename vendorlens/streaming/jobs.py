@@ -126,32 +126,27 @@ def pass_rates_result(spark: SparkSession, work_dir: str, items: DataFrame,
 
 # Receipt lead days -----------------------------------------------------------------------------
 
-def receipt_lead_days_job(stream: DataFrame, work_dir: str, headers: DataFrame,
-                          cfg: ScorecardConfig = _CFG):
-    """Attach the order header's supplier and lead days to every positive receipt."""
-    heads = headers.select("po_id", "po_rev", "supplier_id", "order_date").dropDuplicates(
-        ["po_id", "po_rev"])
+_POSITIVE_RECEIPT = "log_id long, po_id string, po_rev int, item_id string, tran_date date"
 
+
+def receipt_lead_days_job(stream: DataFrame, work_dir: str, cfg: ScorecardConfig = _CFG):
+    """Keep every positive receipt once."""
     def rows(b):
         return b.where((F.col("tran_type") == cfg.receipt_type) & (F.col("qty") > 0)).select(
             "log_id", "po_id", "po_rev", "item_id", "tran_date")
+    return run_log_stream(stream, work_dir, rows)
 
-    def matched(fresh):
-        return fresh.join(heads, ["po_id", "po_rev"]).select(
-            "log_id", "po_id", "po_rev", "item_id", "supplier_id", "tran_date", "order_date",
-            F.datediff("tran_date", "order_date").alias("lead_days"))
-
-    return run_log_stream(stream, work_dir, rows, {"matched": matched})
 
+def receipt_lead_days_result(spark: SparkSession, work_dir: str, headers: DataFrame) -> DataFrame:
+    """Every receipt with its order header's supplier and lead days.
 
-def receipt_lead_days_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    empty = _empty(spark, "log_id long, po_id string, po_rev int, item_id string, "
-                          "supplier_id string, tran_date date, order_date date, lead_days int")
-    return read_deltas(spark, work_dir, "matched", empty).select(
-        "log_id", "po_id", F.col("po_rev").cast("int").alias("po_rev"), "item_id", "supplier_id",
-        F.col("tran_date").cast("date").alias("tran_date"),
-        F.col("order_date").cast("date").alias("order_date"),
-        F.col("lead_days").cast("int").alias("lead_days"))
+    Headers are looked up on reading, so one that arrives after its receipts still counts.
+    """
+    heads = headers.select("po_id", "po_rev", "supplier_id", "order_date").dropDuplicates(["po_id", "po_rev"])
+    receipts = read_ledger(spark, work_dir, _empty(spark, _POSITIVE_RECEIPT))
+    return receipts.join(heads, ["po_id", "po_rev"]).select(
+        "log_id", "po_id", "po_rev", "item_id", "supplier_id", "tran_date", "order_date",
+        F.datediff("tran_date", "order_date").alias("lead_days"))
 
 
 # Late entries ----------------------------------------------------------------------------------

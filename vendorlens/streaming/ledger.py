@@ -21,9 +21,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vendorlens.sources import schemas
-from vendorlens.sources.snapshots import _fs
+from vendorlens.sources.snapshots import file_system
 
 Deltas = dict[str, Callable[[DataFrame], DataFrame]]
 
@@ -38,7 +39,7 @@ def movement_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
@@ -62,13 +63,17 @@ def apply_batch(batch: DataFrame, batch_id: int, work_dir: str,
     rows = select_rows(batch).dropDuplicates(["log_id"])
     if by_month:
         rows = rows.withColumn("tran_month", F.trunc("tran_date", "month"))
+    stored = spark.read.schema(StructType([*rows.schema, StructField("batch_id", IntegerType())]))
     if _exists(spark, ledger):
-        seen = (spark.read.parquet(ledger).where(F.col("batch_id") < batch_id)
+        # only the ledger's partitions between the batch's first and last date are read
+        low, high = rows.agg(F.min(part), F.max(part)).first()
+        seen = (stored.parquet(ledger).where(F.col("batch_id") < batch_id)
+                .where(F.col(part).isNull() | F.col(part).between(F.lit(low), F.lit(high)))
                 .select(F.col("log_id").alias("_id"), F.col(part).alias("_part")))
         rows = rows.join(seen, (F.col("log_id") == F.col("_id"))
                          & F.col(part).eqNullSafe(F.col("_part")), "left_anti")
     _write_batch(rows, ledger, batch_id, [part])
-    fresh = (spark.read.parquet(ledger).where(F.col("batch_id") == batch_id)
+    fresh = (stored.parquet(ledger).where(F.col("batch_id") == batch_id)
              .drop("batch_id", "tran_month"))
     for name, delta in deltas.items():
         _write_batch(delta(fresh), f"{work_dir}/{name}", batch_id, [])
@@ -94,12 +99,9 @@ def run_log_stream(stream: DataFrame, work_dir: str,
     return query
 
 
-def read_ledger(spark: SparkSession, work_dir: str, schema_like: DataFrame | None = None) -> DataFrame:
-    """Every applied row of the job, without the batch bookkeeping column."""
-    path = f"{work_dir}/ledger"
-    if not _exists(spark, path):
-        return schema_like.limit(0) if schema_like is not None else spark.createDataFrame([], "log_id long")
-    return spark.read.parquet(path).drop("batch_id", "tran_month")
+def read_ledger(spark: SparkSession, work_dir: str, empty: DataFrame) -> DataFrame:
+    """Every applied row of the job (``empty`` gives the schema), without bookkeeping columns."""
+    return read_deltas(spark, work_dir, "ledger", empty)
 
 
 def read_deltas(spark: SparkSession, work_dir: str, name: str, empty: DataFrame) -> DataFrame:
@@ -107,4 +109,4 @@ def read_deltas(spark: SparkSession, work_dir: str, name: str, empty: DataFrame)
     path = f"{work_dir}/{name}"
     if not _exists(spark, path):
         return empty.limit(0)
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
