@@ -146,8 +146,16 @@ def _matches(parts: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
         return
     rows = pd.concat(rows, ignore_index=True).sort_values(["key", "order"], ignore_index=True)
     settled = rows["around"].isna()
-    yield rows.loc[settled, ["batch", "row", "start", "end"]]
+    spans = ["batch", "row", "start", "end"]
+    yield rows.loc[settled, spans]
+    # equal surroundings are settled at once: all but those of the first document go whole
     rows = rows[~settled]
+    rows = rows.assign(same=rows["around"].map(hash))
+    least = rows.groupby(["key", "same"])["order"].transform("min")
+    yield rows.loc[rows["order"] > least, spans]
+    rows = rows[rows["order"] == least]
+    # where others are left, their windows are compared
+    rows = rows[rows.groupby("key")["same"].transform("nunique") > 1]
     key, size = rows["key"].to_numpy(), rows["around"].map(len).to_numpy(np.int64)
     last_of_key = np.r_[key[1:] != key[:-1], True] if len(key) else np.zeros(0, bool)
     low, total = 0, np.cumsum(size)
