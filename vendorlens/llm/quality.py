@@ -41,12 +41,16 @@ def marks(text: str | None) -> Counter:
     return +found
 
 
-def train(docs: DataFrame, labels: DataFrame, most_labels: int, most_marks: int, least_z: float = 5.0) -> dict:
+def train(docs: DataFrame, labels: DataFrame, most_labels: int, most_marks: int, least_z: float = 5.0,
+          least_ratio: float = 4.0) -> dict:
     """Weights of both models: ``{target: (prior, weight of any word, {mark: weight})}``.
 
     At most ``most_labels`` labelled documents are used, picked by a hash of their id. A mark
-    counts if the share of documents that have it differs between the classes by ``least_z``
-    standard errors; the ``most_marks`` clearest are kept.
+    counts if more bad documents have it, by ``least_z`` standard errors, and if its rate per
+    word is ``least_ratio`` times as high there; the ``most_marks`` clearest are kept. Marks of
+    good documents don't count: they belong to some language, topic or much copied text, and a
+    good document without them would look bad. Marks of form need the higher rate only, as nearly
+    every long text has one. Every other word weighs slightly against bad.
     """
     known = (labels.select("doc_id", (F.col("quality") == 0).cast("int").alias("low_quality"), F.col("toxic").cast("int").alias("toxic"))
              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels))
@@ -68,8 +72,10 @@ def train(docs: DataFrame, labels: DataFrame, most_labels: int, most_marks: int,
             continue
         docs1, docs0, words1, words0 = total.docs1, total.docs0, total.n1, total.n0
         share = (F.col("docs1") + F.col("docs0") + 1) / (docs1 + docs0 + 2)
-        z = F.abs(F.col("docs1") / docs1 - F.col("docs0") / docs0) / F.sqrt(share * (1 - share) * (1 / docs1 + 1 / docs0))
-        clear = (sums.where("mark <> '#words'").where("docs1 + docs0 >= 3").withColumn("z", z).where(F.col("z") >= least_z)
+        z = (F.col("docs1") / docs1 - F.col("docs0") / docs0) / F.sqrt(share * (1 - share) * (1 / docs1 + 1 / docs0))
+        ratio = F.log((F.col("n1") + 0.5) / words1) - F.log((F.col("n0") + 0.5) / words0)
+        clear = (sums.where("mark <> '#words'").where("docs1 + docs0 >= 3").withColumn("z", z)
+                 .where((F.col("z") >= least_z) | F.col("mark").startswith("#")).where(ratio >= math.log(least_ratio))
                  .orderBy(F.desc("z"), "mark").limit(most_marks).collect())
         weight = {r.mark: math.log((r.n1 + 0.5) / words1) - math.log((r.n0 + 0.5) / words0) for r in clear}
         stems = [r for r in clear if not r.mark.startswith("#")]
