@@ -31,7 +31,7 @@ def test_alignment_against_the_full_table():
     for _ in range(150):
         item = "".join(rng.choices("abc", k=rng.randrange(1, 15)))
         text = "".join(rng.choices("abc", k=rng.randrange(0, 20)))
-        assert align(normal(item), normal(text), -len(item), len(text)) == fewest_edits(item, text)
+        assert align(normal(item), normal(text), -len(item), len(text), len(item)) == fewest_edits(item, text)
 
 
 def test_passages_within_the_budget_are_found(spark, monkeypatch):

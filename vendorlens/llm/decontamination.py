@@ -89,26 +89,32 @@ class Index:
         for i, band in zip(item[passed].tolist(), ((keys & (1 << 40) - 1) - (1 << 39))[passed].tolist()):
             if best.get(i) != 0:
                 k = int(self.edits[i])
-                edits = align(self.items[i], codes, band * (k + 1) - k, (band + 2) * (k + 1) + k)
+                edits = align(self.items[i], codes, band * (k + 1) - k, (band + 2) * (k + 1) + k, k)
                 if edits <= k:
                     best[i] = min(edits, best.get(i, k))
         return [(self.ids[i], edits) for i, edits in best.items()]
 
 
-def align(item: np.ndarray, codes: np.ndarray, low: int, high: int) -> int:
-    """Fewest edits between ``item`` and any part of ``codes``, on diagonals ``low`` to ``high``."""
-    far = len(item) + 1
-    start = min(max(low, 0), len(codes))
-    if np.array_equal(item, codes[start:start + len(item)]):
+def align(item: np.ndarray, codes: np.ndarray, low: int, high: int, most: int) -> int:
+    """Fewest edits between ``item`` and any part of ``codes``, on diagonals ``low`` to ``high``.
+
+    Stops once they exceed ``most``; the result is then just some number above it.
+    """
+    part = codes[max(0, low):max(0, high + len(item))]
+    if part.tobytes().find(item.tobytes()) % part.itemsize == 0:
         return 0
     steps = np.arange(high - low + 1)
-    padded = np.r_[np.full(max(0, -low), 1 << 31, np.uint32), codes[max(0, low):max(0, high + len(item))],
-                   np.full(max(0, high + len(item) - max(len(codes), 0)), 1 << 31, np.uint32)].astype(np.int64)
+    outside = np.full(len(steps) + len(item), 1 << 31, np.uint32)
+    padded = np.concatenate([outside[:max(0, -low)], part, outside])
     row = np.zeros(len(steps), np.int64)
     for i, c in enumerate(item.tolist()):
         # along a diagonal a character is kept or replaced; from the next one, it is missing
-        row = np.minimum(row + (padded[i:i + len(steps)] != c), np.r_[row[1:] + 1, far])
+        missing = row[1:] + 1
+        row += padded[i:i + len(steps)] != c
+        np.minimum(row[:-1], missing, out=row[:-1])
         row = np.minimum.accumulate(row - steps) + steps
+        if i % 8 == 0 and row.min() > most:
+            break
     return int(row.min())
 
 
