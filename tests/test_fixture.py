@@ -79,3 +79,17 @@ def test_rejected_lot_is_listed(fixture):
     lots = {(r.lot, r.item_id) for r in quality.fully_rejected_lots(t, cfg).collect()}
     assert ("RCV3", "A") in lots
     assert ("RCV4", "A") not in lots
+
+
+def test_weighted_totals(fixture):
+    t, cfg = fixture
+    plain = _by_pair(scorecard.three_factor_scorecard(t, cfg), "total_score")
+    assert _by_pair(scorecard.weighted_scorecard(t, cfg, 0.1, 0.1, 0.1), "total_score") == plain
+    rows = scorecard.weighted_scorecard(t, cfg, 3, 0, 1).collect()
+    assert [r.total_score for r in rows] == pytest.approx([(3 * r.price_score + r.pass_rate_score) / 4 for r in rows])
+
+
+@pytest.mark.parametrize("weights", [(None, 1, 1), (1, -1, 1), (0, 0, 0), (float("nan"), 1, 1)])
+def test_unusable_weights_are_refused(fixture, weights):
+    with pytest.raises(ValueError):
+        scorecard.weighted_scorecard(*fixture, *weights)

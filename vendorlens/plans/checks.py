@@ -78,3 +78,29 @@ def movement_daily_summary(t: SourceTables, cfg: ScorecardConfig | None = None)
     return per_item.groupBy(*keys).agg(
         F.sum("n").alias("entries"), F.count("item_id").alias("items"),
         F.sum("q").cast("decimal(30,6)").alias("total_qty"))
+
+
+def received_quantity_reconciliation(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    """Received quantity per order and item: as kept on the order lines against the stock log.
+
+    The order side counts inventory lines of the newest revision; the log side nets all receipts
+    and returns, whatever their date. ``status`` tells whether the two agree, differ, or only one
+    side knows the item.
+    """
+    newest = t.po_line.groupBy("po_id").agg(F.max("po_rev").alias("po_rev"))
+    lines = distinct_entries(
+        t.po_line.where((F.col("line_type") == cfg.line_type) & F.col("item_id").isNotNull())
+        .select("po_id", "po_rev", "line_id", "item_id", "received_qty"), ["po_id", "po_rev", "line_id"])
+    on_order = (lines.join(newest, ["po_id", "po_rev"]).groupBy("po_id", "item_id")
+                .agg(F.sum(F.coalesce("received_qty", F.lit(0))).alias("line_qty")))
+    receipts = distinct_entries(
+        t.movement.where((F.col("tran_type") == cfg.receipt_type) & F.col("po_id").isNotNull()
+                         & F.col("item_id").isNotNull())
+        .select("log_id", "po_id", "item_id", "qty"), ["log_id"])
+    in_log = receipts.groupBy("po_id", "item_id").agg(F.sum("qty").alias("log_qty"))
+    line_qty, log_qty = (F.coalesce(c, F.lit(0)).cast("decimal(30,6)") for c in ("line_qty", "log_qty"))
+    status = (F.when(F.col("line_qty").isNull(), "not_on_order").when(line_qty == log_qty, "agrees")
+              .when(F.col("log_qty").isNull(), "not_in_log").otherwise("differs"))
+    return on_order.join(in_log, ["po_id", "item_id"], "full").select(
+        "po_id", "item_id", line_qty.alias("line_qty"), log_qty.alias("log_qty"),
+        (log_qty - line_qty).cast("decimal(30,6)").alias("difference"), status.alias("status"))

@@ -7,6 +7,8 @@ never matches in these joins and so never reaches a scorecard.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vendorlens.config import ScorecardConfig
@@ -51,6 +53,23 @@ def three_factor_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
                                   F.col("pass_rate_score")).alias("total_score"))
 
 
+def weighted_scorecard(t: SourceTables, cfg: ScorecardConfig, price_weight: float = 2.0,
+                       lead_time_weight: float = 1.0, quality_weight: float = 1.0) -> DataFrame:
+    """The three-factor scorecard with a weighted mean as total.
+
+    Only the weights' proportions matter. A missing factor leaves the total null, even with weight
+    0. Weights that are null, negative or not finite, or all zero, raise a ValueError.
+    """
+    weights = [price_weight, lead_time_weight, quality_weight]
+    if any(w is None or not math.isfinite(w) or w < 0 for w in weights) or not any(weights):
+        raise ValueError(f"weights must be zero or more, and not all zero: {weights}")
+    shares = [float(w) / float(max(weights)) for w in weights]
+    price_part, lead_part, quality_part = (
+        F.col(c) * share for c, share in zip(("price_score", "lead_time_score", "pass_rate_score"), shares))
+    return three_factor_scorecard(t, cfg).withColumn(
+        "total_score", (price_part + lead_part + quality_part) / sum(shares))
+
+
 def two_factor_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Price and lead time with their mean; a superset of the three-factor pairs."""
     t = shared_inputs(t, cfg)

@@ -94,6 +94,14 @@ lot_inspection_status = report(quality.lot_inspection_status)
 three_factor_scorecard = published(scorecard.three_factor_scorecard, "three_factor_scorecard")
 two_factor_scorecard = published(scorecard.two_factor_scorecard, "two_factor_scorecard")
 score_details = report(scorecard.score_details)
+
+
+def weighted_scorecard(spark: SparkSession, source: str, as_of: dt.date | None = None, price_weight: float = 2.0,
+                       lead_time_weight: float = 1.0, quality_weight: float = 1.0) -> DataFrame:
+    """Three-factor scores with a total weighted as the caller chooses."""
+    return scorecard.weighted_scorecard(*load(spark, source, as_of), price_weight, lead_time_weight, quality_weight)
+
+
 supplier_overall_scores = report(scorecard.supplier_overall_scores)
 item_supplier_ranking = report(scorecard.item_supplier_ranking)
 best_supplier_per_item = report(scorecard.best_supplier_per_item)
@@ -105,6 +113,7 @@ orphan_receipts = report(checks.orphan_receipts)
 duplicate_log_entries = report(checks.duplicate_log_entries)
 supplier_name_variants = report(checks.supplier_name_variants)
 order_revision_conflicts = report(checks.order_revision_conflicts)
+received_quantity_reconciliation = report(checks.received_quantity_reconciliation)
 movement_daily_summary = report(checks.movement_daily_summary)
 approx_distinct_items_per_supplier = report(activity.approx_distinct_items_per_supplier)
 heavy_hitter_items = report(activity.heavy_hitter_items)
