@@ -33,6 +33,8 @@ ANCHOR_BYTES = 24
 STEP = 1 << 20
 #: Anchors whose surroundings could fill a shard have their windows dealt out singly.
 FREQUENT = SHARD_BYTES // 64
+#: Bytes that tell the anchors of one part apart; parts hold about a batch's worth of anchors.
+CODE_BYTES = 5
 LAST_ID = np.iinfo(np.int64).max
 
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
@@ -126,17 +128,42 @@ def merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"row": row[first], "start": start[first], "end": reach[last] - base[last]})
 
 
-def _shared_anchors(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of a partition's anchor counts by batch, those that occur more than once."""
-    rows = [*parts]
-    if not rows:
-        return
-    rows = pd.concat(rows, ignore_index=True).sort_values("anchor", ignore_index=True)
-    anchor = rows["anchor"].to_numpy()
-    first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(anchor) else np.zeros(0, np.int64)
-    total = np.add.reduceat(rows["times"].to_numpy(np.int64), first) if len(first) else first
-    rows["times"] = np.repeat(total, np.diff(np.r_[first, len(anchor)]))
-    yield rows[rows["times"] > 1]
+def coded(anchor: np.ndarray, parts: int) -> np.ndarray:
+    """A part number for each anchor and, in the low bits, what tells it from others of that part.
+
+    Two anchors rarely have one code; then their surroundings are compared for nothing.
+    """
+    mixed = anchor.view(np.uint64) * np.uint64(_MIX[0])
+    low = np.uint64((1 << 8 * CODE_BYTES) - 1)
+    return ((mixed >> np.uint64(8 * CODE_BYTES)) % np.uint64(parts) << np.uint64(8 * CODE_BYTES) | mixed & low).view(np.int64)
+
+
+def pack(codes: np.ndarray) -> bytes:
+    """The low bits of the codes of one part."""
+    return codes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
+
+
+def unpack(parts: pd.Series, anchors: pd.Series) -> np.ndarray:
+    """The codes of packed anchors, row after row."""
+    low = np.frombuffer(b"".join(anchors), np.uint8).reshape(-1, CODE_BYTES)
+    codes = np.zeros((len(low), 8), np.uint8)
+    codes[:, :CODE_BYTES] = low
+    high = np.repeat(parts.to_numpy(np.int64), anchors.map(len).to_numpy(np.int64) // CODE_BYTES)
+    return codes.view(np.int64).ravel() | high << 8 * CODE_BYTES
+
+
+def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of the anchors of one part, counted by batch, those that occur more than once."""
+    codes = unpack(rows["part"], rows["anchors"])
+    _, place = np.unique(codes, return_inverse=True)
+    total = np.bincount(place, np.frombuffer(b"".join(rows["times"]), np.uint32))[place]
+    ends = np.cumsum(rows["anchors"].map(len).to_numpy(np.int64) // CODE_BYTES)
+    found = []
+    for batch, part, low, high in zip(rows["batch"], rows["part"], np.r_[0, ends[:-1]], ends):
+        shared = np.flatnonzero(total[low:high] > 1) + low
+        if len(shared):
+            found.append((batch, part, pack(codes[shared]), (total[shared] > FREQUENT).tobytes()))
+    return pd.DataFrame(found, columns=["batch", "part", "anchors", "often"])
 
 
 def _matches(parts: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -205,23 +232,27 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     copies = digests.join(first, "digest").where("doc_id > first").select("batch", "doc_id", "digest")
     # notes on a batch have a digest if they name a copy; unused numbers are 0, as nulls would make
     # pandas turn whole numbers into floats
-    zero, no_digest = F.lit(0).cast("long"), F.lit(None).cast("binary")
+    zero, no_bytes = F.lit(0).cast("long"), F.lit(None).cast("binary")
 
     def anchors(rows: pd.DataFrame, copies: pd.DataFrame) -> pd.DataFrame:
         batch = Batch(rows, copies)
-        anchor, times = np.unique(anchor_runs(batch.data, batch.starts, length)[0], return_counts=True)
-        return pd.DataFrame({"anchor": anchor, "batch": rows["batch"].iloc[0] if len(rows) else 0, "times": times})
+        codes, times = np.unique(coded(anchor_runs(batch.data, batch.starts, length)[0], batches), return_counts=True)
+        part, times = codes >> 8 * CODE_BYTES, times.astype(np.uint32)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        ranges = [*zip(first, np.r_[first[1:], len(codes)])]
+        return pd.DataFrame({"part": part[first], "batch": rows["batch"].iloc[0] if len(rows) else 0,
+                             "anchors": [pack(codes[a:b]) for a, b in ranges], "times": [times[a:b].tobytes() for a, b in ranges]})
 
     def surroundings(rows: pd.DataFrame, notes: pd.DataFrame) -> pd.DataFrame:
         is_copy = notes["digest"].notna()
-        batch, shared = Batch(rows, notes[is_copy]), notes[~is_copy].sort_values("anchor")
+        batch, shared = Batch(rows, notes[is_copy]), notes[~is_copy].sort_values("part")
         anchor, begin, end = anchor_runs(batch.data, batch.starts, length)
-        known = shared["anchor"].to_numpy(np.int64)
-        place = np.minimum(np.searchsorted(known, anchor), max(0, len(known) - 1))
-        hit = known[place] == anchor if len(known) else np.zeros(len(anchor), bool)
+        known, codes = unpack(shared["part"], shared["anchors"]), coded(anchor, batches)
+        place = np.minimum(np.searchsorted(known, codes), max(0, len(known) - 1))
+        hit = known[place] == codes if len(known) else np.zeros(len(anchor), bool)
         anchor, begin, end, place = anchor[hit], begin[hit], end[hit], place[hit]
         # windows of frequent anchors go alone, to the shard of their own content
-        often = shared["times"].to_numpy()[place] > FREQUENT
+        often = np.frombuffer(b"".join(shared["often"]), bool)[place]
         count = (end - begin + 1)[often]
         single = np.repeat(begin[often], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         words = octets(batch.data)
@@ -258,15 +289,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return rows.groupBy("batch").cogroup(notes.groupBy("batch"))
 
     parts = batches * 2
-    counted = with_notes(copies).applyInPandas(anchors, "anchor long, batch long, times long")
-    shared = counted.repartition(parts, "anchor").mapInPandas(_shared_anchors, counted.schema)
-    notes = shared.withColumns({"doc_id": zero, "digest": no_digest}).unionByName(
-        copies.withColumns({"anchor": zero, "times": zero}))
+    counted = with_notes(copies).applyInPandas(anchors, "part long, batch long, anchors binary, times binary")
+    shared = counted.groupBy("part").applyInPandas(_shared_anchors, "batch long, part long, anchors binary, often binary")
+    notes = shared.withColumns({"doc_id": zero, "digest": no_bytes}).unionByName(
+        copies.withColumns({"part": zero, "anchors": no_bytes, "often": no_bytes}))
     asked = with_notes(notes).applyInPandas(
         surroundings, "key long, order long, batch long, row long, start long, end long, around binary")
     spans = asked.repartition(parts, "key").mapInPandas(
         lambda p: _matches(p, length), "batch long, row long, start long, end long")
-    notes = spans.withColumns({"doc_id": zero, "digest": no_digest}).unionByName(
+    notes = spans.withColumns({"doc_id": zero, "digest": no_bytes}).unionByName(
         copies.withColumns(dict.fromkeys(("row", "start", "end"), zero)))
     return with_notes(notes).applyInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
