@@ -26,7 +26,7 @@ class ScorecardConfig:
     # Header statuses that qualify: 1 open, 2 partly received.
     po_statuses: tuple[int, ...] = (1, 2)
     # Regular purchase orders; exchange, salvage and return orders are left out.
-    po_prefix: str = "PMS"
+    po_prefixes: tuple[str, ...] = ("PMS",)
     # Inventory lines only, open or received.
     line_type: int = 0
     line_statuses: tuple[int, ...] = (1, 2)

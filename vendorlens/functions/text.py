@@ -1,11 +1,14 @@
 """Text predicates on codes. All comparisons are binary: case and blanks matter."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, functions as F
 
 
-def has_prefix(c: Column, prefix: str) -> Column:
-    """True when ``c`` starts with ``prefix``. Pushes down to Parquet as a StringStartsWith."""
-    return c.startswith(prefix)
+def has_prefix(c: Column, *prefixes: str) -> Column:
+    """True when ``c`` starts with one of ``prefixes``. Pushes down to Parquet as StringStartsWith."""
+    return reduce(or_, map(c.startswith, prefixes))
 
 
 def has_suffix(c: Column, suffix: str) -> Column:

@@ -19,7 +19,7 @@ def qualifying_orders(headers: DataFrame, cfg: ScorecardConfig) -> DataFrame:
     """Regular orders (``PMS`` prefix), open or partly received, ordered in the window."""
     return headers.where(
         F.col("po_status").isin(*cfg.po_statuses)
-        & has_prefix(F.col("po_id"), cfg.po_prefix)
+        & has_prefix(F.col("po_id"), *cfg.po_prefixes)
         & in_window(F.col("order_date"), cfg.window_start)
     )
 

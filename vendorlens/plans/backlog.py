@@ -23,7 +23,7 @@ def open_order_backlog(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """
     heads = current_revisions(distinct_entries(t.po_header, ["po_id", "po_rev"]))
     heads = heads.where(F.col("po_status").isin(*cfg.po_statuses)
-                        & has_prefix(F.col("po_id"), cfg.po_prefix)
+                        & has_prefix(F.col("po_id"), *cfg.po_prefixes)
                         & (F.col("order_date") <= F.lit(cfg.as_of))).select(
         "po_id", "po_rev", "supplier_id", "order_date")
     lines = distinct_entries(

@@ -36,7 +36,7 @@ def delivery_history(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     days to its first positive receipt."""
     heads = distinct_entries(
         t.po_header.where(F.col("po_status").isin(*HISTORY_STATUSES)
-                          & has_prefix(F.col("po_id"), cfg.po_prefix)
+                          & has_prefix(F.col("po_id"), *cfg.po_prefixes)
                           & (F.col("order_date") <= F.lit(cfg.as_of))
                           & F.col("supplier_id").isNotNull())
         .select("po_id", "po_rev", "supplier_id", "order_date"), ["po_id", "po_rev"])

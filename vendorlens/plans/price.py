@@ -7,11 +7,12 @@ per (item, supplier); one aggregate per item forms min, max and exact median; on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from vendorlens.config import ScorecardConfig
 from vendorlens.functions.numeric import decimal_units, round_half_away
 from vendorlens.functions.scoring import price_score
+from vendorlens.functions.text import has_prefix
 from vendorlens.operators.dedup import distinct_entries
 from vendorlens.operators.filters import (
     family_items,
@@ -37,7 +38,7 @@ def order_lines(t: SourceTables, cfg: ScorecardConfig, windowed: bool = True) ->
         heads = qualifying_orders(t.po_header, cfg)
     else:
         heads = t.po_header.where(F.col("po_status").isin(*cfg.po_statuses)
-                                  & F.col("po_id").startswith(cfg.po_prefix))
+                                  & has_prefix(F.col("po_id"), *cfg.po_prefixes))
     heads = distinct_entries(heads.select("po_id", "po_rev", "supplier_id", "order_date"),
                              ["po_id", "po_rev"])
     # Line values travel as one struct through deduplication, so the price and lead-time
@@ -147,39 +148,60 @@ def price_history_monthly(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
                     F.col("newest.price").alias("last_price")))
 
 
-def price_anomalies(t: SourceTables, cfg: ScorecardConfig, ratio_limit: float = 3.0,
-                    jump_limit: float = 0.5, accuracy: int = 1000) -> DataFrame:
-    """Ordered prices that look wrong for their item or that jump against the supplier's past.
+def paid(quantity: str = "ordered_qty", price: str = "price") -> Column:
+    """Quantity times price without rounding; null for prices of 10**12 or more, which are entry errors."""
+    return F.col(quantity).try_cast("decimal(19,6)") * F.col(price).try_cast("decimal(18,6)")
 
-    Over all qualifying orders (no window), each priced line is compared with two references:
 
-    * the item's robust price level, the approximate median of all its line prices; a price
-      more than ``ratio_limit`` times above or below it is flagged ``off_item_level``;
-    * the same supplier's median price for the item in the previous month with orders; a
-      change of more than ``jump_limit`` (50%) is flagged ``month_jump``.
+def benchmark_overspend(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    """What each supplier's orders of a family item cost above the peer benchmark, in money.
 
-    Both references are aggregates (a percentile sketch per item, one row per supplier, item
-    and month), so a hot item or supplier never gathers its lines in one task.
+    Only lines of an order's last revision count, whatever its status, so that no revised order
+    is paid for twice. A saving is negative; an item without a benchmark has no overspend.
     """
-    lines = order_lines(t, cfg, windowed=False).where(
-        F.col("price").isNotNull() & (F.col("price") > 0) & F.col("item_id").isNotNull()
-        & F.col("order_date").isNotNull())
-    lines = lines.withColumn("p", F.col("price").cast("double")).withColumn(
-        "month", F.trunc("order_date", "month"))
-    level = lines.groupBy("item_id").agg(
-        F.percentile_approx("p", 0.5, accuracy).alias("item_median"),
-        F.count("*").alias("item_lines"))
-    monthly = lines.groupBy("supplier_id", "item_id", "month").agg(
-        F.percentile_approx("p", 0.5, accuracy).alias("month_median"))
+    last = t.po_header.groupBy("po_id").agg(F.max("po_rev").alias("po_rev"))
+    lines = restrict_items(order_lines(t, cfg), family_items(t.item_master, cfg)).withColumn("paid", paid())
+    sums = (lines.join(last, ["po_id", "po_rev"], "left_semi")
+            .where(F.col("ordered_qty").isNotNull() & F.col("paid").isNotNull())
+            .groupBy("item_id", "supplier_id")
+            .agg(F.sum("ordered_qty").cast("decimal(30,6)").alias("quantity"), F.sum("paid").cast("double").alias("spend")))
+    over = F.col("spend") - F.col("quantity").cast("double") * F.col("benchmark")
+    return (sums.join(price_benchmarks(t, cfg).select("item_id", "benchmark"), "item_id", "left")
+            .select("item_id", "supplier_id", "quantity", "spend", "benchmark", round_half_away(over, 6).alias("overspend")))
+
+
+def price_anomalies(t: SourceTables, cfg: ScorecardConfig, limit: float = 5.0, least_spread: float = 0.02,
+                    accuracy: int = 1000) -> DataFrame:
+    """Ordered prices that are unusual for how much the item's prices vary.
+
+    Covers the priced lines of all qualifying orders (no window). An item's spread is the median
+    distance of its log prices from their median, scaled to a standard deviation and at least
+    ``least_spread``. ``reason`` names the first rule that a line breaks:
+
+    * ``not_positive``: the price is zero or less;
+    * ``off_item_level``: it is over ``limit`` spreads from the item's median price;
+    * ``jump``: it is over ``limit`` spreads from what the same supplier asked for the item, in
+      the median, in its previous month with orders.
+
+    All references are aggregates (percentile sketches per item, one row per supplier, item and
+    month), so a hot item or supplier never gathers its lines in one task.
+    """
+    lines = order_lines(t, cfg, windowed=False).where(F.col("price").isNotNull() & F.col("item_id").isNotNull())
+    lines = lines.withColumn("log_price", F.when(F.col("price") > 0, F.ln(F.col("price").cast("double"))))
+    lines = lines.withColumn("month", F.trunc("order_date", "month"))
+    median = lambda c: F.percentile_approx(c, 0.5, accuracy)
+    level = lines.groupBy("item_id").agg(median("log_price").alias("level"))
+    lines = lines.join(level, "item_id")
+    spread = lines.groupBy("item_id").agg(
+        F.greatest(1.4826 * median(F.abs(F.col("log_price") - F.col("level"))), F.lit(least_spread)).alias("spread"))
     by_month = Window.partitionBy("supplier_id", "item_id").orderBy("month")
-    monthly = monthly.withColumn("prev_median", F.lag("month_median").over(by_month))
-    out = (lines.join(level, "item_id").join(monthly, ["supplier_id", "item_id", "month"], "left")
-           .withColumn("item_ratio", F.col("p") / F.col("item_median"))
-           .withColumn("month_change", F.col("p") / F.col("prev_median") - 1.0))
-    off = (F.col("item_ratio") > ratio_limit) | (F.col("item_ratio") < 1.0 / ratio_limit)
-    jump = F.abs(F.col("month_change")) > jump_limit
-    return (out.where(off | jump)
-            .select("po_id", "po_rev", "line_id", "supplier_id", "item_id", "order_date",
-                    "price", "item_median", "item_ratio", "prev_median", "month_change",
-                    F.when(off & jump, "both").when(off, "off_item_level")
-                    .otherwise("month_jump").alias("reason")))
+    before = (lines.where("month is not null").groupBy("supplier_id", "item_id", "month").agg(median("log_price").alias("asked"))
+              .withColumn("asked", F.lag("asked").over(by_month)))
+    found = (lines.join(spread, "item_id").join(before, ["supplier_id", "item_id", "month"], "left")
+             .withColumn("item_deviation", (F.col("log_price") - F.col("level")) / F.col("spread"))
+             .withColumn("jump", (F.col("log_price") - F.col("asked")) / F.col("spread")))
+    reason = (F.when(F.col("price") <= 0, "not_positive").when(F.abs("item_deviation") > limit, "off_item_level")
+              .when(F.abs("jump") > limit, "jump"))
+    return found.withColumn("reason", reason).where("reason is not null").select(
+        "po_id", "po_rev", "line_id", "supplier_id", "item_id", "order_date", "price", F.exp("level").alias("item_median"),
+        "spread", "item_deviation", F.exp("asked").alias("previous_median"), "jump", "reason")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vendorlens.config import ScorecardConfig, latest_order_date
 from vendorlens.plans import (
-    activity, backlog, checks, forecast, ingest, jobs, lead_time, price, quality, scorecard,
-    sourcing,
+    activity, backlog, checks, forecast, ingest, jobs, lead_time, order_kinds, price, quality,
+    scorecard, sourcing,
 )
 from vendorlens.sources.readers import SourceTables, read_items, read_po_headers
 from vendorlens.sources.sinks import publish, table_path
@@ -62,6 +62,8 @@ price_scorecard = report(price.price_scorecard)
 sole_source_items = report(price.sole_source_items)
 price_history_monthly = report(price.price_history_monthly)
 price_anomalies = report(price.price_anomalies)
+benchmark_overspend = report(price.benchmark_overspend)
+order_kind_comparison = report(order_kinds.order_kind_comparison)
 
 # Lead-time factor
 po_item_totals = report(lead_time.po_item_totals)
