@@ -27,6 +27,8 @@ WORD = re.compile(r"[^\W\d_]+")
 SYMBOLS = re.compile(r"[^\w\s.,;:'\"()-]{2,}|(?<!\S)[^\w\s](?!\S)")
 STEM_CHARS = 5
 TARGETS = ("low_quality", "toxic")
+#: Parts that each site's documents are dealt to when they are joined with its rate.
+SITE_SLICES = 64
 
 
 def marks(text: str | None) -> Counter:
@@ -130,7 +132,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...]
         rates = (rates.join(level, names[:k])
                  .withColumn("site_rate", (F.col("bad") + site_weight * F.col("site_rate")) / (F.col("n") + site_weight)).drop("n", "bad"))
     shifted = F.col("evidence") + log_odds(F.col("site_rate")) - log_odds(F.lit(total))
-    return scored.join(rates, names).select("doc_id", "evidence", "site_rate", (1 / (1 + F.exp(-shifted))).alias("bad"))
+    # a site's documents meet its rate in several tasks, so that a hot site doesn't fill one
+    scored = scored.withColumn("slice", F.pmod(F.xxhash64("doc_id", "evidence"), F.lit(SITE_SLICES)).cast("int"))
+    rates = rates.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SITE_SLICES - 1))))
+    return scored.join(rates, [*names, "slice"]).select("doc_id", "evidence", "site_rate", (1 / (1 + F.exp(-shifted))).alias("bad"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, most_bad: float = 0.5, **settings) -> DataFrame:
