@@ -60,6 +60,13 @@ def test_passages_within_the_budget_are_found(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in got}
 
 
+def test_rows_are_searched_by_themselves(spark):
+    item, clean = "a question that only the benchmark asks", "a text about something else altogether"
+    docs = spark.createDataFrame([(None, item), (None, clean), (3, f"so: {item}"), (3, clean), (None, None)], "doc_id long, text string")
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, clean), (3, clean)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a text of some length")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

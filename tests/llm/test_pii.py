@@ -64,5 +64,13 @@ def test_masking(spark):
     assert text[9] == "We met root2@intranet there" and text[10] is None and text[11] == ""
 
 
+def test_rows_are_masked_by_themselves(spark):
+    texts = [(None, "Mail a@b.example now"), (None, "nothing here to be masked"), (7, "Call +49 30 1234567 now"),
+             (7, "a clean text that stays whole"), (7, None), (None, None), (None, "Mail a@b.example now")]
+    got = mask_personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    want = [(None, "Mail [email] now"), (None, texts[1][1]), (7, "Call [phone] now"), *texts[3:6], (None, "Mail [email] now")]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

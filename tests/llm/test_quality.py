@@ -38,6 +38,16 @@ def test_sites_shift_the_odds_and_sparse_ones_hardly(spark):
     assert kept.columns == docs.columns and 2000 in {r.doc_id for r in kept.collect()}
 
 
+def test_rows_are_judged_by_themselves(spark):
+    good, bad = "the plain words of a page", "BUY BUY BUY NOW NOW $$$ NOW"
+    rows = [(i, bad if i % 2 else good, "even", None) for i in range(400)]
+    odd = [(None, good, "even", None), (None, bad, "even", None), (900, good, "even", None), (900, bad, "even", None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0), None) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = keep_good(docs, labels).where("doc_id is null or doc_id = 900").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, good), (900, good)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "text", "a", "b")]])
 def test_without_labels_everything_stays(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")

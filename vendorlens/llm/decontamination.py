@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
+from vendorlens.llm.rows import row_key
+
 #: Characters of the benchmark that are sent to all tasks at once; a larger one is searched in parts.
 PART_CHARS = 4 << 20
 FILTER_BITS = 22
@@ -147,11 +149,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, q: int = 8, e
         hits = docs.select("doc_id", F.explode(search(index, F.coalesce("text", F.lit("")))).alias("hit")).select("doc_id", "hit.*")
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int")
+        return docs.sparkSession.createDataFrame([], docs.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("edits")).schema)
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; columns stay."""
-    dropped = find_benchmark_passages(docs, benchmark, **settings).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """The rows of ``docs`` that hold no benchmark item; columns stay.
+
+    Each row is searched by itself, also without a doc_id or with one that others share.
+    """
+    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
+    found = find_benchmark_passages(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark, **settings)
+    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from vendorlens.llm.rows import row_key
 from vendorlens.sources.sinks import ensure_checkpoint_dir
 
 AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -160,19 +161,20 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5, c
 def mask_personal_data(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets.
 
-    Columns and rows stay; rows that share a doc_id are masked alike, with all their spans.
+    Columns and rows stay. Each row is masked by itself, also without a doc_id or with one that
+    others share.
     """
-    spans = find_personal_data(docs, **settings).select(
-        F.col("doc_id").alias("_id"), F.concat("base", "found").alias("_spans")).where(F.size("_spans") > 0)
-    spans = spans.groupBy("_id").agg(F.collect_set("_spans").alias("_spans"))
+    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
+    spans = (find_personal_data(keyed.select(F.col("_row").alias("doc_id"), "text"), **settings)
+             .select(F.col("doc_id").alias("_row"), F.concat("base", "found").alias("_spans"))
+             .where(F.size("_spans") > 0).dropDuplicates(["_row"]))
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if t is None or s is None else mask(t, [(p["kind"], p["start"], p["end"]) for q in s for p in q])
+        return pd.Series([t if t is None or s is None else mask(t, [(p["kind"], p["start"], p["end"]) for p in s])
                           for t, s in zip(texts, spans)], dtype=object)
 
-    return (docs.join(spans, docs["doc_id"] == spans["_id"], "left")
-            .select(*(masked(docs["text"], spans["_spans"]).alias(c) if c == "text" else docs[c] for c in docs.columns)))
+    return keyed.join(spans, "_row", "left").withColumn("text", masked("text", "_spans")).drop("_row", "_spans")
 
 
 def mask(text: str, spans: list[tuple[str, int, int]]) -> str:

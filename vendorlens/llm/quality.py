@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from vendorlens.llm.rows import row_key
 from vendorlens.sources.sinks import ensure_checkpoint_dir
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -103,8 +104,8 @@ def log_odds(p: Column) -> Column:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] = ("source", "lang"), site_weight: float = 50.0,
-                    most_labels: int = 20_000, most_marks: int = 2_000) -> DataFrame:
-    """``(doc_id, evidence, site_rate, bad)`` for every row of ``docs``.
+                    most_labels: int = 20_000, most_marks: int = 2_000, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``(doc_id, evidence, site_rate, bad)`` for every row of ``docs``, or other columns ``carried`` for ``doc_id``.
 
     ``evidence`` are the document's own log odds, ``site_rate`` the shrunk rate of its site, and
     ``bad`` the probability from both. ``docs`` has ``doc_id``, ``text`` and the columns
@@ -120,7 +121,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...]
         return texts.map(lambda t: evidence(t, model)).astype(float)
 
     names = [f"site{i}" for i in range(len(levels))]
-    scored = docs.select("doc_id", *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(n)
+    scored = docs.select(*carried, *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(n)
                                      for c, n in zip(levels, names)),
                          own(F.coalesce("text", F.lit(""))).alias("evidence")).checkpoint()
     bad = 1 / (1 + F.exp(-F.col("evidence")))
@@ -133,12 +134,17 @@ def score_documents(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...]
                  .withColumn("site_rate", (F.col("bad") + site_weight * F.col("site_rate")) / (F.col("n") + site_weight)).drop("n", "bad"))
     shifted = F.col("evidence") + log_odds(F.col("site_rate")) - log_odds(F.lit(total))
     # a site's documents meet its rate in several tasks, so that a hot site doesn't fill one
-    scored = scored.withColumn("slice", F.pmod(F.xxhash64("doc_id", "evidence"), F.lit(SITE_SLICES)).cast("int"))
+    scored = scored.withColumn("slice", F.pmod(F.xxhash64(*carried, "evidence"), F.lit(SITE_SLICES)).cast("int"))
     rates = rates.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SITE_SLICES - 1))))
-    return scored.join(rates, [*names, "slice"]).select("doc_id", "evidence", "site_rate", (1 / (1 + F.exp(-shifted))).alias("bad"))
+    return scored.join(rates, [*names, "slice"]).select(*carried, "evidence", "site_rate", (1 / (1 + F.exp(-shifted))).alias("bad"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, most_bad: float = 0.5, **settings) -> DataFrame:
-    """The rows of ``docs`` whose probability of being bad is at most ``most_bad``; columns stay."""
-    dropped = score_documents(docs, labels, **settings).where(F.col("bad") > most_bad).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+def keep_good(docs: DataFrame, labels: DataFrame, most_bad: float = 0.5, levels: tuple[str, ...] = ("source", "lang"),
+              **settings) -> DataFrame:
+    """The rows of ``docs`` whose probability of being bad is at most ``most_bad``; columns stay.
+
+    Each row is judged by itself, also without a doc_id or with one that others share.
+    """
+    keyed = docs.withColumn("_row", row_key("doc_id", "text", *levels))
+    scored = score_documents(keyed, labels, levels, carried=("_row",), **settings)
+    return keyed.join(scored.where(F.col("bad") > most_bad).select("_row").distinct(), "_row", "left_anti").drop("_row")
