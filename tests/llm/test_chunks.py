@@ -30,8 +30,15 @@ def test_repeated_passages_go_and_clean_text_stays(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, digest string")
     got = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
     assert len(got) == len(texts)
-    assert all(len(passage) * 0.3 < got[i].n_removed <= len(passage) + 2 for i in range(1, 30))
-    assert all(got[i].n_removed == 0 for i in [0, *range(30, 60), 61, 62, 63, 64])
-    assert got[60].kept == b"" and got[60].n_spans == 1
+    assert all(len(passage) * 0.8 < got[i].n_removed <= len(passage) + 2 for i in range(1, 30))
+    assert all(got[i].n_removed == 0 for i in [0, *range(30, 60), 61, 62, 63])
+    assert all(got[i].kept == b"" and got[i].n_spans == 1 for i in (60, 64))
     assert all(len(r.kept) == r.n_bytes - r.n_removed for r in got.values())
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_short_documents_go_only_as_a_whole(spark):
+    texts = ["All rights reserved.", "All rights reserved.", "All rights reserved. Not here.", "Read more"] + ["Read more"] * 50
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in remove_repeated_chunks(docs).collect()}
+    assert got == {i: len(t) if i == 1 or i > 3 else 0 for i, t in enumerate(texts)}

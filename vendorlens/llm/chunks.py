@@ -1,9 +1,12 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text; where its low bits are all zero, a chunk ends. Boundaries
-depend on the last 32 bytes alone, so an insertion moves only the chunks around it. Chunks are
-compared by digest over the whole corpus. A chunk that a document with a smaller doc_id also
-holds is a repeat, and runs of repeats go if they are long enough to be no accident.
+A gear hash rolls over each text; where its low bits are all zero, a boundary stands. Boundaries
+depend on the last 32 bytes alone, so an insertion moves only those around it. A chunk reaches
+over two stretches between boundaries and overlaps the next one: short stretches leave little of
+a repeated passage's ends, and the overlap tells a passage from common words in a new order.
+Chunks are compared by digest over the whole corpus. A chunk that a document with a smaller
+doc_id also holds is a repeat. Documents of nothing but repeats go whole; in others, runs of
+repeats go if they are long enough to be no accident.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ GEAR_BYTES = 32
 
 
 def chunk_ends(data: np.ndarray, mean_bytes: int) -> np.ndarray:
-    """Ends of the chunks of ``data``, ``mean_bytes`` (a power of two) apart on average.
+    """Boundaries in ``data``, ``mean_bytes`` (a power of two) apart on average.
 
     The hash of a position is the sum of its last 32 bytes' gear numbers, each shifted by its age.
     """
@@ -37,14 +40,19 @@ def chunk_ends(data: np.ndarray, mean_bytes: int) -> np.ndarray:
 
 
 def chunks(batch: Batch, mean_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, start, end, digest)`` of every chunk of a batch; starts and ends are in the batch's bytes."""
+    """``(text, start, end, digest)`` of every chunk of a batch; starts and ends are in the batch's bytes.
+
+    A chunk reaches over two stretches between boundaries, and the next one begins at its middle.
+    A text without inner boundaries is one chunk.
+    """
     stops = np.r_[batch.starts[1:], len(batch.data)] if len(batch.starts) else batch.starts
-    ends = []
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for a, b in zip(batch.starts, stops):
         inner = chunk_ends(batch.data[a:b], mean_bytes) + a
-        ends.append(inner if len(inner) and inner[-1] == b else np.r_[inner, b])
-    ends = np.concatenate(ends) if ends else np.zeros(0, np.int64)
-    starts = np.r_[0, ends[:-1]] if len(ends) else ends
+        edges = np.r_[a, inner[inner < b], b]
+        starts.append(edges[:max(1, len(edges) - 2)])
+        ends.append(edges[min(2, len(edges) - 1):])
+    starts, ends = np.concatenate(starts), np.concatenate(ends)
     data = batch.data.tobytes()
     digest = np.fromiter((xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(ends))
     return batch.row_at(starts), starts, ends, digest.view(np.int64)
@@ -62,11 +70,11 @@ def _first_holders(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.assign(order=least)[least < order]
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_bytes: int = 32, least_bytes: int = 64) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, mean_bytes: int = 16, least_bytes: int = 64) -> DataFrame:
     """Cut passages whose chunks a document with a smaller doc_id also holds.
 
     ``docs`` has ``doc_id`` and ``text`` (null: empty); other columns are ignored. Runs of
-    repeated chunks under ``least_bytes`` stay. Returns one row per row: ``doc_id, n_bytes,
+    repeated chunks under ``least_bytes`` stay, unless they are the whole text. Returns one row per row: ``doc_id, n_bytes,
     n_removed, n_spans`` (removed runs) and ``kept``, the remaining bytes. Rows with equal doc_ids
     don't cut each other; a row without a doc_id counts as the last.
     """
@@ -87,7 +95,9 @@ def remove_repeated_chunks(docs: DataFrame, mean_bytes: int = 32, least_bytes: i
         repeat = least.reindex(digest).to_numpy() < order
         text, start, end = text[repeat], start[repeat], end[repeat]
         spans = merged(batch.row[text], start - batch.starts[text], end - batch.starts[text])
-        return batch.without(spans[spans["end"] - spans["start"] >= least_bytes])
+        size = spans["end"] - spans["start"]
+        whole = size == np.array([len(batch.texts[i]) for i in spans["row"]], np.int64)
+        return batch.without(spans[whole | (size >= least_bytes)])
 
     firsts = (rows.groupBy("batch").applyInPandas(held, "digest long, order long, batch long")
               .repartition(batches * 2, "digest").mapInPandas(_first_holders, "digest long, order long, batch long"))
