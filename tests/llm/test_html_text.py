@@ -20,8 +20,23 @@ def test_tree_holds_outside_its_table(spark):
     assert all(decide(tree, x) == y for y, x in LABELLED)
     sizes = [(0, 0.0), (1, 1.0), (2, 0.0), (15, 0.3), (40, 0.0), (5000, 0.05)]
     for own, before, after in itertools.product(sizes[1:], sizes, sizes):
-        assert decide(tree, (*own, *before, *after, 0, 1)) == 1
-        assert decide(tree, (*own, *before, *after, 1, 1)) == decide(tree, (*own, *before, *after, 1, 0)) == 0
+        linked, prose = own == after == (1, 1.0), own == (5000, 0.05) and max(before[0], after[0]) >= 40
+        assert decide(tree, (*own, *before, *after, 0, 1)) == (not linked)
+        assert decide(tree, (*own, *before, *after, 1, 1)) == decide(tree, (*own, *before, *after, 1, 0)) == prose
+
+
+def test_names_do_not_overrule_the_text(spark):
+    prose = [" ".join(f"{w}{i}" for i in range(120)) for w in "abc"]
+    paragraphs, whole = "".join(f"<p>{p}</p>" for p in prose), "\n".join(prose)
+    links = "".join(f"<li><a href=/{i}>See also number {i}</a></li>" for i in range(5))
+    pages = [f'<div class="content-sidebar-wrap"><article><p>Short.</p>{paragraphs}</article></div>',
+             f'<article class="post has-sidebar"><p>Short.</p>{paragraphs}</article>',
+             f'<div class="sidebar"><main><p>Short.</p>{paragraphs}</main></div>', f'<div class="sidebar">{paragraphs}</div>',
+             f"<article>{paragraphs}<ul>{links}</ul><p>End.</p></article>"]
+    table = spark.createDataFrame([(i, "u", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert got[0] == got[1] == got[2] == f"Short.\n{whole}" and got[3] == whole
+    assert got[4] == f"{whole}\nSee also number 4\nEnd."
 
 
 def test_pages(spark):

@@ -3,12 +3,13 @@
 A page is read as a flat sequence of text blocks. Each block is described by its word count and
 link density, those of the blocks before and after it, and whether it stands inside an element
 that by its tag, role or class belongs to the article or to the page's furniture. A decision
-tree, trained on the small labelled table below, tells which blocks are article text.
+tree, trained on the small labelled table below, tells which blocks are article text. Names only
+shift what the words and links must show: long running prose is text also in furniture, and a
+list of links is none also in an article.
 """
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -24,7 +25,7 @@ tr ul""".split())
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button textarea".split())
 FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion menu nav
 navbar navigation breadcrumb breadcrumbs sidebar aside cookie cookies consent gdpr notice notices notification alert popup modal
-overlay newsletter subscribe subscription signup login comment comments reply replies discussion disqus respond share sharing
+overlay newsletter comment-body subscribe subscription signup login comment comments reply replies discussion disqus respond share sharing
 social related recommended footer copyright pagination pager complementary contentinfo search dialog""".split())
 HEADER_NAMES = frozenset("header masthead topbar".split())
 ARTICLE_NAMES = frozenset("article main content post entry story body".split())
@@ -33,20 +34,46 @@ ARTICLE_NAMES = frozenset("article main content post entry story body".split())
 #: before and of the one after, and whether it stands in the page's furniture and in an article.
 LABELLED = [
     (1, (60, 0.0, 45, 0.0, 80, 0.0, 0, 1)), (1, (1, 0.0, 45, 0.0, 80, 0.0, 0, 1)), (1, (9, 0.0, 5, 1.0, 70, 0.0, 0, 1)),
-    (1, (12, 1.0, 50, 0.0, 40, 0.0, 0, 1)), (1, (3, 1.0, 4, 1.0, 4, 1.0, 0, 1)), (1, (2, 0.0, 2, 0.0, 7, 0.2, 0, 1)),
+    (1, (12, 1.0, 50, 0.0, 40, 0.0, 0, 1)), (0, (3, 1.0, 4, 1.0, 4, 1.0, 0, 1)), (1, (2, 0.0, 2, 0.0, 7, 0.2, 0, 1)),
     (1, (150, 0.1, 9, 0.0, 8, 0.1, 0, 1)), (1, (6, 0.5, 30, 0.1, 0, 0.0, 0, 1)), (1, (4, 0.0, 0, 0.0, 0, 0.0, 0, 1)),
-    (1, (25, 0.0, 2, 1.0, 3, 0.5, 0, 1)), (1, (1, 1.0, 1, 1.0, 1, 1.0, 0, 1)), (1, (8, 0.0, 90, 0.0, 12, 0.0, 0, 1)),
+    (1, (25, 0.0, 2, 1.0, 3, 0.5, 0, 1)), (0, (1, 1.0, 1, 1.0, 1, 1.0, 0, 1)), (1, (8, 0.0, 90, 0.0, 12, 0.0, 0, 1)),
     (0, (60, 0.0, 45, 0.0, 80, 0.0, 1, 1)), (0, (5, 0.0, 45, 0.0, 80, 0.0, 1, 1)), (0, (30, 0.0, 60, 0.0, 20, 0.0, 1, 1)),
-    (0, (3, 1.0, 40, 0.0, 3, 1.0, 1, 1)), (0, (120, 0.0, 90, 0.0, 45, 0.0, 1, 1)), (0, (14, 0.1, 14, 0.1, 14, 0.1, 1, 1)),
+    (0, (3, 1.0, 40, 0.0, 3, 1.0, 1, 1)), (1, (120, 0.0, 90, 0.0, 45, 0.0, 1, 1)), (0, (14, 0.1, 14, 0.1, 14, 0.1, 1, 1)),
     (0, (1, 1.0, 0, 0.0, 1, 1.0, 1, 0)), (0, (1, 1.0, 1, 1.0, 9, 0.0, 1, 0)), (0, (9, 0.0, 1, 1.0, 12, 0.0, 1, 0)),
     (0, (12, 0.1, 60, 0.0, 0, 0.0, 1, 0)), (0, (45, 0.0, 60, 0.0, 50, 0.0, 1, 0)), (0, (90, 0.0, 70, 0.0, 3, 0.0, 1, 0)),
-    (0, (200, 0.0, 5, 0.5, 150, 0.0, 1, 0)), (0, (20, 0.0, 20, 0.0, 20, 0.0, 1, 0)), (0, (7, 0.3, 7, 0.3, 7, 0.3, 1, 0)),
+    (1, (200, 0.0, 5, 0.5, 150, 0.0, 1, 0)), (0, (20, 0.0, 20, 0.0, 20, 0.0, 1, 0)), (0, (7, 0.3, 7, 0.3, 7, 0.3, 1, 0)),
     (1, (60, 0.0, 45, 0.0, 80, 0.0, 0, 0)), (1, (35, 0.1, 6, 0.0, 3, 1.0, 0, 0)), (1, (90, 0.05, 2, 1.0, 2, 1.0, 0, 0)),
     (1, (22, 0.0, 40, 0.0, 3, 0.0, 0, 0)), (1, (18, 0.0, 0, 0.0, 0, 0.0, 0, 0)), (1, (30, 0.2, 30, 0.2, 30, 0.2, 0, 0)),
     (1, (5, 0.0, 60, 0.0, 50, 0.0, 0, 0)), (1, (3, 0.0, 30, 0.0, 45, 0.0, 0, 0)), (1, (6, 0.0, 1, 1.0, 50, 0.0, 0, 0)),
     (0, (2, 1.0, 2, 1.0, 2, 1.0, 0, 0)), (0, (6, 1.0, 30, 0.0, 5, 1.0, 0, 0)), (0, (25, 0.9, 12, 0.9, 12, 0.8, 0, 0)),
     (0, (40, 0.7, 2, 1.0, 60, 0.0, 0, 0)), (0, (4, 0.0, 3, 1.0, 4, 1.0, 0, 0)), (0, (3, 0.0, 2, 0.0, 2, 0.0, 0, 0)),
     (0, (8, 0.6, 50, 0.0, 50, 0.0, 0, 0)), (0, (5, 0.0, 4, 0.5, 2, 0.0, 0, 0)), (0, (7, 0.0, 3, 0.0, 0, 0.0, 0, 0)),
+    # lists of links inside an article, and linked headlines, which other links may surround
+    (0, (3, 1.0, 60, 0.0, 3, 1.0, 0, 1)), (0, (9, 1.0, 8, 1.0, 9, 1.0, 0, 1)), (0, (12, 1.0, 50, 0.0, 11, 1.0, 0, 1)),
+    (1, (8, 1.0, 1, 1.0, 2, 1.0, 0, 1)), (1, (6, 1.0, 1, 1.0, 6, 0.4, 0, 1)), (1, (9, 1.0, 3, 1.0, 40, 0.1, 0, 1)),
+    (1, (3, 1.0, 3, 1.0, 30, 0.0, 0, 1)), (1, (10, 1.0, 1, 1.0, 3, 1.0, 0, 1)), (1, (60, 0.3, 40, 0.1, 3, 1.0, 0, 1)),
+    # running prose that a name calls furniture, and long notes that stand alone there
+    (1, (110, 0.0, 80, 0.0, 120, 0.0, 1, 0)), (1, (130, 0.05, 70, 0.0, 8, 0.0, 1, 0)), (1, (300, 0.1, 9, 0.0, 60, 0.0, 1, 1)),
+    (1, (115, 0.0, 3, 1.0, 50, 0.0, 1, 0)), (0, (150, 0.0, 3, 1.0, 8, 0.0, 1, 0)), (0, (400, 0.0, 20, 0.0, 2, 1.0, 1, 1)),
+    (0, (120, 0.0, 5, 0.0, 20, 0.0, 1, 0)), (0, (90, 0.0, 70, 0.0, 80, 0.0, 1, 1)), (0, (150, 0.6, 60, 0.0, 70, 0.0, 1, 0)),
+    (0, (300, 0.8, 90, 0.5, 60, 0.0, 1, 1)), (0, (500, 0.05, 8, 0.0, 15, 0.0, 1, 0)), (0, (500, 0.02, 2, 1.0, 30, 0.0, 1, 1)),
+    # short lines before a text or between its parts
+    (1, (30, 0.0, 3, 0.0, 5, 0.0, 0, 0)), (1, (4, 0.0, 3, 0.0, 3, 0.0, 0, 1)), (1, (200, 0.0, 3, 0.0, 50, 0.0, 0, 1)),
+    (1, (2, 0.0, 3, 1.0, 2, 0.0, 0, 1)), (0, (3, 0.0, 1, 1.0, 1, 1.0, 0, 0)), (0, (5, 0.0, 40, 0.0, 3, 0.0, 0, 0)),
+    (1, (9, 1.0, 6, 1.0, 2, 1.0, 0, 1)), (1, (8, 1.0, 12, 0.0, 1, 1.0, 0, 1)), (1, (1, 0.0, 9, 0.0, 4, 1.0, 0, 1)),
+    (1, (12, 0.0, 3, 1.0, 1, 1.0, 0, 0)), (1, (7, 0.0, 20, 0.0, 2, 0.0, 0, 1)), (0, (2, 0.0, 12, 0.0, 1, 0.0, 0, 0)),
+    (1, (8, 0.0, 50, 0.0, 50, 0.0, 0, 0)), (1, (7, 0.1, 30, 0.0, 40, 0.0, 0, 0)), (0, (5, 1.0, 30, 0.0, 40, 0.0, 0, 0)),
+    # text before a list of links, and long linked texts
+    (1, (45, 0.0, 8, 1.0, 8, 1.0, 0, 1)), (1, (12, 0.0, 50, 0.0, 1, 1.0, 0, 1)), (1, (200, 0.0, 3, 1.0, 60, 0.8, 0, 1)),
+    (1, (4, 0.0, 50, 0.0, 8, 1.0, 0, 1)), (1, (2, 0.0, 5, 1.0, 3, 1.0, 0, 1)), (1, (90, 0.4, 60, 0.0, 5, 1.0, 0, 1)),
+    (1, (3, 0.0, 70, 0.0, 12, 1.0, 0, 1)), (1, (20, 0.1, 4, 0.0, 4, 1.0, 0, 1)), (0, (200, 0.7, 60, 0.8, 30, 0.0, 1, 0)),
+    # adverts and menus before a long text
+    (0, (4, 0.0, 1, 1.0, 400, 0.0, 1, 0)), (0, (10, 0.0, 50, 0.0, 150, 0.0, 1, 1)), (0, (3, 1.0, 60, 0.0, 200, 0.0, 1, 1)),
+    (0, (90, 0.0, 15, 0.0, 300, 0.0, 1, 0)), (0, (12, 0.0, 1, 1.0, 130, 0.0, 1, 0)), (0, (20, 0.0, 300, 0.0, 400, 0.0, 1, 1)),
+    (1, (200, 0.0, 90, 0.1, 15, 0.0, 1, 1)), (1, (200, 0.0, 90, 0.1, 8, 1.0, 1, 0)), (0, (200, 0.7, 8, 1.0, 300, 0.0, 1, 0)),
+    # the end of a long text
+    (1, (800, 0.0, 90, 0.0, 10, 0.0, 1, 0)), (1, (400, 0.05, 200, 0.0, 0, 0.0, 1, 1)), (1, (2000, 0.05, 40, 0.0, 0, 0.0, 1, 0)),
+    (1, (130, 0.0, 40, 0.0, 2, 1.0, 1, 1)), (0, (110, 0.7, 90, 0.0, 10, 0.0, 1, 0)), (0, (250, 0.7, 40, 0.0, 0, 0.0, 1, 1)),
 ]
 TREE_DEPTH = 6
 
@@ -72,7 +99,9 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         _, furniture, article, link, unseen = self.open[-1] if self.open else ("", False, False, False, False)
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z0-9]+", v.lower())}
+        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
+        if tag in ("article", "main"):
+            furniture = False  # a wrapper's name says nothing about the article that it holds
         if tag not in ("html", "body"):
             furniture |= tag in FURNITURE_TAGS or bool(names & FURNITURE_NAMES)
             furniture |= not article and (tag == "header" or bool(names & HEADER_NAMES))
