@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark import Broadcast, SparkContext
 
 from vendorlens.llm import decontamination
 from vendorlens.llm.decontamination import align, drop_contaminated, find_benchmark_passages, normal
@@ -67,6 +68,30 @@ def test_rows_are_searched_by_themselves(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, clean), (3, clean)]
 
 
+def test_one_part_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
+    held, most = set(), []
+    send, destroy = SparkContext.broadcast, Broadcast.destroy
+
+    def counted(context, value):
+        sent = send(context, value)
+        held.add(id(sent))
+        most.append(len(held))
+        return sent
+
+    def gone(sent, *args):
+        held.discard(id(sent))
+        destroy(sent, *args)
+
+    monkeypatch.setattr(SparkContext, "broadcast", counted)
+    monkeypatch.setattr(Broadcast, "destroy", gone)
+    monkeypatch.setattr(decontamination, "PART_CHARS", 100)
+    items = [(i, f"question {i * 7919} about thing {i * 104729}") for i in range(20)]
+    found = find_benchmark_passages(spark.createDataFrame(items, "doc_id long, text string"),
+                                    spark.createDataFrame(items, "item_id long, text string"), edit_share=0.0)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(20)}
+    assert len(most) > 3 and max(most) == 1 and not held
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a text of some length")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

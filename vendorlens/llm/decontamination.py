@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vendorlens.llm.rows import row_key
+from vendorlens.sources.sinks import ensure_checkpoint_dir
 
 #: Characters of the benchmark that are sent to all tasks at once; a larger one is searched in parts.
 PART_CHARS = 4 << 20
@@ -136,7 +137,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, q: int = 8, e
     ``edit_share`` edits per character, or as many as its q-grams can prove, if fewer; items of
     fewer than ``q`` characters are too short to tell a source and never match. Repeated rows of
     either table give one result each pair of ids. Null texts match nothing.
+
+    The driver holds one part of the benchmark at a time: a part's hits are written to the shared
+    folder before the next part is read.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     parts = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS + 1)
     found = None
@@ -146,7 +151,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, q: int = 8, e
         if not rows:
             continue
         index = docs.sparkSession.sparkContext.broadcast(Index([i for i, _ in rows], [c for _, c in rows], q, edit_share))
-        hits = docs.select("doc_id", F.explode(search(index, F.coalesce("text", F.lit("")))).alias("hit")).select("doc_id", "hit.*")
+        hits = docs.select("doc_id", F.explode(search(index, F.coalesce("text", F.lit("")))).alias("hit")).select("doc_id", "hit.*").checkpoint()
+        index.destroy()
         found = hits if found is None else found.unionByName(hits)
     if found is None:
         return docs.sparkSession.createDataFrame([], docs.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("edits")).schema)
