@@ -7,7 +7,7 @@ import random
 import re
 import time
 
-from vendorlens.llm.pii import base_spans, find_personal_data, mask_personal_data
+from vendorlens.llm.pii import base_spans, candidates, find_personal_data, mask_personal_data
 
 
 def plain(text):
@@ -55,6 +55,20 @@ def test_patterns_find_unseen_identifiers(spark):
     assert [tuple(s) for s in got[0].base] == [("email", 18, 40)]
 
 
+def test_numbers_in_groups_are_one_candidate(spark):
+    found = lambda t: [t[a:b] for a, b in candidates(t, base_spans(t))]
+    assert found("Call 555 123 4567, or (555) 123-4567.") == ["555 123 4567", "(555) 123-4567"]
+    assert found("In 2020. 15 came, 12 345kg, 1 2 3") == []
+    assert found("ids 12345678 23456789 34567890 and 1234567 7.7.7.7") == ["12345678", "23456789", "34567890", "1234567"]
+    texts = [f"Phone: +49 30 12345{i:02}" for i in range(20)] + ["Phone: 555 123 4567 today"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.text for r in mask_personal_data(docs).collect()} == {"Phone: [phone]", "Phone: [phone] today"}
+    began = time.time()
+    for unit in ("1 ", "(1 ", "1) ", "1-", "1.", "(", "1, ", "12 3a ", "1)"):
+        assert len([*candidates(unit * 100_000, [])]) < 100_000
+    assert time.time() - began < 20
+
+
 def test_masking(spark):
     docs = rows(spark)
     got = mask_personal_data(docs)

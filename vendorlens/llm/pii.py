@@ -27,6 +27,10 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Tokens with a digit or an at sign; which of them could be an identifier is told from the whole token.
 TOKEN = re.compile(r"(?<!\S)[^\s@0-9]*+[@0-9]\S*+")
+#: Neighbouring groups of digits, as numbers are written; the last may have a sentence's mark behind it.
+GROUP = r"\(?[0-9](?:[0-9()/.-]*[0-9)])?(?=[.,;:!?)\"']*+(?!\S))"
+GROUPS = re.compile(rf"(?<!\S){GROUP}(?:(?<=[0-9)])[ \u00a0]{GROUP})++")
+MOST_DIGITS = 19
 LEAD = re.compile(r"(\S+)\s+$")
 LEAD_CHARS = 80
 
@@ -68,23 +72,40 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A token without the marks around it; a bracket that closes inside stays."""
+    while end > start and text[end - 1] in ".,;:!?)\"'":
+        end -= 1
+    marks = "\"'" if text.find(")", start, end) >= 0 else "(\"'"
+    while start < end and text[start] in marks:
+        start += 1
+    return start, end
+
+
 def candidates(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Spans of identifier-like tokens outside the known spans: six digits or more, or an inner at sign."""
+    """Spans of identifier-like tokens outside the known spans: six digits or more, or an inner at sign.
+
+    Neighbouring groups of digits are one token, unless they have too many digits for a number or
+    touch a known span.
+    """
     taken = sorted((a, b) for _, a, b in known)
-    k = 0
-    for m in TOKEN.finditer(text):
-        start, end = m.span()
-        while end > start and text[end - 1] in ".,;:!?)\"'":
-            end -= 1
-        while start < end and text[start] in "(\"'":
-            start += 1
-        token = text[start:end]
-        if sum(c.isdigit() for c in token) < 6 and "@" not in token[1:-1]:
-            continue
-        while k < len(taken) and taken[k][1] <= start:
-            k += 1
-        if k == len(taken) or taken[k][0] >= end:
-            yield start, end
+
+    def free(spans: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        k = 0
+        for start, end in spans:
+            while k < len(taken) and taken[k][1] <= start:
+                k += 1
+            if k == len(taken) or taken[k][0] >= end:
+                yield start, end
+
+    joined = [(a, b) for a, b in free(_trimmed(text, *m.span()) for m in GROUPS.finditer(text))
+              if 6 <= sum(map(str.isdigit, text[a:b])) <= MOST_DIGITS]
+    single = []
+    for a, b in (_trimmed(text, *m.span()) for m in TOKEN.finditer(text)):
+        if sum(map(str.isdigit, text[a:b])) >= 6 or "@" in text[a + 1:b - 1]:
+            single.append((a, b))
+    taken = sorted(taken + joined)
+    yield from sorted(joined + [*free(iter(single))])
 
 
 def shape(token: str) -> str:
