@@ -1,10 +1,12 @@
 """End-to-end check of the scorecards against a hand-computed example."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.fixture_tables import AS_OF, EXPECTED, tables
 from vendorlens.config import ScorecardConfig
 from vendorlens.plans import lead_time, price, quality, scorecard
+from vendorlens.sources.readers import SourceTables
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +95,20 @@ def test_weighted_totals(fixture):
 def test_unusable_weights_are_refused(fixture, weights):
     with pytest.raises(ValueError):
         scorecard.weighted_scorecard(*fixture, *weights)
+
+
+def test_absurd_values_change_only_their_own_scores(spark, fixture):
+    """One price and one receipt that can't be right leave other items and pairs as they are."""
+    t, cfg = fixture
+    price_of = F.when((F.col("item_id") == "B") & (F.col("po_id") == "PMS09"), 9.9e13).otherwise(F.col("price"))
+    wild = F.when((F.col("item_id") == "A") & (F.col("po_id") == "PMS04"), 9.9e13).otherwise(F.col("qty"))
+    odd = SourceTables.from_frames(
+        t.po_header, t.po_line.withColumn("price", price_of.cast("decimal(20,6)")), t.item_master,
+        t.movement.withColumn("qty", wild.cast("decimal(20,6)")))
+    plain, changed = (_by_pair(lead_time.lead_time_scorecard(x, cfg), "lead_time_score") for x in (t, odd))
+    assert {k for k in plain if plain[k] != changed[k]} == {("A", "V3")}
+    plain, changed = (_by_pair(price.price_scorecard(x, cfg), "price_score") for x in (t, odd))
+    assert {k for k in plain if plain[k] != changed[k]} == {("B", "V2"), ("B", "V3")}
+    assert changed["B", "V2"] == 0 and changed["B", "V3"] == 10
+    spend = {(r.item_id, r.supplier_id): r.spend for r in price.benchmark_overspend(odd, cfg).collect()}
+    assert spend["B", "V2"] == pytest.approx(10.9 * 9.9e13) and len(spend) == 7

@@ -4,10 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vendorlens.functions.dates import compact_date, window_start
+from vendorlens.functions.dates import compact_date
 from vendorlens.functions.scoring import lead_step
 from vendorlens.functions.text import lot_key
-from vendorlens.operators.filters import exclude_returns, project, returned_items
+from vendorlens.operators.filters import exclude_returns, returned_items
 from vendorlens.operators.stats import (
     group_median,
     group_position,
@@ -44,8 +44,7 @@ def test_returns_drop_every_row_of_the_pair(spark):
 def test_text_and_dates(spark):
     df = spark.createDataFrame([("RCV0001|bin", "20240501"), ("RCV0002", "bad"), (None, None)],
                                "note string, d string")
-    out = project(df, lot_key(F.col("note")).alias("lot"), compact_date(F.col("d")).alias("day"))
+    out = df.select(lot_key(F.col("note")).alias("lot"), compact_date(F.col("d")).alias("day"))
     assert [tuple(r) for r in out.collect()] == [
         ("RCV0001", dt.date(2024, 5, 1)), ("RCV0002", None), (None, None)]
-    assert window_start(dt.date(2024, 6, 30), 90) == dt.date(2024, 4, 1)
     assert lead_step(18) == 2.0

@@ -10,6 +10,7 @@ from tests import compare
 from vendorlens import runs
 from vendorlens.sources.readers import read_movements, read_po_headers
 from vendorlens.streaming import jobs
+from vendorlens.sources.sinks import table_path
 from vendorlens.streaming.ledger import movement_stream
 
 
@@ -109,3 +110,28 @@ def test_folder_exports_late_headers_and_replaced_exports(spark, data_root):
     jobs.receipt_lead_days_job(movement_stream(spark, f"{folder}/movement.parquet"), work)
     assert jobs.receipt_lead_days_result(spark, work, no_headers).count() == 0
     assert jobs.receipt_lead_days_result(spark, work, read_po_headers(spark, f"{source}/po_header.parquet")).count() > 0
+
+
+def test_only_new_files_are_read(spark, data_root):
+    """While an export gains files, its stream goes on; a replaced file starts it anew."""
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = spark.read.parquet(f"{data_root}/sf0.001/movement.parquet").where("tran_type = 24").dropDuplicates(["log_id"])
+    early, late = log.where("log_id % 3 > 0"), log.where("log_id % 3 = 0")
+    early.coalesce(1).write.parquet(f"{source}/movement.parquet")
+    runs.stream_movement_dedup(spark, source)
+    late.coalesce(1).write.mode("append").parquet(f"{source}/movement.parquet")
+    assert compare.rows_of_spark(runs.stream_movement_dedup(spark, source)) == compare.rows_of_spark(log)
+    state = table_path(spark, f"streams-v{runs.STREAM_LAYOUT}/movement_dedup", source)
+    assert os.listdir(state) == ["0"]
+    batches = spark.read.parquet(f"{state}/0/ledger").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [tuple(b) for b in batches] == [(0, early.count()), (1, late.count())]
+
+    fewer = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/part"
+    late.limit(5).coalesce(1).write.parquet(fewer)
+    part = next(n for n in os.listdir(fewer) if n.endswith(".parquet"))
+    old = sorted((n for n in os.listdir(f"{source}/movement.parquet") if n.endswith(".parquet")),
+                 key=lambda n: os.path.getmtime(f"{source}/movement.parquet/{n}"))[0]
+    os.remove(f"{source}/movement.parquet/.{old}.crc")
+    os.replace(f"{fewer}/{part}", f"{source}/movement.parquet/{old}")
+    assert runs.stream_movement_dedup(spark, source).count() == late.count()
+    assert sorted(os.listdir(state)) == ["0", "1"]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, functions as F
@@ -18,11 +19,19 @@ class ScorecardConfig:
     """Parameters of one scorecard run.
 
     ``as_of`` is the reporting date. Rows dated after ``as_of - lookback_days`` are in the
-    window; there is no upper bound, so rows dated after ``as_of`` stay in.
+    window; there is no upper bound unless ``known_only`` is set.
+
+    With ``dates`` the scorecards are computed for all of these reporting dates in one pass over the
+    tables: every row joins each window that holds it, and results carry their date as ``as_of``.
     """
 
     as_of: dt.date
     lookback_days: int = 90
+    dates: tuple[dt.date, ...] = ()
+    # Leave out orders and movements dated after the reporting date, as if computed on that day.
+    known_only: bool = False
+    # Leave out movements keyed in after the reporting date (UTC), as if published on that day.
+    entered_only: bool = False
     # Header statuses that qualify: 1 open, 2 partly received.
     po_statuses: tuple[int, ...] = (1, 2)
     # Regular purchase orders; exchange, salvage and return orders are left out.
@@ -53,6 +62,11 @@ class ScorecardConfig:
         """Last date outside the trailing window; rows must be strictly later."""
         return self.as_of - dt.timedelta(days=self.lookback_days)
 
+    @property
+    def by(self) -> list[str]:
+        """Columns that every grouping and join adds: the reporting date when there are several."""
+        return ["as_of"] if self.dates else []
+
     @property
     def lead_step(self) -> float:
         """Days per point of the timeliness score."""
@@ -61,6 +75,10 @@ class ScorecardConfig:
     def with_as_of(self, as_of: dt.date) -> "ScorecardConfig":
         return replace(self, as_of=as_of)
 
+    def with_dates(self, dates: Iterable[dt.date], **changes) -> "ScorecardConfig":
+        """The same rules for several reporting dates at once."""
+        return replace(self, dates=tuple(sorted(set(dates))), **changes)
+
 
 def latest_order_date(po_header: DataFrame) -> dt.date:
     """The newest order date of a header export: the default reporting date of a run.

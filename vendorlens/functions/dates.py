@@ -1,18 +1,6 @@
-"""Date expressions of the trailing window and lead time."""
+"""Date expressions."""
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, functions as F
-
-
-def in_window(date_col: Column, window_start: dt.date) -> Column:
-    """Rows strictly after ``window_start``; no upper bound, so later rows stay in."""
-    return date_col > F.lit(window_start)
-
-
-def trailing_window(df: DataFrame, date_col: str, as_of: dt.date, days: int) -> DataFrame:
-    """Keep rows with ``date_col > as_of - days``."""
-    return df.where(in_window(F.col(date_col), as_of - dt.timedelta(days=days)))
+from pyspark.sql import Column, functions as F
 
 
 def lead_days(received: Column, ordered: Column) -> Column:
@@ -20,11 +8,6 @@ def lead_days(received: Column, ordered: Column) -> Column:
     return F.datediff(received, ordered)
 
 
-def window_start(as_of: dt.date, days: int) -> dt.date:
-    """Last date outside a trailing window of ``days`` ending at ``as_of``."""
-    return as_of - dt.timedelta(days=days)
-
-
 def compact_date(c: Column) -> Column:
     """A ``yyyyMMdd`` text date as a date (null when it does not parse)."""
     return F.try_to_date(c, "yyyyMMdd")

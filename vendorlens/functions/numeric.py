@@ -15,9 +15,13 @@ def round_half_away(x: Column, places: int) -> Column:
 
 
 def to_units(x: Column, places: int, factor: float = 1.0) -> Column:
-    """``x * factor`` as a whole number of 10**-places units, rounded half away from zero."""
-    scale = float(10 ** places) * factor
-    return F.when(x < 0, -F.floor(-x * scale + 0.5)).otherwise(F.floor(x * scale + 0.5))
+    """``x * factor`` as a whole number of 10**-places units, rounded half away from zero.
+
+    The type holds the sum of any units, so an absurd value can't stop the sum that it goes into.
+    """
+    units = x * (float(10 ** places) * factor)
+    small = F.when(units < 0, -F.floor(0.5 - units)).otherwise(F.floor(units + 0.5))
+    return F.when(F.abs(units) < 2.0 ** 62, small.cast("decimal(28,0)")).otherwise(units.try_cast("decimal(28,0)"))
 
 
 def decimal_units(x: Column, places: int) -> Column:
@@ -26,8 +30,8 @@ def decimal_units(x: Column, places: int) -> Column:
 
 
 def trunc_long(x: Column) -> Column:
-    """Truncate a decimal toward zero to a long."""
-    return x.cast("long")
+    """Truncate a decimal toward zero to a long; null where a long can't hold it."""
+    return x.try_cast("long")
 
 
 def safe_divide(num: Column, den: Column) -> Column:
@@ -52,9 +56,3 @@ def ratio_units(num: str, den: str, places: int) -> Column:
     return F.expr(
         f"case when {d} = 0 then null when ({n} < 0) <> ({d} < 0) then -{q} else {q} end"
     ).cast("long")
-
-
-def to_number(c: Column, type_name: str) -> Column:
-    """Coerce to a numeric type: integral targets truncate toward zero, decimals round half
-    away from zero to their scale."""
-    return c.cast(type_name)

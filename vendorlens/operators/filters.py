@@ -11,17 +11,40 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, functions as F
 
 from vendorlens.config import ScorecardConfig
-from vendorlens.functions.dates import in_window
 from vendorlens.functions.text import has_prefix, has_suffix
 
 
+def trailing_window(df: DataFrame, cfg: ScorecardConfig, day: str, entered: str | None = None) -> DataFrame:
+    """Rows whose ``day`` lies in the trailing window, which ``cfg`` may close at the reporting date.
+
+    With several reporting dates, one row for each window that holds the row, told by ``as_of``;
+    rows that carry ``as_of`` already went through here. ``entered`` names the time a row was keyed in.
+    """
+    if "as_of" in df.columns:
+        return df
+    day = F.col(day)
+
+    def holds(end):
+        inside = day > F.date_sub(end, cfg.lookback_days)
+        if cfg.known_only:
+            inside &= day <= end
+        if cfg.entered_only and entered:
+            inside &= F.unix_date(end) >= F.floor(F.unix_seconds(entered) / 86400)
+        return inside
+
+    if not cfg.dates:
+        return df.where(holds(F.lit(cfg.as_of)))
+    span = day > F.lit(cfg.with_as_of(cfg.dates[0]).window_start)
+    if cfg.known_only:
+        span &= day <= F.lit(cfg.dates[-1])
+    ends = F.array(*map(F.lit, cfg.dates))
+    return df.where(span).withColumn("as_of", F.explode(F.filter(ends, holds)))
+
+
 def qualifying_orders(headers: DataFrame, cfg: ScorecardConfig) -> DataFrame:
     """Regular orders (``PMS`` prefix), open or partly received, ordered in the window."""
-    return headers.where(
-        F.col("po_status").isin(*cfg.po_statuses)
-        & has_prefix(F.col("po_id"), *cfg.po_prefixes)
-        & in_window(F.col("order_date"), cfg.window_start)
-    )
+    return trailing_window(headers.where(
+        F.col("po_status").isin(*cfg.po_statuses) & has_prefix(F.col("po_id"), *cfg.po_prefixes)), cfg, "order_date")
 
 
 def inventory_lines(lines: DataFrame, cfg: ScorecardConfig) -> DataFrame:
@@ -45,9 +68,7 @@ def family_items(items: DataFrame, cfg: ScorecardConfig) -> DataFrame:
 
 def receipts(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
     """Receipt transactions in the window, at any location and of either sign."""
-    return movements.where(
-        (F.col("tran_type") == cfg.receipt_type) & in_window(F.col("tran_date"), cfg.window_start)
-    )
+    return trailing_window(movements.where(F.col("tran_type") == cfg.receipt_type), cfg, "tran_date", "entered_at")
 
 
 def dock_receipts(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
@@ -59,28 +80,20 @@ def dock_receipts(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
 
 def transfers(movements: DataFrame, from_loc: str, to_loc: str, cfg: ScorecardConfig) -> DataFrame:
     """Stock transfers from ``from_loc`` to ``to_loc`` in the window."""
-    return movements.where(
+    return trailing_window(movements.where(
         (F.col("tran_type") == cfg.transfer_type)
         & (F.col("loc_id") == from_loc)
-        & (F.col("to_loc") == to_loc)
-        & in_window(F.col("tran_date"), cfg.window_start)
-    )
-
-
-def project(df: DataFrame, *cols, **computed) -> DataFrame:
-    """Select columns (names, ``Column`` expressions or aliases) and add computed ones."""
-    out = df.select(*cols) if cols else df
-    return out.withColumns(computed) if computed else out
+        & (F.col("to_loc") == to_loc)), cfg, "tran_date", "entered_at")
 
 
-def returned_items(tracked: DataFrame, qty: str = "received_qty") -> DataFrame:
-    """Distinct (po_id, item_id) pairs with a receipt below zero."""
-    return tracked.where(F.col(qty) < 0).select("po_id", "item_id").distinct()
+def returned_items(tracked: DataFrame, qty: str = "received_qty", by: list[str] = []) -> DataFrame:
+    """Distinct (po_id, item_id) pairs with a receipt below zero, for each value of ``by``."""
+    return tracked.where(F.col(qty) < 0).select(*by, "po_id", "item_id").distinct()
 
 
 def exclude_returns(tracked: DataFrame, returned: DataFrame) -> DataFrame:
     """Drop every row of an (po_id, item_id) pair listed in ``returned``."""
-    return tracked.join(returned.select("po_id", "item_id"), ["po_id", "item_id"], "left_anti")
+    return tracked.join(returned, returned.columns, "left_anti")
 
 
 def restrict_items(df: DataFrame, items: DataFrame) -> DataFrame:
@@ -103,9 +116,14 @@ def scoring_log(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
             "note"]
     # The columns travel as one struct through the deduplicating aggregate, so every factor
     # consumes the same projection and the scan and its shuffle are planned once and reused.
-    rows = movements.where(in_window(F.col("tran_date"), cfg.window_start) & wanted).select(
-        "log_id", F.struct(*cols).alias("entry"))
-    return rows.dropDuplicates(["log_id"]).select("log_id", *[F.col("entry")[c].alias(c) for c in cols])
+    if cfg.entered_only:
+        cols.append("entered_at")
+    if not cfg.dates:
+        movements = trailing_window(movements, cfg, "tran_date", "entered_at")
+    rows = movements.where(wanted).select("log_id", F.struct(*cols).alias("entry"))
+    rows = rows.dropDuplicates(["log_id"]).select("log_id", *[F.col("entry")[c].alias(c) for c in cols])
+    # with several dates, copies are gone before an entry joins each of its windows
+    return trailing_window(rows, cfg, "tran_date", "entered_at") if cfg.dates else rows
 
 
 def with_scoring_log(t, cfg: ScorecardConfig):

@@ -10,12 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def approx_distinct(df: DataFrame, keys: list[str], value: str, rsd: float = 0.02,
-                    name: str = "approx_distinct") -> DataFrame:
-    """Estimated number of distinct ``value`` per group (relative standard deviation ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(name))
-
-
 def frequent_values(df: DataFrame, value: str, phi: float) -> DataFrame:
     """Values occurring in at least ``phi`` of the rows, with their count and share.
 

@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def group_extremes(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Minimum and maximum of ``value`` per group."""
-    return df.groupBy(*keys).agg(F.min(value).alias("min_value"), F.max(value).alias("max_value"))
-
-
 def group_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median per group, ignoring nulls: the middle value or the mean of the middle two.
 
@@ -84,28 +79,6 @@ def middle_rows(positioned: DataFrame) -> DataFrame:
     return positioned.where(F.col("pos").between(half, half + 1))
 
 
-def partition_extremes(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Group minimum and maximum repeated on each row."""
-    whole = Window.partitionBy(*keys)
-    return df.withColumns({"min_value": F.min(value).over(whole),
-                           "max_value": F.max(value).over(whole)})
-
-
 def partition_mean(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Group mean repeated on each row."""
     return df.withColumn("mean_value", F.avg(value).over(Window.partitionBy(*keys)))
-
-
-def merge_group_stats(extremes: DataFrame, medians: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join of per-group extremes with per-group medians."""
-    return extremes.join(medians, keys, "full")
-
-
-def attach_benchmark(df: DataFrame, benchmarks: DataFrame, keys: list[str]) -> DataFrame:
-    """Pair each value with its group's benchmark; groups on either side are kept."""
-    return df.join(benchmarks, keys, "full")
-
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per distinct combination of ``cols``."""
-    return df.select(*cols).distinct()

@@ -16,10 +16,9 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from vendorlens.config import ScorecardConfig
-from vendorlens.functions.dates import in_window
 from vendorlens.functions.text import has_prefix, lot_key
 from vendorlens.operators.dedup import distinct_entries
-from vendorlens.operators.filters import active_items, inventory_lines, restrict_items
+from vendorlens.operators.filters import active_items, inventory_lines, receipts, restrict_items
 from vendorlens.plans import scorecard
 from vendorlens.plans.backlog import open_order_backlog
 from vendorlens.plans.ingest import current_revisions
@@ -167,9 +166,7 @@ def pending_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     decision yet."""
     m = t.movement.where((F.col("tran_date") <= F.lit(cfg.as_of))
                          & has_prefix(F.col("note"), cfg.lot_prefix))
-    rec = distinct_entries(m.where((F.col("tran_type") == cfg.receipt_type)
-                                   & in_window(F.col("tran_date"), cfg.window_start)
-                                   & (F.col("loc_id") == cfg.dock_loc) & (F.col("qty") > 0)
+    rec = distinct_entries(receipts(m, cfg).where((F.col("loc_id") == cfg.dock_loc) & (F.col("qty") > 0)
                                    & F.col("supplier_id").isNotNull())
                            .select("log_id", "item_id", "supplier_id", "note", "qty", "tran_date"),
                            ["log_id"])
@@ -220,7 +217,7 @@ def supplier_segments(t: SourceTables, cfg: ScorecardConfig, k: int = 3, seed: i
     prof = supplier_profiles(t, cfg).na.drop(subset=cols).checkpoint()
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, maxIter=1000, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=2 ** 31 - 1, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
     out = model.transform(scaled).withColumn("overall", (F.col(cols[0]) + F.col(cols[1]) + F.col(cols[2])) / 3.0)
     # One row per cluster: ranking k rows in a single window is bounded by k.

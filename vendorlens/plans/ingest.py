@@ -7,89 +7,85 @@ table with the reason, and writes the clean table. Values are never trimmed or r
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vendorlens.operators.dedup import distinct_entries
 from vendorlens.sources import schemas
 from vendorlens.sources.readers import read_table
-from vendorlens.sources.sinks import write_report
-from vendorlens.sources.snapshots import read_current, write_next
-
-
-@dataclass(frozen=True)
-class Split:
-    """Rows fit for use and rows set aside, the latter with a ``reason`` column."""
-
-    clean: DataFrame
-    quarantine: DataFrame
+from vendorlens.sources.files import has_data
+from vendorlens.sources.sinks import keep, replace, write_report
+from vendorlens.sources.text import read_records
 
 
 def _reasons(checks: dict[str, Column]) -> Column:
     """Semicolon-separated names of the failed checks, or null when all pass."""
     parts = [F.when(cond, F.lit(name)) for name, cond in checks.items()]
-    joined = F.concat_ws(";", *parts)
-    return F.when(joined == "", F.lit(None)).otherwise(joined)
-
-
-def _split(df: DataFrame, checks: dict[str, Column]) -> Split:
-    flagged = df.withColumn("reason", _reasons(checks))
-    return Split(flagged.where(F.col("reason").isNull()).drop("reason"),
-                 flagged.where(F.col("reason").isNotNull()))
+    return F.nullif(F.concat_ws(";", *parts), F.lit(""))
 
 
-def split_items(items: DataFrame) -> Split:
+def judged_items(items: DataFrame) -> DataFrame:
+    """Items once each, with the ``reason`` why a row can't be used."""
     rows = distinct_entries(items, ["item_id", "item_type", "item_status", "description"])
-    return _split(rows, {c: F.col(c).isNull() for c in ("item_id", "item_type", "item_status")})
+    return rows.withColumn("reason", _reasons({c: F.col(c).isNull() for c in ("item_id", "item_type", "item_status")}))
 
 
-def split_po_headers(headers: DataFrame) -> Split:
+def judged_po_headers(headers: DataFrame) -> DataFrame:
+    """Order revisions once each, with the ``reason`` why a row can't be used."""
     rows = distinct_entries(headers, ["po_id", "po_rev"])
-    return _split(rows, {"null supplier_id": F.col("supplier_id").isNull(),
-                         "null order_date": F.col("order_date").isNull()})
+    return rows.withColumn("reason", _reasons({"null supplier_id": F.col("supplier_id").isNull(),
+                                               "null order_date": F.col("order_date").isNull()}))
 
 
-def split_po_lines(lines: DataFrame, headers: DataFrame) -> Split:
+def judged_po_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Order lines once each, with the ``reason`` why a row can't be used."""
     rows = distinct_entries(lines, ["po_id", "po_rev", "line_id"])
     known = headers.select("po_id", "po_rev").distinct().withColumn("_known", F.lit(True))
     rows = rows.join(known, ["po_id", "po_rev"], "left")
-    split = _split(rows, {
+    return rows.select(*lines.columns, _reasons({
         "no header": F.col("_known").isNull(),
         "inventory line without item": (F.col("line_type") == 0) & F.col("item_id").isNull(),
-    })
-    return Split(split.clean.drop("_known").select(*lines.columns),
-                 split.quarantine.drop("_known").select(*lines.columns, "reason"))
+    }).alias("reason"))
 
 
-def split_movements(movements: DataFrame) -> Split:
+def judged_movements(movements: DataFrame) -> DataFrame:
+    """Log entries once each, with the ``reason`` why a row can't be used."""
     rows = distinct_entries(movements, ["log_id"])
-    return _split(rows, {"null tran_date": F.col("tran_date").isNull(),
-                         "null item_id": F.col("item_id").isNull()})
+    return rows.withColumn("reason", _reasons({"null tran_date": F.col("tran_date").isNull(),
+                                               "null item_id": F.col("item_id").isNull()}))
 
 
-def _load(split: Split, target: str, quarantine: str, partition_by: list[str] | None = None) -> DataFrame:
-    write_report(split.quarantine, quarantine)
-    clean = split.clean
+def load(judged: DataFrame, target: str, quarantine: str, partition_by: Sequence[str] = (),
+         set_aside: Sequence[str] = ()) -> DataFrame:
+    """Fill the clean table and its quarantine from rows with a ``reason``; returns the clean rows.
+
+    The plan behind ``judged`` runs once. Columns named in ``set_aside`` go to the quarantine only,
+    and with any given, the quarantine gets no others.
+    """
+    rows = keep(judged, target)
+    clean = rows.where("reason is null").drop("reason", *set_aside)
+    rejected = rows.where("reason is not null")
+    replace(rejected.select(*set_aside, "reason") if set_aside else rejected, quarantine)
+    spread = clean
     if partition_by:
-        # Range partitioning on the partition column balances tasks by sampled row counts and
-        # gives each task a contiguous run of dates, so each date is written by few tasks.
-        clean = clean.repartitionByRange(*partition_by, "log_id").sortWithinPartitions(*partition_by)
-    write_report(clean, target, partition_by)
-    spark = clean.sparkSession
-    return spark.read.schema(split.clean.schema).parquet(target).select(*split.clean.columns)
+        # Range partitioning balances tasks by sampled row counts and gives each a contiguous run of
+        # the partition column, so each partition is written by few tasks. The number is given, so
+        # that small exports with many partitions don't end up in one task that writes all files.
+        tasks = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = clean.repartitionByRange(tasks, *partition_by, "log_id")
+    replace(spread, target, partition_by=partition_by)
+    return clean
 
 
 def ingest_item_master(spark: SparkSession, path: str, target: str, quarantine: str) -> DataFrame:
     """Load the item master export; returns the clean table as written."""
-    return _load(split_items(read_table(spark, path, schemas.ITEM_MASTER, "item_master")),
-                 target, quarantine)
+    return load(judged_items(read_table(spark, path, schemas.ITEM_MASTER, "item_master")), target, quarantine)
 
 
 def ingest_po_headers(spark: SparkSession, path: str, target: str, quarantine: str) -> DataFrame:
     """Load the order header export, all revisions kept; returns the clean table."""
-    return _load(split_po_headers(read_table(spark, path, schemas.PO_HEADER, "po_header")),
-                 target, quarantine)
+    return load(judged_po_headers(read_table(spark, path, schemas.PO_HEADER, "po_header")), target, quarantine)
 
 
 def ingest_po_lines(spark: SparkSession, path: str, header_path: str, target: str,
@@ -97,16 +93,21 @@ def ingest_po_lines(spark: SparkSession, path: str, header_path: str, target: st
     """Load order lines, setting aside lines of unknown order revisions; returns the clean table."""
     lines = read_table(spark, path, schemas.PO_LINE, "po_line")
     heads = read_table(spark, header_path, schemas.PO_HEADER, "po_header")
-    return _load(split_po_lines(lines, heads), target, quarantine)
+    return load(judged_po_lines(lines, heads), target, quarantine)
 
 
 def ingest_movement_log(spark: SparkSession, path: str, target: str, quarantine: str) -> DataFrame:
-    """Load the stock log partitioned by business date, one row per log id.
+    """Load the stock log partitioned by business date, one row per log id."""
+    return load(judged_movements(read_table(spark, path, schemas.MOVEMENT, "movement")),
+                target, quarantine, ["tran_date"])
+
+
+def ingest_order_text(spark: SparkSession, path: str, target: str, quarantine: str) -> DataFrame:
+    """Load order lines from text records into declared types; returns the clean table.
 
-    Rerunning over the same export replaces the same date partitions with the same rows.
+    A record with a value that its type can't hold goes to the quarantine whole, as text.
     """
-    return _load(split_movements(read_table(spark, path, schemas.MOVEMENT, "movement")),
-                 target, quarantine, ["tran_date"])
+    return load(read_records(spark, path, schemas.ORDER_RECORD), target, quarantine, set_aside=["record"])
 
 
 def current_revisions(headers: DataFrame) -> DataFrame:
@@ -125,10 +126,10 @@ def merge_current_revisions(export: DataFrame, table: str) -> DataFrame:
     """Upsert an order header export into the current-revision table at ``table``.
 
     A stored row is replaced only by a row of the same order with a higher revision. Each
-    merge commits a new version of the table; the result is the committed version.
+    merge replaces the table as a whole; the result is what it then holds.
     """
     spark = export.sparkSession
-    stored = read_current(spark, table, export.schema)
-    merged = export if stored is None else export.unionByName(stored)
-    path = write_next(current_revisions(merged), table)
-    return spark.read.schema(export.schema).parquet(path)
+    merged = export
+    if has_data(spark, table):
+        merged = export.unionByName(spark.read.schema(export.schema).parquet(table))
+    return write_report(current_revisions(merged), table)

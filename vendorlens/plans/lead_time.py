@@ -34,7 +34,7 @@ ORDER_KEY = ["po_id", "order_date", "supplier_id", "item_id"]
 
 def po_item_totals(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Ordered and received totals (truncated to integers) and mean line price per order total."""
-    return (order_lines(t, cfg).groupBy(*ORDER_KEY)
+    return (order_lines(t, cfg).groupBy(*cfg.by, *ORDER_KEY)
             .agg(trunc_long(F.sum("ordered_qty")).alias("ordered"),
                  trunc_long(F.sum("received_qty")).alias("received"),
                  F.avg("price").alias("avg_price")))
@@ -43,15 +43,15 @@ def po_item_totals(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 def window_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Receipt entries in the window, one per log entry, with the columns the plan needs."""
     return distinct_entries(
-        receipts(t.movement, cfg).select("log_id", "po_id", "item_id", "tran_date", "qty"),
-        ["log_id"])
+        receipts(t.movement, cfg).select(*cfg.by, "log_id", "po_id", "item_id", "tran_date", "qty"),
+        [*cfg.by, "log_id"])
 
 
 def matched_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Each receipt paired with every order total of its (po_id, item_id), revision ignored."""
-    joined = window_receipts(t, cfg).join(po_item_totals(t, cfg), ["po_id", "item_id"])
+    joined = window_receipts(t, cfg).join(po_item_totals(t, cfg), [*cfg.by, "po_id", "item_id"])
     return joined.select(
-        "log_id", "po_id", "order_date", "supplier_id", "item_id", "ordered",
+        *cfg.by, "log_id", "po_id", "order_date", "supplier_id", "item_id", "ordered",
         F.col("tran_date").alias("received_date"),
         trunc_long(F.col("qty")).alias("received_qty"),
         lead_days(F.col("tran_date"), F.col("order_date")).alias("lead_days"))
@@ -71,7 +71,7 @@ def _scored_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     # to drop) as one partially aggregated row per pair, and the anti join runs on the matched
     # receipts' own (po_id, item_id) partitioning, which adaptive execution can split when
     # one order and item is very large.
-    returns = returned_items(window_receipts(t, cfg).withColumn("received_qty", trunc_long(F.col("qty"))))
+    returns = returned_items(window_receipts(t, cfg).withColumn("received_qty", trunc_long(F.col("qty"))), by=cfg.by)
     kept = exclude_returns(matched_receipts(t, cfg), returns)
     z = lead_deviation(F.col("lead_days"), cfg.target_days, cfg.lead_step)
     return kept.withColumns({
@@ -88,7 +88,7 @@ def receipt_lead_scores(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def _po_units(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     scored = _scored_receipts(t, cfg).withColumn("u", to_units(F.col("score"), SCORE_PLACES))
-    return (scored.groupBy("po_id", "supplier_id", "item_id")
+    return (scored.groupBy(*cfg.by, "po_id", "supplier_id", "item_id")
             .agg(F.count("*").alias("receipts"), F.sum("u").alias("po_units")))
 
 
@@ -96,14 +96,14 @@ def po_lead_scores(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Sum of receipt scores per (po_id, supplier_id, item_id), for all items."""
     return _po_units(t, cfg).select(
         "po_id", "supplier_id", "item_id", "receipts",
-        (F.col("po_units") / F.lit(_SCORE_SCALE)).alias("po_score"))
+        (F.col("po_units").cast("double") / F.lit(_SCORE_SCALE)).alias("po_score"))
 
 
 def _pair_units(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     # grouped before the items are restricted, so that an item with many orders is combined in
     # every task and never shuffled to one place by its own id
-    pairs = _po_units(t, cfg).groupBy("item_id", "supplier_id").agg(
-        F.sum("po_units").alias("units"), F.count("po_units").alias("orders"))
+    pairs = _po_units(t, cfg).groupBy(*cfg.by, "item_id", "supplier_id").agg(
+        F.sum("po_units").cast("double").alias("units"), F.count("po_units").alias("orders"))
     return restrict_items(pairs, family_items(t.item_master, cfg))
 
 
@@ -111,7 +111,7 @@ def lead_time_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Mean order score per (family item, supplier); every order counts equally."""
     pairs = _pair_units(t, cfg)
     score = F.try_divide(F.col("units"), F.col("orders")) / F.lit(_SCORE_SCALE)
-    return pairs.select("item_id", "supplier_id", score.alias("lead_time_score"))
+    return pairs.select(*cfg.by, "item_id", "supplier_id", score.alias("lead_time_score"))
 
 
 def lead_time_details(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:

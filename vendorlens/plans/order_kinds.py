@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from vendorlens.config import ScorecardConfig
 from vendorlens.functions.numeric import safe_divide
 from vendorlens.plans.lead_time import matched_receipts
-from vendorlens.plans.price import order_lines, paid
+from vendorlens.plans.price import order_lines, spend
 from vendorlens.sources.readers import SourceTables
 
 KIND_CHARS = 3
@@ -25,10 +25,9 @@ def order_kind_comparison(t: SourceTables, cfg: ScorecardConfig, kinds: tuple[st
         raise ValueError(f"kinds must be order prefixes of {KIND_CHARS} characters")
     cfg = replace(cfg, po_prefixes=tuple(dict.fromkeys(kinds)))
     by_kind = "item_id", F.substring("po_id", 1, KIND_CHARS).alias("kind")
-    priced = F.col("paid").isNotNull()
-    money, quantity = (F.sum(F.when(priced, F.col(c))).cast("double") for c in ("paid", "ordered_qty"))
-    lines = order_lines(t, cfg).where("item_id is not null").withColumn("paid", paid())
-    prices = lines.groupBy(*by_kind).agg(F.count_distinct("po_id").alias("orders"), safe_divide(money, quantity).alias("avg_price"))
+    quantity = F.sum(F.when(F.col("price").isNotNull(), F.col("ordered_qty"))).cast("double")
+    lines = order_lines(t, cfg).where("item_id is not null")
+    prices = lines.groupBy(*by_kind).agg(F.count_distinct("po_id").alias("orders"), safe_divide(spend(), quantity).alias("avg_price"))
     days = matched_receipts(t, cfg).where("received_qty > 0").groupBy(*by_kind).agg(F.avg("lead_days").alias("mean_lead_days"))
     base = prices.where(F.col("kind") == kinds[0]).select("item_id", F.col("avg_price").alias("base_price"))
     return (prices.join(base, "item_id", "left").join(days, ["item_id", "kind"], "left")

@@ -39,8 +39,9 @@ def order_lines(t: SourceTables, cfg: ScorecardConfig, windowed: bool = True) ->
     else:
         heads = t.po_header.where(F.col("po_status").isin(*cfg.po_statuses)
                                   & has_prefix(F.col("po_id"), *cfg.po_prefixes))
-    heads = distinct_entries(heads.select("po_id", "po_rev", "supplier_id", "order_date"),
-                             ["po_id", "po_rev"])
+    by = cfg.by if windowed else []
+    heads = distinct_entries(heads.select(*by, "po_id", "po_rev", "supplier_id", "order_date"),
+                             [*by, "po_id", "po_rev"])
     # Line values travel as one struct through deduplication, so the price and lead-time
     # factors plan the same scan and shuffle of the lines and Spark reuses it.
     values = ["item_id", "ordered_qty", "received_qty", "price"]
@@ -67,42 +68,44 @@ def newest_line(lines: DataFrame, keys: list[str], extra: list[str] = ()) -> Dat
     return lines.groupBy(*keys).agg(pick.alias("newest"))
 
 
-def latest_prices(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    """Each supplier's latest price for each family item, rounded to 3 places.
-
-    A price of 10**9 or more is an entry error: it counts as missing here, and
-    ``price_anomalies`` lists its line.
-    """
+def newest_prices(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    """Each supplier's latest price for each family item, rounded to 3 places, however high."""
     lines = restrict_items(order_lines(t, cfg), family_items(t.item_master, cfg))
-    return newest_line(lines, ["item_id", "supplier_id"]).select(
-        "item_id", "supplier_id",
-        F.round(F.col("newest.price"), PRICE_PLACES).try_cast("decimal(12,3)").alias("price"),
+    return newest_line(lines, [*cfg.by, "item_id", "supplier_id"]).select(
+        *cfg.by, "item_id", "supplier_id",
+        F.round(F.col("newest.price"), PRICE_PLACES).alias("price"),
         F.col("newest.order_date").alias("order_date"),
         F.col("newest.po_id").alias("po_id"),
     )
 
 
-def _benchmarks_of(prices: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
-    units = prices.select("item_id", decimal_units(F.col("price"), PRICE_PLACES).alias("u"))
-    return peer_stats(units, ["item_id"], "u", _PRICE_SCALE, approx_accuracy).select(
-        "item_id", F.col("n").alias("suppliers"), F.col("min_v").alias("min_price"),
+def latest_prices(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    """``newest_prices`` for a table whose price column ends below 10**9; a higher one is null there."""
+    return newest_prices(t, cfg).withColumn("price", F.col("price").try_cast("decimal(12,3)"))
+
+
+def _benchmarks_of(t: SourceTables, cfg: ScorecardConfig, approx_accuracy: int | None = None) -> DataFrame:
+    key = [*cfg.by, "item_id"]
+    units = newest_prices(t, cfg).select(*key, decimal_units(F.col("price"), PRICE_PLACES).alias("u"))
+    return peer_stats(units, key, "u", _PRICE_SCALE, approx_accuracy).select(
+        *key, F.col("n").alias("suppliers"), F.col("min_v").alias("min_price"),
         F.col("max_v").alias("max_price"), F.col("median_v").alias("median_price"), "benchmark")
 
 
 def price_benchmarks(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Per family item: supplier count, min, max, exact median and benchmark of latest prices."""
-    return _benchmarks_of(latest_prices(t, cfg))
+    return _benchmarks_of(t, cfg)
 
 
 def approx_price_benchmarks(t: SourceTables, cfg: ScorecardConfig,
                             accuracy: int = 10000) -> DataFrame:
     """As price_benchmarks with a bounded-memory median whose rank error is below n/accuracy."""
-    return _benchmarks_of(latest_prices(t, cfg), accuracy)
+    return _benchmarks_of(t, cfg, accuracy)
 
 
 def _scored_prices(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    prices = latest_prices(t, cfg).withColumn("u", decimal_units(F.col("price"), PRICE_PLACES))
-    scored = with_peer_stats(prices, ["item_id"], "u", _PRICE_SCALE).withColumnsRenamed(
+    prices = newest_prices(t, cfg).withColumn("u", decimal_units(F.col("price"), PRICE_PLACES))
+    scored = with_peer_stats(prices, [*cfg.by, "item_id"], "u", _PRICE_SCALE).withColumnsRenamed(
         {"min_v": "min_price", "max_v": "max_price", "median_v": "median_price"})
     p = F.col("price").cast("double")
     return scored.withColumn("price_score",
@@ -111,7 +114,7 @@ def _scored_prices(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def price_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Price score per (family item, supplier) over the trailing window, to 3 places."""
-    return _scored_prices(t, cfg).select("item_id", "supplier_id", "price_score")
+    return _scored_prices(t, cfg).select(*cfg.by, "item_id", "supplier_id", "price_score")
 
 
 def price_details(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
@@ -148,9 +151,17 @@ def price_history_monthly(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
                     F.col("newest.price").alias("last_price")))
 
 
-def paid(quantity: str = "ordered_qty", price: str = "price") -> Column:
-    """Quantity times price without rounding; null for prices of 10**12 or more, which are entry errors."""
-    return F.col(quantity).try_cast("decimal(19,6)") * F.col(price).try_cast("decimal(18,6)")
+def spend(quantity: str = "ordered_qty", price: str = "price") -> Column:
+    """Sum of quantity times price over a group, as a double; null without a line that has both.
+
+    No decimal holds every product with all its places, so the whole and the broken part of the
+    price are multiplied and summed apart; both sums are exact.
+    """
+    whole = F.floor(price)
+    units = F.sum(F.col(quantity) * whole)
+    rest = F.sum(F.col(quantity) * (F.col(price) - whole).cast("decimal(7,6)"))
+    exact = units.try_cast("decimal(37,12)") + rest.try_cast("decimal(37,12)")
+    return F.coalesce(exact.cast("double"), units.cast("double") + rest.cast("double"))
 
 
 def benchmark_overspend(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
@@ -160,11 +171,11 @@ def benchmark_overspend(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     is paid for twice. A saving is negative; an item without a benchmark has no overspend.
     """
     last = t.po_header.groupBy("po_id").agg(F.max("po_rev").alias("po_rev"))
-    lines = restrict_items(order_lines(t, cfg), family_items(t.item_master, cfg)).withColumn("paid", paid())
+    lines = restrict_items(order_lines(t, cfg), family_items(t.item_master, cfg))
     sums = (lines.join(last, ["po_id", "po_rev"], "left_semi")
-            .where(F.col("ordered_qty").isNotNull() & F.col("paid").isNotNull())
+            .where(F.col("ordered_qty").isNotNull() & F.col("price").isNotNull())
             .groupBy("item_id", "supplier_id")
-            .agg(F.sum("ordered_qty").cast("decimal(30,6)").alias("quantity"), F.sum("paid").cast("double").alias("spend")))
+            .agg(F.sum("ordered_qty").cast("decimal(30,6)").alias("quantity"), spend().alias("spend")))
     over = F.col("spend") - F.col("quantity").cast("double") * F.col("benchmark")
     return (sums.join(price_benchmarks(t, cfg).select("item_id", "benchmark"), "item_id", "left")
             .select("item_id", "supplier_id", "quantity", "spend", "benchmark", round_half_away(over, 6).alias("overspend")))

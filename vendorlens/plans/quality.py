@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from vendorlens.config import ScorecardConfig
-from vendorlens.functions.dates import in_window
 from vendorlens.functions.numeric import ratio_units
 from vendorlens.functions.scoring import quality_score, symmetric_quality_score
 from vendorlens.functions.text import has_prefix, lot_key
@@ -28,6 +27,7 @@ from vendorlens.operators.filters import (
     dock_receipts as dock_receipt_rows,
     family_items,
     restrict_items,
+    trailing_window,
     transfers,
     with_scoring_log,
 )
@@ -42,48 +42,48 @@ QTY_SUM = "decimal(30,6)"
 def dock_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Receipts at the dock of active items carrying a lot number, one row per log entry."""
     rows = dock_receipt_rows(t.movement, cfg).select(
-        "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
-    return restrict_items(distinct_entries(rows, ["log_id"]), active_items(t.item_master, cfg)) \
-        .select("log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
+        *cfg.by, "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
+    return restrict_items(distinct_entries(rows, [*cfg.by, "log_id"]), active_items(t.item_master, cfg)) \
+        .select(*cfg.by, "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
 
 
-def lot_quantities(rows: DataFrame, lot: F.Column, out: str) -> DataFrame:
-    """Sum of ``qty`` per (lot, item), each log entry counted once."""
+def lot_quantities(rows: DataFrame, lot: F.Column, out: str, by: list[str]) -> DataFrame:
+    """Sum of ``qty`` per (lot, item) and value of ``by``, each log entry counted once."""
     # Copies collapse in a hash aggregate that combines map-side; the sum is then partial too.
-    deduped = distinct_entries(rows.select("log_id", "item_id", "qty", "note"), ["log_id"])
-    return deduped.withColumn("lot", lot).groupBy("lot", "item_id").agg(F.sum("qty").cast(QTY_SUM).alias(out))
+    deduped = distinct_entries(rows.select(*by, "log_id", "item_id", "qty", "note"), [*by, "log_id"])
+    return deduped.withColumn("lot", lot).groupBy(*by, "lot", "item_id").agg(F.sum("qty").cast(QTY_SUM).alias(out))
 
 
 def inspection_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Quantity sent from the dock to inspection per lot (note before its first pipe) and item."""
     rows = transfers(t.movement, cfg.dock_loc, cfg.inspect_loc, cfg)
-    return lot_quantities(rows, lot_key(F.col("note"), cfg.lot_delimiter), "inspected_qty")
+    return lot_quantities(rows, lot_key(F.col("note"), cfg.lot_delimiter), "inspected_qty", cfg.by)
 
 
 def passed_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Quantity released from inspection as passed per lot note (suffix kept) and item."""
     rows = transfers(t.movement, cfg.inspect_loc, cfg.pass_loc, cfg)
-    return lot_quantities(rows, F.col("note"), "passed_qty")
+    return lot_quantities(rows, F.col("note"), "passed_qty", cfg.by)
 
 
 def inspected_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Each dock receipt whose note is an inspected lot, with the lot's inspected quantity."""
     t = with_scoring_log(t, cfg)
-    rec = dock_receipts(t, cfg).select("log_id", "supplier_id", "item_id",
+    rec = dock_receipts(t, cfg).select(*cfg.by, "log_id", "supplier_id", "item_id",
                                        F.col("note").alias("lot"))
-    return rec.join(inspection_lot_quantities(t, cfg), ["lot", "item_id"]).select(
-        "log_id", "supplier_id", "item_id", "lot", "inspected_qty")
+    return rec.join(inspection_lot_quantities(t, cfg), [*cfg.by, "lot", "item_id"]).select(
+        *cfg.by, "log_id", "supplier_id", "item_id", "lot", "inspected_qty")
 
 
 def passed_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Inspected lots with their passed quantity; lots with no pass drop out."""
     t = with_scoring_log(t, cfg)
-    return inspected_lots(t, cfg).join(passed_lot_quantities(t, cfg), ["lot", "item_id"]).select(
-        "log_id", "supplier_id", "item_id", "lot", "inspected_qty", "passed_qty")
+    return inspected_lots(t, cfg).join(passed_lot_quantities(t, cfg), [*cfg.by, "lot", "item_id"]).select(
+        *cfg.by, "log_id", "supplier_id", "item_id", "lot", "inspected_qty", "passed_qty")
 
 
-def _rates(lots: DataFrame) -> DataFrame:
-    sums = lots.groupBy("item_id", "supplier_id").agg(
+def _rates(lots: DataFrame, by: list[str] = []) -> DataFrame:
+    sums = lots.groupBy(*by, "item_id", "supplier_id").agg(
         F.sum("inspected_qty").cast(QTY_SUM).alias("inspected"),
         F.sum("passed_qty").cast(QTY_SUM).alias("passed"))
     return sums.withColumn("rate_units", ratio_units("passed", "inspected", RATE_PLACES))
@@ -117,8 +117,8 @@ def quality_benchmarks(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 def _family_rates(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     t = with_scoring_log(t, cfg)
     # Benchmarks are per item, so restricting to family items first changes no family score.
-    rates = restrict_items(_rates(passed_lots(t, cfg)), family_items(t.item_master, cfg))
-    rates = with_peer_stats(rates, ["item_id"], "rate_units", _RATE_SCALE).withColumnsRenamed(
+    rates = restrict_items(_rates(passed_lots(t, cfg), cfg.by), family_items(t.item_master, cfg))
+    rates = with_peer_stats(rates, [*cfg.by, "item_id"], "rate_units", _RATE_SCALE).withColumnsRenamed(
         {"min_v": "min_rate", "max_v": "max_rate", "median_v": "median_rate"})
     return rates.withColumn("r", F.col("rate_units") / F.lit(_RATE_SCALE))
 
@@ -126,7 +126,7 @@ def _family_rates(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 def quality_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Pass-rate score per (family item, supplier), unrounded."""
     rates = _family_rates(t, cfg)
-    return rates.select("item_id", "supplier_id",
+    return rates.select(*cfg.by, "item_id", "supplier_id",
                         quality_score(F.col("r"), F.col("benchmark")).alias("pass_rate_score"))
 
 
@@ -176,9 +176,8 @@ def lot_inspection_status(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     inspected = moved & (F.col("loc_id") == cfg.dock_loc) & (F.col("to_loc") == cfg.inspect_loc)
     passed = moved & (F.col("loc_id") == cfg.inspect_loc) & (F.col("to_loc") == cfg.pass_loc)
     rejected = moved & (F.col("loc_id") == cfg.inspect_loc) & (F.col("to_loc") == cfg.reject_loc)
-    rows = (m.where(in_window(F.col("tran_date"), cfg.window_start)
-                    & has_prefix(F.col("note"), cfg.lot_prefix)
-                    & (received | inspected | passed | rejected))
+    rows = (trailing_window(m, cfg, "tran_date")
+            .where(has_prefix(F.col("note"), cfg.lot_prefix) & (received | inspected | passed | rejected))
             .select("log_id", "item_id", "qty",
                     lot_key(F.col("note"), cfg.lot_delimiter).alias("lot"),
                     received.alias("is_rcv"), inspected.alias("is_insp"),
@@ -193,6 +192,33 @@ def lot_inspection_status(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
         total("is_pass", "passed_qty"), total("is_rej", "rejected_qty"))
 
 
+def order_to_stock_days(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    """Mean calendar days from order to dock, dock to inspection and inspection to usable stock.
+
+    All of the log counts. A lot is followed from its earliest dock receipt to the start of its
+    inspection and to its last release; lots without one of these, or without an order date, are left
+    out. The earliest and latest entries are plain aggregates, so copies of an entry change nothing.
+    """
+    moved = F.col("tran_type") == cfg.transfer_type
+    received = (F.col("tran_type") == cfg.receipt_type) & (F.col("loc_id") == cfg.dock_loc) & (F.col("qty") > 0)
+    inspected = moved & (F.col("loc_id") == cfg.dock_loc) & (F.col("to_loc") == cfg.inspect_loc)
+    released = moved & (F.col("loc_id") == cfg.inspect_loc) & (F.col("to_loc") == cfg.pass_loc)
+    rows = t.movement.where(F.col("tran_date").isNotNull() & F.col("item_id").isNotNull()
+                            & has_prefix(F.col("note"), cfg.lot_prefix) & (received | inspected | released))
+    lots = rows.groupBy(lot_key(F.col("note"), cfg.lot_delimiter).alias("lot"), "item_id").agg(
+        F.min(F.when(received, F.struct("tran_date", "log_id", "po_id", "po_rev"))).alias("receipt"),
+        F.min(F.when(inspected, F.col("tran_date"))).alias("inspected"),
+        F.max(F.when(released, F.col("tran_date"))).alias("released"))
+    lots = lots.where("receipt is not null and inspected is not null and released is not null").select(
+        "item_id", "receipt.po_id", "receipt.po_rev", F.col("receipt.tran_date").alias("received"), "inspected", "released")
+    heads = distinct_entries(t.po_header.where("order_date is not null").select("po_id", "po_rev", "supplier_id", "order_date"),
+                             ["po_id", "po_rev"])
+    days = lambda a, b, name: F.avg(F.datediff(b, a)).alias(name)
+    return lots.join(heads, ["po_id", "po_rev"]).groupBy("supplier_id", "item_id").agg(
+        F.count("*").alias("lots"), days("order_date", "received", "delivery_days"), days("received", "inspected", "dock_days"),
+        days("inspected", "released", "inspection_days"), days("order_date", "released", "total_days"))
+
+
 def all_time_pass_rates(lots: DataFrame) -> DataFrame:
     """Pass rates from passed lots of any period (used by the continuous pass-rate job)."""
     return _with_rate(_rates(lots)).select("item_id", "supplier_id", "inspected", "passed",

@@ -26,29 +26,29 @@ def shared_inputs(t: SourceTables, cfg: ScorecardConfig) -> SourceTables:
     return with_scoring_log(t, cfg)
 
 
-def align_scores(*scores: DataFrame) -> DataFrame:
-    """Pairs present in every score table."""
+def align_scores(*scores: DataFrame, by: list[str] = []) -> DataFrame:
+    """Pairs present in every score table, for each value of ``by``."""
     out = scores[0]
     for s in scores[1:]:
-        out = out.join(s, PAIR)
+        out = out.join(s, [*by, *PAIR])
     return out
 
 
 def _lead(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     return lead_time.lead_time_scorecard(t, cfg).select(
-        *PAIR, round_half_away(F.col("lead_time_score"), 3).alias("lead_time_score"))
+        *cfg.by, *PAIR, round_half_away(F.col("lead_time_score"), 3).alias("lead_time_score"))
 
 
 def _quality(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     return quality.quality_scorecard(t, cfg).select(
-        *PAIR, round_half_away(F.col("pass_rate_score"), 5).alias("pass_rate_score"))
+        *cfg.by, *PAIR, round_half_away(F.col("pass_rate_score"), 5).alias("pass_rate_score"))
 
 
 def three_factor_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Price (3 places), lead time (3 places) and quality (5 places) with their mean."""
     t = shared_inputs(t, cfg)
-    out = align_scores(price.price_scorecard(t, cfg), _lead(t, cfg), _quality(t, cfg))
-    return out.select(*PAIR, "price_score", "lead_time_score", "pass_rate_score",
+    out = align_scores(price.price_scorecard(t, cfg), _lead(t, cfg), _quality(t, cfg), by=cfg.by)
+    return out.select(*cfg.by, *PAIR, "price_score", "lead_time_score", "pass_rate_score",
                       total_score(F.col("price_score"), F.col("lead_time_score"),
                                   F.col("pass_rate_score")).alias("total_score"))
 
@@ -73,8 +73,8 @@ def weighted_scorecard(t: SourceTables, cfg: ScorecardConfig, price_weight: floa
 def two_factor_scorecard(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Price and lead time with their mean; a superset of the three-factor pairs."""
     t = shared_inputs(t, cfg)
-    out = align_scores(price.price_scorecard(t, cfg), _lead(t, cfg))
-    return out.select(*PAIR, "price_score", "lead_time_score",
+    out = align_scores(price.price_scorecard(t, cfg), _lead(t, cfg), by=cfg.by)
+    return out.select(*cfg.by, *PAIR, "price_score", "lead_time_score",
                       total_score(F.col("price_score"), F.col("lead_time_score"))
                       .alias("total_score"))
 
@@ -97,9 +97,9 @@ def supplier_overall_scores(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     tot = F.col("total_score")
     # A total is a third of a sum of 10**-5 multiples; sum it as whole units of 1/300000.
     u = to_units(tot, 5, 3.0)
-    return card.groupBy("supplier_id").agg(
+    return card.groupBy(*cfg.by, "supplier_id").agg(
         F.count("*").alias("items"), F.count(tot).alias("scored_items"),
-        (F.try_divide(F.sum(u), F.count(u)) / F.lit(3e5)).alias("mean_total"),
+        (F.try_divide(F.sum(u).cast("double"), F.count(u)) / F.lit(3e5)).alias("mean_total"),
         F.min(tot).alias("min_total"), F.max(tot).alias("max_total"))
 
 

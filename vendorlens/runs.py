@@ -19,10 +19,10 @@ from vendorlens.plans import (
     scorecard, sourcing,
 )
 from vendorlens.sources.readers import SourceTables, read_items, read_po_headers
-from vendorlens.sources.sinks import publish, table_path
-from vendorlens.sources.snapshots import export_version, file_system
+from vendorlens.sources.files import export_version, file_system
+from vendorlens.sources.sinks import table_path, write_report
 from vendorlens.streaming import jobs as stream_jobs
-from vendorlens.streaming.ledger import movement_stream
+from vendorlens.streaming.ledger import follow, movement_stream
 
 
 def load(spark: SparkSession, source: str, as_of: dt.date | None = None):
@@ -42,13 +42,12 @@ def report(fn: Callable[[SourceTables, ScorecardConfig], DataFrame]):
 
 
 def published(fn: Callable[[SourceTables, ScorecardConfig], DataFrame], name: str):
-    """As ``report``, and publish the result as a version of its date in table ``name``."""
+    """As ``report``, and write the result as the partition of its date in table ``name``."""
     @functools.wraps(fn)
     def run(spark: SparkSession, source: str, as_of: dt.date | None = None,
             target: str | None = None) -> DataFrame:
         t, cfg = load(spark, source, as_of)
-        root = target or table_path(spark, name, source)
-        return publish(fn(t, cfg), f"{root.rstrip('/')}/as_of={cfg.as_of.isoformat()}")
+        return write_report(fn(t, cfg), target or table_path(spark, name, source), f"as_of={cfg.as_of.isoformat()}")
     del run.__wrapped__  # show this function's own signature, not the plan's
     return run
 
@@ -91,6 +90,7 @@ symmetric_quality_scorecard = report(quality.symmetric_quality_scorecard)
 fully_rejected_lots = report(quality.fully_rejected_lots)
 uninspected_receipts = report(quality.uninspected_receipts)
 lot_inspection_status = report(quality.lot_inspection_status)
+order_to_stock_days = report(quality.order_to_stock_days)
 
 # Scorecards
 three_factor_scorecard = published(scorecard.three_factor_scorecard, "three_factor_scorecard")
@@ -177,17 +177,37 @@ def scorecard_refresh(spark: SparkSession, source: str, as_of: dt.date | None =
     return jobs.scorecard_refresh(t, cfg, target or table_path(spark, "scorecards", source))
 
 
+def _history(spark: SparkSession, source: str, first: dt.date | None, last: dt.date | None):
+    """Tables, config of the last date and first date of a history, both dates by default those of the orders."""
+    t, cfg = load(spark, source, last)
+    return t, cfg, first or t.po_header.agg(F.min("order_date")).first()[0] or cfg.as_of
+
+
 def scorecard_history_backfill(spark: SparkSession, source: str, first: dt.date | None = None,
                                last: dt.date | None = None, target: str | None = None) -> DataFrame:
     """Three-factor scorecards at each month end; by default from the first order to the last.
 
     A stopped backfill resumes. Months built from another state of the export are built again.
     """
-    t, cfg = load(spark, source, last)
-    first = first or t.po_header.agg(F.min("order_date")).first()[0] or cfg.as_of
+    t, cfg, first = _history(spark, source, first, last)
     version = export_version(spark, *(_tables_in(source, n) for n in ("po_header", "po_line", "item_master", "movement")))
     return jobs.scorecard_history_backfill(
-        t, cfg, first, cfg.as_of, target or table_path(spark, f"scorecard_history/{version}", source))
+        t, cfg, first, cfg.as_of, target or table_path(spark, "scorecard_history", source),
+        table_path(spark, f"scorecard_passes/{version}", source))
+
+
+def supplier_scorecard_trend(spark: SparkSession, source: str, first: dt.date | None = None,
+                             last: dt.date | None = None) -> DataFrame:
+    """Rising or falling three-factor scores per supplier; by default from the first order to the last."""
+    t, cfg, first = _history(spark, source, first, last)
+    return jobs.supplier_scorecard_trend(t, cfg, first, cfg.as_of)
+
+
+def scorecard_backtest(spark: SparkSession, source: str, first: dt.date | None = None,
+                       last: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Month-end scores against those 90 days later; the compared pairs are written to ``target``."""
+    t, cfg, first = _history(spark, source, first, last)
+    return jobs.scorecard_backtest(t, cfg, first, cfg.as_of, target or table_path(spark, "backtest_pairs", source))
 
 
 def scorecard_run_comparison(spark: SparkSession, source: str, as_of_a: dt.date | None = None,
@@ -209,14 +229,8 @@ supplier_segments = report(forecast.supplier_segments)
 
 
 # Stream jobs: process the log files that have arrived, then return the maintained result.
-# Version of the stream ledger layout; a new layout starts from fresh checkpoints, and so does a
-# changed export. A landing folder that grows file by file is streamed with vendorlens.streaming.
-STREAM_LAYOUT = 2
-
-
-def _stream_dir(spark: SparkSession, source: str, name: str) -> str:
-    version = export_version(spark, _tables_in(source, "movement"))
-    return table_path(spark, f"streams-v{STREAM_LAYOUT}/{version}/{name}", source)
+# Version of the stream ledger layout; a new layout starts from fresh checkpoints.
+STREAM_LAYOUT = 3
 
 
 def _log(spark: SparkSession, source: str) -> DataFrame:
@@ -227,46 +241,50 @@ def _log(spark: SparkSession, source: str) -> DataFrame:
     return movement_stream(spark, source, "movement.parquet")
 
 
+def _stream(spark: SparkSession, source: str, name: str, work: str | None, job: Callable, *args) -> str:
+    """Bring a stream job's state up to the log files of ``source``; returns the state's folder.
+
+    Without ``work`` the state follows the export: files that it gains are the only ones read.
+    """
+    run = lambda folder: job(_log(spark, source), folder, *args)
+    if work is None:
+        return follow(spark, _tables_in(source, "movement"), table_path(spark, f"streams-v{STREAM_LAYOUT}/{name}", source), run)
+    run(work)
+    return work
+
+
 def stream_movement_dedup(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """The log deduplicated by a restartable stream into a table partitioned by date."""
-    work = work or _stream_dir(spark, source, "movement_dedup")
-    stream_jobs.dedup_job(_log(spark, source), work)
-    return stream_jobs.dedup_result(spark, work)
+    return stream_jobs.dedup_result(spark, _stream(spark, source, "movement_dedup", work, stream_jobs.dedup_job))
 
 
 def stream_daily_receipts(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Daily receipt totals per item and supplier maintained from the log stream."""
-    work = work or _stream_dir(spark, source, "daily_receipts")
-    stream_jobs.daily_receipts_job(_log(spark, source), work)
-    return stream_jobs.daily_receipts_result(spark, work)
+    return stream_jobs.daily_receipts_result(
+        spark, _stream(spark, source, "daily_receipts", work, stream_jobs.daily_receipts_job))
 
 
 def stream_pass_rates(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """All-time pass rates per item and supplier maintained from the log stream."""
-    work = work or _stream_dir(spark, source, "pass_rates")
-    stream_jobs.pass_rates_job(_log(spark, source), work)
-    items = read_items(spark, f"{source.rstrip('/')}/item_master.parquet")
-    return stream_jobs.pass_rates_result(spark, work, items)
+    return stream_jobs.pass_rates_result(
+        spark, _stream(spark, source, "pass_rates", work, stream_jobs.pass_rates_job),
+        read_items(spark, _tables_in(source, "item_master")))
 
 
 def stream_receipt_lead_days(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Every positive receipt with its order header's supplier and lead days."""
-    work = work or _stream_dir(spark, source, "receipt_lead_days")
-    headers = read_po_headers(spark, f"{source.rstrip('/')}/po_header.parquet")
-    stream_jobs.receipt_lead_days_job(_log(spark, source), work)
-    return stream_jobs.receipt_lead_days_result(spark, work, headers)
+    return stream_jobs.receipt_lead_days_result(
+        spark, _stream(spark, source, "receipt_lead_days", work, stream_jobs.receipt_lead_days_job),
+        read_po_headers(spark, _tables_in(source, "po_header")))
 
 
 def stream_late_entry_alerts(spark: SparkSession, source: str, max_lag_days: int = 30,
                              work: str | None = None) -> DataFrame:
     """Entries keyed in more than ``max_lag_days`` after their business date."""
-    work = work or _stream_dir(spark, source, f"late_entries_{max_lag_days}")
-    stream_jobs.late_entry_alerts_job(_log(spark, source), work, max_lag_days)
-    return stream_jobs.late_entry_alerts_result(spark, work)
+    return stream_jobs.late_entry_alerts_result(
+        spark, _stream(spark, source, f"late_entries_{max_lag_days}", work, stream_jobs.late_entry_alerts_job, max_lag_days))
 
 
 def stream_iqc_balance(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Quantity waiting in incoming inspection per item, from the transfer stream."""
-    work = work or _stream_dir(spark, source, "iqc_balance")
-    stream_jobs.iqc_balance_job(_log(spark, source), work)
-    return stream_jobs.iqc_balance_result(spark, work)
+    return stream_jobs.iqc_balance_result(spark, _stream(spark, source, "iqc_balance", work, stream_jobs.iqc_balance_job))

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from vendorlens.sources import schemas
+from vendorlens.sources.files import export_version
 
 
 class SchemaMismatch(ValueError):
@@ -63,26 +64,7 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
     ])
 
 
-def typed_stage(df: DataFrame, schema: StructType, name: str = "stage",
-                persist: bool = False) -> DataFrame:
-    """Coerce an intermediate result to a declared schema; optionally keep it for reuse.
-
-    Persist only when two actions share the result, and unpersist after the second.
-    """
-    out = conform(df, schema, name)
-    return out.persist() if persist else out
-
-
-_STORED_SCHEMAS: dict[tuple, StructType] = {}
-
-
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the entries at ``path`` (driver metadata only)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
-                        for st in fs.listStatus(p)))
+_STORED_SCHEMAS: dict[tuple[str, str], StructType] = {}
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -91,7 +73,7 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     Inferring it runs a small Spark job that reads a footer; the result is remembered for as
     long as the files at ``path`` keep their names, sizes and modification times.
     """
-    key = (path, _fingerprint(spark, path))
+    key = (path, export_version(spark, path))
     if key not in _STORED_SCHEMAS:
         _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
     return _STORED_SCHEMAS[key]

@@ -65,6 +65,19 @@ MOVEMENT = StructType([
     StructField("entered_at", TimestampType()),
 ])
 
+# Order lines with their header's supplier and date, as text exports deliver them.
+ORDER_RECORD = StructType([
+    StructField("po_id", StringType()),
+    StructField("po_rev", IntegerType()),
+    StructField("line_id", LongType()),
+    StructField("supplier_id", StringType()),
+    StructField("supplier_name", StringType()),
+    StructField("order_date", DateType()),
+    StructField("item_id", StringType()),
+    StructField("ordered_qty", QTY),
+    StructField("price", DecimalType(12, 3)),
+])
+
 # Table name -> (schema, key). Rows sharing a key are copies of one record in the export.
 TABLES = {
     "item_master": (ITEM_MASTER, ("item_id",)),

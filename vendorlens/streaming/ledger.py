@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vendorlens.sources import schemas
-from vendorlens.sources.snapshots import file_system
+from vendorlens.sources.files import exists, listing
 
 Deltas = dict[str, Callable[[DataFrame], DataFrame]]
 
@@ -38,11 +38,6 @@ def movement_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = file_system(spark, path)
-    return fs.exists(p)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id")
@@ -64,7 +59,7 @@ def apply_batch(batch: DataFrame, batch_id: int, work_dir: str,
     if by_month:
         rows = rows.withColumn("tran_month", F.trunc("tran_date", "month"))
     stored = spark.read.schema(StructType([*rows.schema, StructField("batch_id", IntegerType())]))
-    if _exists(spark, ledger):
+    if exists(spark, ledger):
         # only the ledger's partitions between the batch's first and last date are read
         low, high = rows.agg(F.min(part), F.max(part)).first()
         seen = (stored.parquet(ledger).where(F.col("batch_id") < batch_id)
@@ -99,6 +94,38 @@ def run_log_stream(stream: DataFrame, work_dir: str,
     return query
 
 
+def follow(spark: SparkSession, export: str, root: str, run: Callable[[str], object]) -> str:
+    """Let ``run`` process what is new in the folder or file ``export``; returns the state's folder.
+
+    A stream reads every file once. The state under ``root`` therefore records the size and time of
+    each file. While the export only gains files, the state goes on and reads no others; once a
+    file that it has read is replaced or gone, a new state starts from all files. Former states stay
+    for whoever still reads them.
+    """
+    schema = "file string, status string"
+    number = 0
+    while exists(spark, f"{root}/{number + 1}"):
+        number += 1
+    known = {}
+    if exists(spark, f"{root}/{number}/files"):
+        known = dict(spark.read.schema(schema).parquet(f"{root}/{number}/files").collect())
+    before = listing(spark, export)
+    if any(before.get(file) != status for file, status in known.items()):
+        number, known = number + 1, {}
+    work = f"{root}/{number}"
+
+    def record(files: dict[str, str]) -> None:
+        fresh = [(f, s) for f, s in files.items() if f not in known]
+        if fresh:
+            spark.createDataFrame(fresh, schema).coalesce(1).write.mode("append").parquet(f"{work}/files")
+            known.update(fresh)
+
+    record(before)
+    run(work)
+    record(listing(spark, export))  # files that arrived while it ran
+    return work
+
+
 def read_ledger(spark: SparkSession, work_dir: str, empty: DataFrame) -> DataFrame:
     """Every applied row of the job (``empty`` gives the schema), without bookkeeping columns."""
     return read_deltas(spark, work_dir, "ledger", empty)
@@ -107,6 +134,6 @@ def read_ledger(spark: SparkSession, work_dir: str, empty: DataFrame) -> DataFra
 def read_deltas(spark: SparkSession, work_dir: str, name: str, empty: DataFrame) -> DataFrame:
     """All batches' deltas of one derived table (``empty`` gives the schema when none exist)."""
     path = f"{work_dir}/{name}"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return empty.limit(0)
     return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
