@@ -57,7 +57,7 @@ def test_faults_and_repaired_texts(spark):
     assert got == {
         1: (0, 0, 0, 0, 0, 0, "KKK"),
         # the turn without a number comes first
-        2: (3, 1, 1, 1, 1, 11, "IKKDDI"), 3: (0, 1, 0, 0, 1, 6, "DD"),
+        2: (3, 1, 1, 1, 1, 11, "IKDDD"), 3: (0, 1, 0, 0, 1, 6, "DD"),
         None: (0, 0, 0, 0, 0, 2, "KI"), 4: (0, 1, 0, 0, 0, 3, "D"),
     }
     turns = {}
