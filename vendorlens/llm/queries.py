@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vendorlens.llm import (
-    chunks, decontamination, html_text, mixing, permutation_index, pii, quality, repeats, simhash, warc,
+    chunks, decontamination, html_text, mixing, permutation_index, pii, quality, repeats, sharding,
+    simhash, warc,
 )
 from vendorlens.sources.sinks import shared_dir
 
@@ -89,3 +90,10 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Benchmark items that stand in documents, exactly or slightly edited."""
     return decontamination.find_benchmark_passages(table(spark, source, "documents"), table(spark, source, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The shard and slot of every document, in 40 shards of nearly equal bytes."""
+    found = sharding.shard(table(spark, source, "documents"), shards=40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
