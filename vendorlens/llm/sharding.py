@@ -29,7 +29,7 @@ ROOM = 0.01
 # A row's place in a dimension is one number of 52 bits: its coordinate, then its text, then the row.
 VALUE_BITS, TEXT_BITS, ROW_BITS = 14, 22, 16
 OVERHEAD = 16
-NUMBERING_BUCKETS = 64
+NUMBERING_BUCKETS, COPY_PARTS = 64, 64
 
 
 class Tree:
@@ -154,8 +154,11 @@ def shard(docs: DataFrame, shards: int, dimensions: Sequence[str] = ("source", "
     rows = sized.withColumn("nth", F.monotonically_increasing_id()).select(
         "doc_id", "size", F.coalesce(F.crc32(data), F.lit(0)).alias("text_crc32"), "nth", F.xxhash64("text").alias("same"),
         tail.alias("tail"), F.struct(*[_coordinate(sized, d).alias(v) for d, v in zip(dimensions, values)]).alias("values")).checkpoint()
-    shared = rows.groupBy("same").agg(F.min("values").alias("values"))
-    rows = rows.drop("values").join(shared, "same").select("doc_id", "size", "text_crc32", "nth", *[
+    # Copies whose metadata differ take those of one. A text with very many copies meets them in parts.
+    shared = (rows.groupBy("same").agg(F.min("values").alias("shared"), F.max("values").alias("other")).where("shared <> other")
+              .select("same", "shared", F.explode(F.array(*map(F.lit, range(COPY_PARTS)))).alias("copies")))
+    rows = rows.withColumn("copies", F.pmod(F.xxhash64("nth"), F.lit(COPY_PARTS)).cast("int")).join(shared, ["same", "copies"], "left")
+    rows = rows.withColumn("values", F.coalesce("shared", "values")).select("doc_id", "size", "text_crc32", "nth", *[
         (F.shiftleft(F.col(f"values.{v}"), TEXT_BITS + ROW_BITS) + F.col("tail")).alias(f"place{i}")
         for i, v in enumerate(values)]).checkpoint()
     tree = plant(rows, shards, len(dimensions))
