@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vendorlens.llm import (
-    chunks, decontamination, html_text, mixing, permutation_index, pii, quality, repeats, sharding,
+    alignment, chunks, decontamination, html_text, mixing, permutation_index, pii, quality, repeats, sharding,
     simhash, warc,
 )
 from vendorlens.sources.sinks import shared_dir
@@ -97,3 +97,9 @@ def sharded_documents(spark: SparkSession, source: str) -> DataFrame:
     found = sharding.shard(table(spark, source, "documents"), shards=40)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Token groups that two tokenizers have in common in every document, and how usual their links are."""
+    return alignment.align_tokens(table(spark, source, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
