@@ -42,7 +42,7 @@ class Word(NamedTuple):
     n_b: int
     n_groups: int
     groups: str
-    links: tuple[int, ...]
+    links: np.ndarray
 
 
 def _byte_letters() -> dict[str, int]:
@@ -52,13 +52,9 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(spans: list[tuple[int, int]], pieces: list[bytes]) -> list[int]:
-    """The byte at which each token ends: that of its span, or counted from its bytes inside a character."""
-    at, ends = 0, []
-    for (_, end), piece in zip(spans, pieces):
-        at = end if end - at == len(piece) else at + len(piece)
-        ends.append(at)
-    return ends
+def _words(text: str) -> list[str]:
+    """The words of a text behind the space that tokenizers put before it."""
+    return WORD_BREAK.split(" " + text)
 
 
 class Aligner:
@@ -68,43 +64,73 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(byte_bpe), SentencePieceProcessor(model_file=pieces)
         self.a.encode_special_tokens = True
         letters = _byte_letters()
-        self.bytes_a = {i: bytes(map(letters.get, t)) for t, i in self.a.get_vocab().items() if all(c in letters for c in t)}
+        spelled = {i: bytes(map(letters.get, t)) for t, i in self.a.get_vocab().items() if all(c in letters for c in t)}
+        self.bytes_a = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self.single_byte = np.array([self.b.is_byte(i) for i in range(self.b.vocab_size())])
         self.known: dict[str, Word | None] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Align the words not yet known. Each starts with the space that tokenizers put before a text."""
+        """Align the words not yet known."""
         if len(self.known) > MOST_WORDS:
             self.known = {}
         fresh = [w for w in words if w not in self.known]
-        encoded = self.a.encode_batch(fresh, add_special_tokens=False)
-        spans = self.b.encode([w[1:] for w in fresh], return_type="proto", num_threads=1)
-        for word, a, b in zip(fresh, encoded, spans):
-            self.known[word] = self._align(word, a, b)
-
-    def _align(self, word: str, a, b) -> Word | None:
-        data = word.encode()
-        bytes_a, ids_b = [self.bytes_a[i] for i in a.ids], [p.id for p in b.pieces]
-        bytes_b = [self.bytes_b[i] for i in ids_b]
+        # blanks at the end of a text would join those of a following word
+        self._align([w for w in fresh if not w[-1].isspace()])
+        for word in fresh:
+            if word[-1].isspace():
+                self._align([word])
+
+    def _align(self, words: list[str]) -> None:
+        """Align words as one text. If the tokens don't give it back, halve it to find the words at fault."""
+        if not words:
+            return
+        text = "".join(words)
+        data = text.encode()
+        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
+        ids_a, ids_b = a.ids, [p.id for p in b]
+        bytes_a, bytes_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
         if b"".join(bytes_a) != data or b"".join(bytes_b) != data:
-            return None
-        places = range(len(word) + 1) if len(data) == len(word) else [0, *np.cumsum([len(c.encode()) for c in word]).tolist()]
-        ends_a = token_ends([(places[start], places[end]) for start, end in a.offsets], bytes_a)
-        ends_b = token_ends([(p.begin + 1, p.end + 1) for p in b.pieces], bytes_b)
-        groups, links, i, j = [], [], 0, 0
-        for cut in sorted(set(ends_a) & set(ends_b)):
-            of_a, of_b = [], []
-            while i < len(ends_a) and ends_a[i] <= cut:
-                of_a.append(a.ids[i])
-                i += 1
-            while j < len(ends_b) and ends_b[j] <= cut:
-                of_b.append(ids_b[j])
-                j += 1
-            groups.append(f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}")
-            links += [x << 32 | y for x in of_a for y in of_b]
-        return Word(len(ends_a), len(ends_b), len(groups), ";".join(groups), tuple(links))
-
+            if len(words) == 1:
+                self.known[text] = None
+            else:
+                self._align(words[:len(words) // 2])
+                self._align(words[len(words) // 2:])
+            return
+        # Coarse cuts are the ends of spans. A token that ends inside a character shares it with the
+        # next one's span, and single bytes may have none: those end where their bytes do.
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        place = np.r_[0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))]
+        spans = np.array(a.offsets)
+        inside = np.r_[spans[1:, 0] < spans[:-1, 1], False]
+        ends_a = np.where(inside, np.cumsum([len(x) for x in bytes_a]), place[spans[:, 1]])
+        ids_a, ids_b = np.array(ids_a), np.array(ids_b)
+        ends_b = np.where(self.single_byte[ids_b], np.cumsum([len(x) for x in bytes_b]), np.array([p.end for p in b]) + 1)
+        self._remember(words, ids_a, ids_b, ends_a, ends_b)
+
+    def _remember(self, words: list[str], ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> None:
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        size_a, size_b = np.bincount(group_a), np.bincount(group_b)
+        first_a, first_b = np.cumsum(size_a) - size_a, np.cumsum(size_b) - size_b
+        # each token of A meets all of B's in its group
+        meets = size_b[group_a]
+        link_end = np.cumsum(meets)
+        partner = np.arange(link_end[-1]) - np.repeat(link_end - meets - first_b[group_a], meets)
+        links = np.repeat(ids_a.astype(np.int64), meets) << 32 | ids_b[partner]
+        texts_a, texts_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
+        groups = [f"{texts_a[i]}|{texts_b[j]}" if m == n == 1 else f"{','.join(texts_a[i:i + m])}|{','.join(texts_b[j:j + n])}"
+                  for i, m, j, n in zip(first_a.tolist(), size_a.tolist(), first_b.tolist(), size_b.tolist())]
+        ends = np.cumsum([len(w.encode()) for w in words])
+        last_group = np.searchsorted(cuts, ends, side="right")
+        last_a, last_b = np.searchsorted(ends_a, ends, side="right"), np.searchsorted(ends_b, ends, side="right")
+        last_link = link_end[last_a - 1]
+        before = (0, 0, 0, 0)
+        for word, *now in zip(words, last_a.tolist(), last_b.tolist(), last_group.tolist(), last_link.tolist()):
+            n_a, n_b, n_groups, _ = (x - y for x, y in zip(now, before))
+            self.known[word] = Word(n_a, n_b, n_groups, ";".join(groups[before[2]:now[2]]), links[before[3]:now[3]])
+            before = now
 
 
 @lru_cache(maxsize=1)
@@ -116,14 +142,28 @@ def aligner(byte_bpe: str, pieces: str) -> Aligner:
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
 
-def _document(text: str | None, known: dict[str, Word | None]) -> tuple:
-    words = [known[w] for w in WORD_BREAK.split(" " + text)] if text else [None]
-    if None in words:
-        return 0, 0, 0, 0, "", [], []
-    links = np.fromiter((link for word in words for link in word.links), np.int64)
-    pairs, times = np.unique(links, return_counts=True)
-    groups = hashlib.sha256(";".join([word.groups for word in words]).encode()).hexdigest()
-    return (sum(w.n_a for w in words), sum(w.n_b for w in words), sum(w.n_groups for w in words), len(links), groups, pairs, times)
+def _documents(split: list[list[str]], known: dict[str, Word | None]) -> pd.DataFrame:
+    """The columns of ``ALIGNED`` for each text, given its words. Words and links are added up as arrays."""
+    split = [words if None not in map(known.get, words) else [] for words in split]
+    number = {word: i for i, word in enumerate({word for words in split for word in words})}
+    table = [known[word] for word in number]
+    sizes = np.array([(w.n_a, w.n_b, w.n_groups, len(w.links)) for w in table], np.int64).reshape(-1, 4)
+    link_start = np.r_[0, np.cumsum(sizes[:, 3])]
+    pairs, link_pair = np.unique(np.concatenate([np.zeros(0, np.int64), *(w.links for w in table)]), return_inverse=True)
+    rows = []
+    for words in split:
+        if not words:
+            rows.append((0, 0, 0, 0, "", [], []))
+            continue
+        word, copies = np.unique(np.fromiter(map(number.__getitem__, words), np.int64, len(words)), return_counts=True)
+        lengths = sizes[word, 3]
+        # the places of all links of these words: each word's first, and on from there
+        place = np.arange(lengths.sum()) + np.repeat(link_start[word] - np.r_[0, np.cumsum(lengths)[:-1]], lengths)
+        times = np.bincount(link_pair[place], np.repeat(copies, lengths), len(pairs))
+        linked = np.flatnonzero(times)
+        groups = hashlib.sha256(";".join([known[w].groups for w in words]).encode()).hexdigest()
+        rows.append((*(copies @ sizes[word]).tolist(), groups, pairs[linked], times[linked].astype(np.int32)))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in ALIGNED.split(", ")])
 
 
 def align(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
@@ -138,9 +178,9 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.iloc[start:start + 200]
-                both.learn({w for text in part["text"] if text for w in WORD_BREAK.split(" " + text)})
-                rows = [_document(text, both.known) for text in part["text"]]
-                found = pd.DataFrame(rows, columns=[c.split()[0] for c in ALIGNED.split(", ")])
+                split = [_words(text) if text else [] for text in part["text"]]
+                both.learn({word for words in split for word in words})
+                found = _documents(split, both.known)
                 found.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield found
     id_type = docs.schema["doc_id"].dataType.simpleString()
