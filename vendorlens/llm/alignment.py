@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,8 @@ from vendorlens.sources.sinks import ensure_checkpoint_dir
 
 WORD_BREAK = re.compile(r"(?<=\S)(?= \S)")
 # Words that a task remembers, and id pairs whose counts it holds at a time.
-MOST_WORDS, MOST_PAIRS = 200_000, 2_000_000
+MOST_WORDS, MOST_PAIRS = 600_000, 2_000_000
+DOCUMENTS_A_STEP = 500
 SPACE = "▁"
 
 
@@ -102,7 +104,7 @@ class Aligner:
         # next one's span, and single bytes may have none: those end where their bytes do.
         letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         place = np.r_[0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))]
-        spans = np.array(a.offsets)
+        spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(ids_a)).reshape(-1, 2)
         inside = np.r_[spans[1:, 0] < spans[:-1, 1], False]
         ends_a = np.where(inside, np.cumsum([len(x) for x in bytes_a]), place[spans[:, 1]])
         ids_a, ids_b = np.array(ids_a), np.array(ids_b)
@@ -144,10 +146,13 @@ ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string
 
 def _documents(split: list[list[str]], known: dict[str, Word | None]) -> pd.DataFrame:
     """The columns of ``ALIGNED`` for each text, given its words. Words and links are added up as arrays."""
-    split = [words if None not in map(known.get, words) else [] for words in split]
-    number = {word: i for i, word in enumerate({word for words in split for word in words})}
+    different = set(chain.from_iterable(split))
+    if lost := {word for word in different if known[word] is None}:
+        split = [words if lost.isdisjoint(words) else [] for words in split]
+        different -= lost
+    number = dict(zip(different, range(len(different))))
     table = [known[word] for word in number]
-    sizes = np.array([(w.n_a, w.n_b, w.n_groups, len(w.links)) for w in table], np.int64).reshape(-1, 4)
+    sizes = np.fromiter(chain.from_iterable((w.n_a, w.n_b, w.n_groups, len(w.links)) for w in table), np.int64).reshape(-1, 4)
     link_start = np.r_[0, np.cumsum(sizes[:, 3])]
     pairs, link_pair = np.unique(np.concatenate([np.zeros(0, np.int64), *(w.links for w in table)]), return_inverse=True)
     rows = []
@@ -176,10 +181,10 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = aligner(byte_bpe, pieces)
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.iloc[start:start + 200]
+            for start in range(0, len(batch), DOCUMENTS_A_STEP):
+                part = batch.iloc[start:start + DOCUMENTS_A_STEP]
                 split = [_words(text) if text else [] for text in part["text"]]
-                both.learn({word for words in split for word in words})
+                both.learn(set(chain.from_iterable(split)))
                 found = _documents(split, both.known)
                 found.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield found
