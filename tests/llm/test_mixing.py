@@ -76,6 +76,14 @@ def test_blocks_hold_the_words_taken(spark):
     assert len({b.source for b in blocks if b.shard == 0}) > 1
 
 
+def test_long_text_is_cut_in_one_pass(spark):
+    docs = spark.createDataFrame([(0, "a b", "s"), (1, " w\t\n" * 300_000, "s")], "doc_id long, text string, source string")
+    blocks = mixed_blocks(docs)
+    assert blocks.count() == -(-300_002 // 64)
+    assert blocks.agg(F.sum(F.length("text") + 1)).first()[0] == 2 * 300_002
+    assert {r.text[:5] for r in blocks.where("size(doc_ids) = 2").collect()} <= {"a b w", "w a b", "w w a", "w w w"}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert words_taken(none).count() == 0 and mixed_blocks(none).count() == 0

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source are packed in this many independent segments, so that no task has to
 #: order a whole source. It bounds nothing: segments grow with the input.
 SEGMENTS = 4096
 #: Slots of one source made by one task.
-SLOT_RUN = 65536
+SLOT_RUN = 8192
 SHUFFLE_ROUNDS = 24
 
 
@@ -67,7 +68,7 @@ def packed(docs: DataFrame, keep: list[str]) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = docs.select(*keep, size.alias("size"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(SEGMENTS)).alias("segment"))
-    within = Window.partitionBy("source", "segment").orderBy("doc_id", *(c for c in keep if c not in ("doc_id", "source")))
+    within = Window.partitionBy("source", "segment").orderBy("doc_id", "size", *(c for c in keep if c not in ("doc_id", "source")))
     sums = sized.groupBy("source", "segment").agg(F.sum("size").alias("words"))
     over = Window.partitionBy("source").orderBy("segment")
     sums = (sums.withColumn("start", F.sum("words").over(over) - F.col("words"))
@@ -92,7 +93,9 @@ def slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
              .where("draws > 0"))
     runs = drawn.select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(draws - 1) div {SLOT_RUN}"))).alias("run"))
     n = F.explode(F.sequence(F.col("run") * SLOT_RUN, F.least(F.col("draws"), (F.col("run") + 1) * SLOT_RUN) - 1))
-    each = runs.repartition("source", "run").select("source", "blocks", "draws", "end", "total", n.alias("n"))
+    # Runs are tiny rows that grow when exploded: a set number of partitions keeps adaptive execution from merging them.
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = runs.repartition(tasks, "source", "run").select("source", "blocks", "draws", "end", "total", n.alias("n"))
     source_seed = F.xxhash64(F.lit(seed), "source", F.expr("n div blocks"))
     slot = permuted(F.col("end") - F.col("draws") + F.col("n"), F.col("total"), F.lit(seed))
     return each.select("source", permuted(F.col("n") % F.col("blocks"), F.col("blocks"), source_seed).alias("block"),
@@ -129,6 +132,7 @@ def words_taken(docs: DataFrame, block_words: int = 64, shard_slots: int = 4096,
     """
     placed, targets, drawn = _mix(docs, ["doc_id", "source"], block_words, shard_slots, seed)
     times = drawn.groupBy(F.col("source").alias("_source"), F.col("block").alias("_block")).agg(F.count("*").alias("times"))
+    times = times.hint("merge")  # packed small when shuffled, large once read: not to be broadcast
     used = (pieces(placed, block_words)
             .join(times, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
             .groupBy("source", "first").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
@@ -147,13 +151,15 @@ def mixed_blocks(docs: DataFrame, block_words: int = 64, shard_slots: int = 4096
     space. See :func:`words_taken` for the input.
     """
     placed, _, drawn = _mix(docs, ["doc_id", "source", "text"], block_words, shard_slots, seed)
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    at = F.posexplode(F.transform(F.sequence(F.expr(f"first div {block_words}"), F.expr(f"(first + size - 1) div {block_words}")), lambda b: b))
-    lead = F.col("first") % block_words
-    cut = (placed.where("size > 0").select("doc_id", "source", "first", words.alias("all"), lead.alias("lead"), at.alias("k", "block"))
-           .select("doc_id", "source", "first", "block",
-                   F.array_join(F.slice("all", F.greatest(F.lit(0), F.col("k") * block_words - F.col("lead")).cast("int") + 1,
-                                        F.when(F.col("k") == 0, block_words - F.col("lead")).otherwise(block_words).cast("int")), " ").alias("piece")))
+    # A text's first piece fills up a block that earlier documents began. Stand-ins for their words go before the text, so
+    # that one expression cuts the whole text into blocks in a single pass.
+    lead = (F.col("first") % block_words).cast("int")
+    whole = F.regexp_extract_all(F.concat(F.repeat(F.lit(". "), lead), "text"),
+                                 F.lit(f"(?:[^\\x20\\x09-\\x0D]++{SPACE}*+){{1,{block_words}}}"), F.lit(0))
+    cut = (placed.where("size > 0").select("doc_id", "source", "first", lead.alias("lead"), F.posexplode(whole).alias("k", "piece"))
+           .withColumn("piece", F.when(F.col("k") == 0, F.substr("piece", 2 * F.col("lead") + 1)).otherwise(F.col("piece")))
+           .select("doc_id", "source", "first", F.expr(f"first div {block_words} + k").alias("block"),
+                   F.trim(F.regexp_replace("piece", f"{SPACE}+", " ")).alias("piece")))
     blocks = (cut.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("first", "doc_id", "piece"))).alias("parts"))
               .select(F.col("source").alias("_source"), F.col("block").alias("_block"), "parts"))
     return (drawn.join(blocks, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
