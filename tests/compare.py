@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("po_header", "po_line", "item_master", "movement")
+TABLES = ("po_header", "po_line", "item_master", "movement", "order_promise")
 
 
 def duck(source: str) -> duckdb.DuckDBPyConnection:

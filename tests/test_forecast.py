@@ -60,6 +60,28 @@ def test_lot_pass_share_beats_overall_mean(tables):
     assert model_mae <= base_mae
 
 
+def test_waiting_lines_are_compared_with_longer_deliveries(spark):
+    day = lambda waited: dt.date(2024, 6, 30) - dt.timedelta(waited)
+    days = {("V", "A"): [5, 10, 17, 20, 30], ("V", "B"): [12], ("W", "A"): [40, 3]}
+    history = spark.createDataFrame([(s, i, n) for (s, i), all_days in days.items() for n in all_days],
+                                    "supplier_id string, item_id string, lead_days int")
+    lines = spark.createDataFrame([("V", "A", day(w)) for w in (0, 9, 10, 17, 18, 25, 40, 400)] + [("X", "C", day(12))],
+                                  "supplier_id string, item_id string, order_date date")
+    got = {(r.supplier_id, r.waited): r for r in forecast.outlook(lines, history, ScorecardConfig(dt.date(2024, 6, 30)), 5.0).collect()}
+    every = [n for all_days in days.values() for n in all_days]
+    for (supplier, waited), r in got.items():
+        item = "A" if supplier == "V" else "C"
+        for result, value, unknown, high in ((r.lead_days, float, waited + 1, 1e9), (r.late_share, lambda n: n > 18, waited >= 18, 1)):
+            mean = lambda ns, prior: (sum(map(value, ns)) + 5 * prior) / (len(ns) + 5)
+            longer = lambda test: [n for k, ns in days.items() if test(k) for n in ns if n > waited]
+            rest = [value(n) for n in every if n > waited]
+            overall = sum(rest) / len(rest) if rest else unknown
+            prior = mean(longer(lambda k: k[1] == item), overall) + mean(longer(lambda k: k[0] == supplier), overall) - overall
+            assert result == pytest.approx(mean(longer(lambda k: k == (supplier, item)), min(high, max(unknown, prior))))
+    assert got["V", 0].late_share < got["V", 10].late_share < got["V", 17].late_share <= got["V", 18].late_share == 1
+    assert got["V", 400].lead_days == 401 and got["X", 12].basis == "overall"
+
+
 def test_forecast_outputs_are_in_range(spark, tables):
     cfg = ScorecardConfig(TEST_END)
     lt = forecast.lead_time_forecast(tables, cfg)

@@ -51,6 +51,9 @@ class ScorecardConfig:
     inspect_loc: str = "IQC"
     pass_loc: str = "IQC_P"
     reject_loc: str = "MRB"
+    stock_loc: str = "MAIN"
+    # Parts issued from stock to a job.
+    issue_type: int = 10
     # Lot numbers in the note start with this code; a pipe separates an optional suffix.
     lot_prefix: str = "RCV"
     lot_delimiter: str = "|"

@@ -102,34 +102,72 @@ def open_order_lines(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
         "po_id", "po_rev", "line_id", "supplier_id", "item_id", "order_date", "ordered_qty")
 
 
-def lead_time_forecast(t: SourceTables, cfg: ScorecardConfig, prior_weight: float = 5.0) -> DataFrame:
-    """Predicted lead days and receipt date of every open order line.
+def _longer(history: DataFrame, waiting: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per ``keys`` and day count in ``waiting``: orders, lead days and late orders of longer history.
 
-    A line has already waited until ``as_of``, so no prediction is earlier than that.
+    Adds ``n_<name>``, ``days_<name>`` and ``late_<name>``. History is counted by lead days first, so
+    what is put in order per key is at most one row per day count.
+    """
+    counted = history.groupBy(*keys, F.col("lead_days").alias("waited")).agg(
+        F.count("*").alias("n"), F.sum("lead_days").alias("days"), F.sum("late").alias("late"), F.lit(False).alias("asked"))
+    asked = waiting.select(*keys, "waited").distinct().select(
+        *keys, "waited", *(F.lit(0).cast("long").alias(c) for c in ("n", "days", "late")), F.lit(True).alias("asked"))
+    longer = Window.partitionBy(*keys or [F.lit(0)]).orderBy(F.desc("waited")).rangeBetween(Window.unboundedPreceding, -1)
+    return (counted.unionByName(asked)
+            .select(*keys, "waited", "asked", *(F.coalesce(F.sum(c).over(longer), F.lit(0)).alias(f"{c}_{name}")
+                                                for c in ("n", "days", "late")))
+            .where("asked").drop("asked"))
+
+
+def outlook(lines: DataFrame, history: DataFrame, cfg: ScorecardConfig, prior_weight: float) -> DataFrame:
+    """Add ``lead_days``, ``late_share``, ``history_count`` and ``basis`` to open order lines.
+
+    A line that has waited some days is compared only with orders that took longer than that. Their
+    means are pooled as in :func:`pooled_estimate`. Where no order took longer, a line is expected on
+    the next day.
     """
-    est = pooled_estimate(open_order_lines(t, cfg), delivery_history(t, cfg), F.col("lead_days"),
-                    prior_weight, low=0.0)
-    waited = F.datediff(F.lit(cfg.as_of), F.col("order_date")).cast("double")
-    days = F.greatest(F.col("estimate"), waited)
+    waited = F.greatest(F.lit(-1), F.datediff(F.lit(cfg.as_of), F.col("order_date")))
+    out = lines.withColumn("waited", waited)
+    history = history.withColumn("late", (F.col("lead_days") > F.lit(cfg.target_days)).cast("long"))
+    levels = {"pair": ["supplier_id", "item_id"], "item": ["item_id"], "supplier": ["supplier_id"], "all": []}
+    for name, keys in levels.items():
+        out = out.join(_longer(history, out, keys, name), [*keys, "waited"], "left")
+    k, soonest = F.lit(float(prior_weight)), F.col("waited") + 1
+
+    def pooled(what: str, unknown: Column, low: Column, high: Column | None = None) -> Column:
+        overall = F.coalesce(F.try_divide(f"{what}_all", "n_all"), unknown)
+        level = lambda name, prior: (F.col(f"{what}_{name}") + k * prior) / (F.col(f"n_{name}") + k)
+        prior = F.greatest(low, level("item", overall) + level("supplier", overall) - overall)
+        return level("pair", prior if high is None else F.least(high, prior))
+
+    late_next_day = (soonest > cfg.target_days).cast("double")
+    basis = (F.when(F.col("n_pair") > 0, "supplier_item")
+             .when((F.col("n_item") > 0) | (F.col("n_supplier") > 0), "item_or_supplier").otherwise("overall"))
+    return out.withColumns({
+        "lead_days": pooled("days", soonest.cast("double"), soonest.cast("double")),
+        "late_share": pooled("late", late_next_day, late_next_day, F.lit(1.0)),
+        "history_count": F.col("n_pair"), "basis": basis})
+
+
+def lead_time_forecast(t: SourceTables, cfg: ScorecardConfig, prior_weight: float = 5.0) -> DataFrame:
+    """Predicted lead days and receipt date of every open order line, always after ``as_of``."""
+    est = outlook(open_order_lines(t, cfg), delivery_history(t, cfg), cfg, prior_weight)
     return est.select(
         "po_id", "po_rev", "line_id", "supplier_id", "item_id", "order_date",
-        days.alias("predicted_lead_days"),
-        F.date_add("order_date", F.round(days).cast("int")).alias("expected_receipt_date"),
+        F.col("lead_days").alias("predicted_lead_days"),
+        F.date_add("order_date", F.round("lead_days").cast("int")).alias("expected_receipt_date"),
         F.col("history_count").alias("history_orders"), "basis")
 
 
 def late_delivery_risk(t: SourceTables, cfg: ScorecardConfig, prior_weight: float = 5.0) -> DataFrame:
     """Probability that each open order line arrives after the lead-time standard.
 
-    A line that has waited that long already is certainly late.
+    It rises with the days waited, and a line that has waited for the standard already is certainly late.
     """
-    late = (F.col("lead_days") > F.lit(cfg.target_days)).cast("double")
-    est = pooled_estimate(open_order_lines(t, cfg), delivery_history(t, cfg), late, prior_weight,
-                    low=0.0, high=1.0)
-    overdue = F.datediff(F.lit(cfg.as_of), F.col("order_date")) >= cfg.target_days
+    est = outlook(open_order_lines(t, cfg), delivery_history(t, cfg), cfg, prior_weight)
     return est.select(
         "po_id", "po_rev", "line_id", "supplier_id", "item_id", "order_date",
-        F.when(overdue, 1.0).otherwise(F.col("estimate")).alias("late_probability"),
+        F.col("late_share").alias("late_probability"),
         F.col("history_count").alias("history_orders"), "basis")
 
 

@@ -164,23 +164,53 @@ def spend(quantity: str = "ordered_qty", price: str = "price") -> Column:
     return F.coalesce(exact.cast("double"), units.cast("double") + rest.cast("double"))
 
 
-def benchmark_overspend(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
-    """What each supplier's orders of a family item cost above the peer benchmark, in money.
+def paid_lines(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    """The window's lines of family items that have a quantity and a price.
 
     Only lines of an order's last revision count, whatever its status, so that no revised order
-    is paid for twice. A saving is negative; an item without a benchmark has no overspend.
+    is paid for twice.
     """
     last = t.po_header.groupBy("po_id").agg(F.max("po_rev").alias("po_rev"))
     lines = restrict_items(order_lines(t, cfg), family_items(t.item_master, cfg))
-    sums = (lines.join(last, ["po_id", "po_rev"], "left_semi")
-            .where(F.col("ordered_qty").isNotNull() & F.col("price").isNotNull())
-            .groupBy("item_id", "supplier_id")
+    return (lines.join(last, ["po_id", "po_rev"], "left_semi")
+            .where(F.col("ordered_qty").isNotNull() & F.col("price").isNotNull()))
+
+
+def benchmark_overspend(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    """What each supplier's orders of a family item cost above the peer benchmark, in money.
+
+    Covers :func:`paid_lines`. A saving is negative; an item without a benchmark has no overspend.
+    """
+    sums = (paid_lines(t, cfg).groupBy("item_id", "supplier_id")
             .agg(F.sum("ordered_qty").cast("decimal(30,6)").alias("quantity"), spend().alias("spend")))
     over = F.col("spend") - F.col("quantity").cast("double") * F.col("benchmark")
     return (sums.join(price_benchmarks(t, cfg).select("item_id", "benchmark"), "item_id", "left")
             .select("item_id", "supplier_id", "quantity", "spend", "benchmark", round_half_away(over, 6).alias("overspend")))
 
 
+def supplier_loss_impact(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
+    """What losing each supplier would mean: items nobody else sells, and the cost of buying the rest elsewhere.
+
+    Covers :func:`paid_lines`. The alternative for an item is the lowest latest price of another
+    supplier: the item's lowest, or for the supplier that asks it, the lowest of all others.
+    """
+    offers = latest_prices(t, cfg).where("supplier_id is not null and price is not null").select("item_id", "supplier_id", "price")
+    lowest = offers.groupBy("item_id").agg(F.min(F.struct("price", "supplier_id")).alias("lowest"))
+    ranked = (offers.join(lowest, "item_id").groupBy("item_id", "lowest")
+              .agg(F.min(F.when(F.col("supplier_id") != F.col("lowest.supplier_id"), F.col("price"))).alias("next")))
+    other = F.when(F.col("supplier_id") == F.col("lowest.supplier_id"), F.col("next")).otherwise(F.col("lowest.price"))
+    lines = (paid_lines(t, cfg).where("supplier_id is not null").join(ranked, "item_id", "left").withColumn("other", other)
+             .withColumns({"sole_item": F.when(F.col("other").isNull(), F.col("item_id")),
+                           "sole_price": F.when(F.col("other").isNull(), F.col("price")),
+                           "open_price": F.when(F.col("other").isNotNull(), F.col("price"))}))
+    sums = lines.groupBy("supplier_id").agg(
+        F.count_distinct("item_id").alias("items"), F.count_distinct("sole_item").alias("sole_items"), spend().alias("spend"),
+        spend(price="sole_price").alias("sole_spend"), (spend(price="other") - spend(price="open_price")).alias("switch_cost"))
+    return sums.select("supplier_id", "items", "sole_items", round_half_away(F.col("spend"), 6).alias("spend"),
+                       round_half_away(F.coalesce("sole_spend", F.lit(0.0)), 6).alias("sole_spend"),
+                       round_half_away(F.col("switch_cost"), 6).alias("switch_cost"))
+
+
 def price_anomalies(t: SourceTables, cfg: ScorecardConfig, limit: float = 5.0, least_spread: float = 0.02,
                     accuracy: int = 1000) -> DataFrame:
     """Ordered prices that are unusual for how much the item's prices vary.

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vendorlens.config import ScorecardConfig, latest_order_date
 from vendorlens.plans import (
-    activity, backlog, checks, forecast, ingest, jobs, lead_time, order_kinds, price, quality,
-    scorecard, sourcing,
+    activity, backlog, checks, forecast, ingest, jobs, lead_time, lots, order_kinds, price, promises,
+    quality, scorecard, sourcing,
 )
-from vendorlens.sources.readers import SourceTables, read_items, read_po_headers
+from vendorlens.sources import schemas
+from vendorlens.sources.readers import SourceTables, read_items, read_po_headers, read_table
 from vendorlens.sources.files import export_version, file_system
 from vendorlens.sources.sinks import table_path, write_report
 from vendorlens.streaming import jobs as stream_jobs
@@ -62,6 +63,7 @@ sole_source_items = report(price.sole_source_items)
 price_history_monthly = report(price.price_history_monthly)
 price_anomalies = report(price.price_anomalies)
 benchmark_overspend = report(price.benchmark_overspend)
+supplier_loss_impact = report(price.supplier_loss_impact)
 order_kind_comparison = report(order_kinds.order_kind_comparison)
 
 # Lead-time factor
@@ -77,7 +79,16 @@ unreceived_order_items = report(lead_time.unreceived_order_items)
 return_rates = report(lead_time.return_rates)
 approx_lead_day_quantiles = report(lead_time.approx_lead_day_quantiles)
 
+
+def on_time_in_full(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
+    """See :func:`promises.on_time_in_full`; also reads ``order_promise.parquet``."""
+    t, cfg = load(spark, source, as_of)
+    promised = read_table(spark, f"{source}/order_promise.parquet", schemas.ORDER_PROMISE, "order_promise")
+    return promises.on_time_in_full(t, promised, cfg)
+
+
 # Quality factor
+job_lot_trace = report(lots.job_lot_trace)
 dock_receipts = report(quality.dock_receipts)
 inspection_lot_quantities = report(quality.inspection_lot_quantities)
 passed_lot_quantities = report(quality.passed_lot_quantities)

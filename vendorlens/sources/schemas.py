@@ -65,6 +65,15 @@ MOVEMENT = StructType([
     StructField("entered_at", TimestampType()),
 ])
 
+# Delivery dates that suppliers gave for an item of an order, one row each time they gave one.
+ORDER_PROMISE = StructType([
+    StructField("promise_id", LongType()),
+    StructField("po_id", StringType()),
+    StructField("item_id", StringType()),
+    StructField("promised_date", DateType()),
+    StructField("stated_at", TimestampType()),
+])
+
 # Order lines with their header's supplier and date, as text exports deliver them.
 ORDER_RECORD = StructType([
     StructField("po_id", StringType()),
