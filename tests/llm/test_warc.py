@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from vendorlens.llm.warc import archive, digest, members, record, records
+from vendorlens.llm.warc import archive, digest, members, read_archives, record, records
 
 
 def test_round_trip(spark, tmp_path):
@@ -42,6 +42,26 @@ def test_damage_is_noticed():
         list(records(io.BytesIO(good[:-9])))
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # made up by the rules of the format: no block digest, other letter case, a folded field, a record about the crawl
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>a\r\n\r\nb</p>"
+    head = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n"
+    info = head % b"warcinfo" + b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
+    answer = (head % b"response" + b"warc-target-uri:http://example.org/\r\nX-Note: a\r\n b\r\n"
+              b"Content-Type: application/http; msgtype=response\r\ncontent-length: %d\r\n\r\n" % len(page) + page + b"\r\n\r\n")
+    path = tmp_path / "other.warc.gz"
+    path.write_bytes(gzip.compress(info) + gzip.compress(answer))
+    row, = read_archives(spark.createDataFrame([(str(path),)], "path string"), f"file://{tmp_path}").collect()
+    payload = b"<p>a\r\n\r\nb</p>"
+    assert (row.page_id, row.url, row.payload_bytes, row.record_type) == (None, "http://example.org/", len(payload), "response")
+    assert bytes(row.payload) == payload and row.payload_digest == digest(payload)
+
+
+def test_records_state_what_the_format_requires():
+    fields, _ = next(records(io.BytesIO(record(1, "u", b"x", digest(b"x")))))
+    assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= fields.keys()
+
+
 def test_empty_table(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert archive(none, f"file://{tmp_path}/warc").count() == 0

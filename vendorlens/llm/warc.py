@@ -10,6 +10,7 @@ repeated task replaces its file and no reader sees half a file.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -32,15 +33,23 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id, url: str | None, payload: bytes, payload_digest: str, refers_to=None) -> bytes:
+def now() -> str:
+    """The time in UTC, as records state it."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def record(page_id, url: str | None, payload: bytes, payload_digest: str, refers_to=None, written: str | None = None) -> bytes:
     """One record as a gzip member. With ``refers_to`` it is a revisit and leaves the payload out.
 
-    Page ids stand in record ids and in fields of their own. Line ends in a url are escaped.
+    The payload stands behind the head of a web server's response. Page ids stand in record ids and
+    in fields of their own. Line ends in a url are escaped.
     """
     revisit = refers_to is not None
-    block = b"" if revisit else payload
+    answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    block = b"" if revisit else answer.encode() + payload
     name = uuid.uuid5(uuid.NAMESPACE_OID, f"page {page_id} {url}")
     fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:uuid:{name}>",
+              "WARC-Date": written or now(), "Content-Type": "application/http;msgtype=response",
               "WARC-Target-URI": (url or "").replace("\r", "%0D").replace("\n", "%0A"),
               "WARC-Payload-Digest": f"sha1:{payload_digest}", "WARC-Block-Digest": f"sha1:{digest(block)}",
               "WARC-Page-ID": "" if page_id is None else page_id, "WARC-Payload-Length": len(payload)}
@@ -67,19 +76,30 @@ def members(stream: BinaryIO) -> Iterator[bytes]:
         waiting = waiting or stream.read(READ_BYTES)
 
 
+def _as_stated(stated: str, block: bytes) -> bool:
+    """Whether a block has the SHA-1 digest stated for it, in base32 or hexadecimal; other kinds aren't checked."""
+    kind, _, value = stated.partition(":")
+    return kind.lower() != "sha1" or value.upper() in (digest(block), hashlib.sha1(block).hexdigest().upper())
+
+
 def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """``(fields, block)`` of every record; raises if its length or digest is not as it says."""
+    """``(fields, payload)`` of every record, with field names in lower case.
+
+    Of a web server's response the payload is what follows its head, as stored: nothing is unpacked.
+    Raises if a record's length is not as it says, or its digest, where it has one.
+    """
     for member in members(stream):
         head, _, rest = member.partition(RECORD_END)
-        version, *lines = head.decode().split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines)
-        length = int(fields["Content-Length"])
+        version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+        fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        length = int(fields["content-length"])
         block = rest[:length]
         if not version.startswith("WARC/") or rest[length:] != RECORD_END:
-            raise ValueError(f"record {fields.get('WARC-Record-ID')} is not framed by its length")
-        if fields["WARC-Block-Digest"] != f"sha1:{digest(block)}":
-            raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
-        yield fields, block
+            raise ValueError(f"record {fields.get('warc-record-id')} is not framed by its length")
+        if not _as_stated(fields.get("warc-block-digest", ""), block):
+            raise ValueError(f"record {fields.get('warc-record-id')} does not match its digest")
+        web = fields.get("content-type", "").startswith("application/http") and block.startswith(b"HTTP/")
+        yield fields, block.partition(RECORD_END)[2] if web else block
 
 
 def with_references(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -102,6 +122,8 @@ def write_archives(rows: DataFrame, folder: str) -> DataFrame:
 
     Returns the list of archives, ``(path, records)``, itself stored in the folder.
     """
+    written = now()  # once, so that a repeated task writes the same records
+
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         target, root = fs.FileSystem.from_uri(folder)
         task = TaskContext.get()
@@ -112,7 +134,7 @@ def write_archives(rows: DataFrame, folder: str) -> DataFrame:
                     name = f"{root}/pages-{task.partitionId():05d}-{number:05d}.warc.gz"
                     draft = f"{name}.{task.taskAttemptId()}"
                     out, size, count = target.open_output_stream(draft, compression=None), 0, 0
-                size += out.write(data := record(page_id, url, payload, digest(payload), refers_to)) or len(data)
+                size += out.write(data := record(page_id, url, payload, digest(payload), refers_to, written)) or len(data)
                 count += 1
                 if size >= ARCHIVE_BYTES:
                     out.close()
@@ -135,7 +157,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Read archives listed by ``path`` from the file system of ``folder``, each in sequence.
 
     Returns ``(page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload)``;
-    ``payload`` is null for revisits. Lengths, framing and digests are verified.
+    ``payload`` is null for revisits. Lengths, framing and digests are verified. Archives by other
+    writers can be read, too: their pages have no page_id, and records about the crawl are left out.
     """
     number = lambda text: int(text) if text else None
 
@@ -145,12 +168,15 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         for path in (p for part in parts for p in part["path"]):
             rows, size = [], 0
             with source.open_input_stream(path, compression=None) as stream:
-                for f, block in records(stream):
-                    kind = f["WARC-Type"]
-                    rows.append((number(f["WARC-Page-ID"]), f["WARC-Target-URI"], int(f["WARC-Payload-Length"]),
-                                 f["WARC-Payload-Digest"].removeprefix("sha1:"), kind,
-                                 number(f.get("WARC-Refers-To-Page-ID")), block if kind == "response" else None))
-                    size += len(block)
+                for f, payload in records(stream):
+                    if (kind := f["warc-type"]) not in ("response", "resource", "revisit"):
+                        continue
+                    stated = f.get("warc-payload-digest", "")
+                    rows.append((number(f.get("warc-page-id")), f.get("warc-target-uri"),
+                                 int(f.get("warc-payload-length", len(payload))),
+                                 stated.removeprefix("sha1:") if stated.startswith("sha1:") else digest(payload), kind,
+                                 number(f.get("warc-refers-to-page-id")), None if kind == "revisit" else payload))
+                    size += len(payload)
                     if size > READ_BYTES * 16:
                         yield pd.DataFrame(rows, columns=names, dtype=object)
                         rows, size = [], 0
