@@ -20,7 +20,7 @@ def stock_flow(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     An item's stock is a line on which arrivals stand end to end, oldest first. A departure takes the
     span ``start`` to ``end`` that follows what was taken before. What exceeds the stock of its time
     is not on the line, so later arrivals don't make up for it: the shortage so far is the greatest
-    surplus of departures over arrivals until then. As arrivals come before departures on each day,
+    surplus of departures over arrivals until then. ``length`` holds a few arrivals of the item. As arrivals come before departures on each day,
     it follows from daily totals, and only a single day's entries are ever put in order together.
     """
     moves = t.movement.where(F.col("tran_date").isNotNull() & F.col("item_id").isNotNull() & (F.col("qty") > 0))
@@ -33,12 +33,16 @@ def stock_flow(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
         lot_key(F.col("note"), cfg.lot_delimiter).alias("lot"), F.coalesce(arrival, F.lit(False)).alias("arrives")), ["log_id"])
 
     total = lambda c: F.coalesce(F.sum(F.when(c, F.col("qty"))), F.lit(0)).cast(QUANTITY)
-    days = flow.groupBy("item_id", "tran_date").agg(total(F.col("arrives")).alias("came"), total(~F.col("arrives")).alias("went"))
+    days = flow.groupBy("item_id", "tran_date").agg(total(F.col("arrives")).alias("came"), total(~F.col("arrives")).alias("went"),
+                                                    F.count_if("arrives").alias("lots"))
     so_far = Window.partitionBy("item_id").orderBy("tran_date").rowsBetween(Window.unboundedPreceding, 0)
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    days = (days.withColumns({"came_by_then": F.sum("came").over(so_far), "went_by_then": F.sum("went").over(so_far)})
+    whole = Window.partitionBy("item_id")
+    length = F.ceil(F.try_divide(F.sum("came").over(whole), F.sum("lots").over(whole)) * STRETCH_ARRIVALS)
+    days = (days.withColumn("length", length.cast("decimal(30,0)"))
+            .withColumns({"came_by_then": F.sum("came").over(so_far), "went_by_then": F.sum("went").over(so_far)})
             .withColumn("shortage", F.greatest(F.lit(0), F.max(F.col("went_by_then") - F.col("came_by_then")).over(before)))
-            .select("item_id", "tran_date", F.col("came_by_then").cast(QUANTITY), "shortage",
+            .select("item_id", "tran_date", "length", F.col("came_by_then").cast(QUANTITY), "shortage",
                     (F.col("came_by_then") - F.col("came")).alias("came_before"),
                     (F.col("went_by_then") - F.col("went")).alias("went_before")))
 
@@ -50,7 +54,7 @@ def stock_flow(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
             .withColumn("end", F.when(F.col("arrives"), F.col("came_before") + F.col("reached")).otherwise(at(went)).cast(QUANTITY))
             .withColumn("start", F.when(F.col("arrives"), F.col("end") - F.col("qty")).otherwise(at(went - F.col("qty"))).cast(QUANTITY))
             .where("start < end")
-            .select("log_id", "item_id", "tran_date", "tran_type", "job_id", "lot", "arrives", "start", "end"))
+            .select("log_id", "item_id", "tran_date", "tran_type", "job_id", "lot", "arrives", "start", "end", "length"))
 
 
 def job_lot_trace(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
@@ -59,10 +63,7 @@ def job_lot_trace(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     One row per issue and lot. Issues and arrivals meet by overlapping spans of stock. An item's stock
     is cut into stretches that hold a few arrivals each, so a busy item is dealt to many tasks.
     """
-    flow = stock_flow(t, cfg)
-    stretch = flow.where("arrives").groupBy("item_id").agg(
-        F.ceil(F.max("end") / F.count("*") * STRETCH_ARRIVALS).cast("decimal(30,0)").alias("length"))
-    flow = flow.join(stretch, "item_id").withColumn(
+    flow = stock_flow(t, cfg).withColumn(
         "stretch", F.explode(F.expr("sequence(start div length, (end - 0.000001) div length)")))
     lots = flow.where("arrives").select("item_id", "stretch", "lot", F.col("start").alias("lot_start"), F.col("end").alias("lot_end"))
     issues = flow.where(~F.col("arrives") & (F.col("tran_type") == cfg.issue_type)).drop("lot", "arrives", "tran_type")
