@@ -1,6 +1,7 @@
 """Mixing: permutations, targets by direct filling, and the mix's totals."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -76,6 +77,14 @@ def test_blocks_hold_the_words_taken(spark):
     assert len({b.source for b in blocks if b.shard == 0}) > 1
 
 
+def test_slots_are_never_held_whole(spark):
+    """Slots grow with the corpus, so they meet their blocks in parts."""
+    blocks = mixed_blocks(documents(spark)[1], block_words=8)
+    blocks.collect()
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin"
+
+
 def test_long_text_is_cut_in_one_pass(spark):
     docs = spark.createDataFrame([(0, "a b", "s"), (1, " w\t\n" * 300_000, "s")], "doc_id long, text string, source string")
     blocks = mixed_blocks(docs)

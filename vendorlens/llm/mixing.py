@@ -160,8 +160,12 @@ def mixed_blocks(docs: DataFrame, block_words: int = 64, shard_slots: int = 4096
            .withColumn("piece", F.when(F.col("k") == 0, F.substr("piece", 2 * F.col("lead") + 1)).otherwise(F.col("piece")))
            .select("doc_id", "source", "first", F.expr(f"first div {block_words} + k").alias("block"),
                    F.trim(F.regexp_replace("piece", f"{SPACE}+", " ")).alias("piece")))
-    blocks = (cut.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("first", "doc_id", "piece"))).alias("parts"))
-              .select(F.col("source").alias("_source"), F.col("block").alias("_block"), "parts"))
-    return (drawn.join(blocks, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+    # Blocks stay where they are grouped: the join asks for the same three keys. The slots come to them in parts; they are
+    # packed small when shuffled, large once read, and not to be broadcast.
+    named, unnamed = F.coalesce("source", F.lit("")), F.col("source").isNull()
+    blocks = (cut.groupBy(named.alias("_named"), unnamed.alias("_unnamed"), F.col("block").alias("_block"))
+              .agg(F.sort_array(F.collect_list(F.struct("first", "doc_id", "piece"))).alias("parts")))
+    same = (named == F.col("_named")) & (unnamed == F.col("_unnamed")) & (F.col("block") == F.col("_block"))
+    return (drawn.hint("merge").join(blocks, same)
             .select("shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"),
                     F.array_join("parts.piece", " ").alias("text")))
