@@ -4,10 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from vendorlens.config import ScorecardConfig
 from vendorlens.functions.dates import compact_date
 from vendorlens.functions.scoring import lead_step
 from vendorlens.functions.text import lot_key
-from vendorlens.operators.filters import exclude_returns, returned_items
+from vendorlens.operators.filters import each_window, exclude_returns, returned_items, scoring_log
 from vendorlens.operators.stats import (
     group_median,
     group_position,
@@ -48,3 +49,17 @@ def test_text_and_dates(spark):
     assert [tuple(r) for r in out.collect()] == [
         ("RCV0001", dt.date(2024, 5, 1)), ("RCV0002", None), (None, None)]
     assert lead_step(18) == 2.0
+
+
+def test_rows_are_held_once_for_all_windows(spark):
+    """However many reporting dates have a window with a row, it is shuffled once."""
+    log = spark.createDataFrame(
+        [(n, dt.date(2026, 3, day), 12, "A", 1, "RCV", None, "S", "P", None) for n, day in ((1, 5), (1, 5), (2, 20))],
+        "log_id long, tran_date date, tran_type int, item_id string, qty int, loc_id string, to_loc string, "
+        "supplier_id string, po_id string, note string")
+    ends = [dt.date(2026, 2, 28), dt.date(2026, 3, 10), dt.date(2026, 3, 31), dt.date(2026, 6, 10)]
+    rows = scoring_log(log, ScorecardConfig(ends[-1]).with_dates(ends, known_only=True))
+    assert {r.log_id: r.windows for r in rows.collect()} == {1: ends[1:3], 2: ends[2:]}
+    assert rows.count() == 2
+    assert sorted((r.log_id, r.as_of) for r in each_window(rows).collect()) == [
+        (1, ends[1]), (1, ends[2]), (2, ends[2]), (2, ends[3])]

@@ -22,7 +22,7 @@ class ScorecardConfig:
     window; there is no upper bound unless ``known_only`` is set.
 
     With ``dates`` the scorecards are computed for all of these reporting dates in one pass over the
-    tables: every row joins each window that holds it, and results carry their date as ``as_of``.
+    tables: every row carries the windows that hold it, and results carry their date as ``as_of``.
     """
 
     as_of: dt.date
@@ -70,6 +70,11 @@ class ScorecardConfig:
         """Columns that every grouping and join adds: the reporting date when there are several."""
         return ["as_of"] if self.dates else []
 
+    @property
+    def held(self) -> list[str]:
+        """Column that rows carry until they are grouped by ``by``: the reporting dates whose windows hold them."""
+        return ["windows"] if self.dates else []
+
     @property
     def lead_step(self) -> float:
         """Days per point of the timeliness score."""

@@ -17,10 +17,10 @@ from vendorlens.functions.text import has_prefix, has_suffix
 def trailing_window(df: DataFrame, cfg: ScorecardConfig, day: str, entered: str | None = None) -> DataFrame:
     """Rows whose ``day`` lies in the trailing window, which ``cfg`` may close at the reporting date.
 
-    With several reporting dates, one row for each window that holds the row, told by ``as_of``;
-    rows that carry ``as_of`` already went through here. ``entered`` names the time a row was keyed in.
+    With several reporting dates, ``windows`` lists those whose windows hold the row; rows that carry
+    it already went through here. ``entered`` names the time a row was keyed in.
     """
-    if "as_of" in df.columns:
+    if "windows" in df.columns:
         return df
     day = F.col(day)
 
@@ -38,7 +38,23 @@ def trailing_window(df: DataFrame, cfg: ScorecardConfig, day: str, entered: str
     if cfg.known_only:
         span &= day <= F.lit(cfg.dates[-1])
     ends = F.array(*map(F.lit, cfg.dates))
-    return df.where(span).withColumn("as_of", F.explode(F.filter(ends, holds)))
+    return df.where(span).withColumn("windows", F.filter(ends, holds)).where(F.size("windows") > 0)
+
+
+def each_window(df: DataFrame) -> DataFrame:
+    """One row for each window that holds a row, told by ``as_of``.
+
+    To be called where rows are grouped next: until then they are shuffled and joined once, not once a window.
+    """
+    return df.select("*", F.explode("windows").alias("as_of")).drop("windows") if "windows" in df.columns else df
+
+
+def join_in_window(df: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join of rows that lie in the same window."""
+    if "windows" not in df.columns:
+        return df.join(other, on)
+    both = df.join(other.withColumnRenamed("windows", "_windows"), on)
+    return both.withColumn("windows", F.array_intersect("windows", "_windows")).drop("_windows").where(F.size("windows") > 0)
 
 
 def qualifying_orders(headers: DataFrame, cfg: ScorecardConfig) -> DataFrame:
@@ -86,14 +102,21 @@ def transfers(movements: DataFrame, from_loc: str, to_loc: str, cfg: ScorecardCo
         & (F.col("to_loc") == to_loc)), cfg, "tran_date", "entered_at")
 
 
-def returned_items(tracked: DataFrame, qty: str = "received_qty", by: list[str] = []) -> DataFrame:
-    """Distinct (po_id, item_id) pairs with a receipt below zero, for each value of ``by``."""
-    return tracked.where(F.col(qty) < 0).select(*by, "po_id", "item_id").distinct()
+def returned_items(tracked: DataFrame, qty: str = "received_qty") -> DataFrame:
+    """Distinct (po_id, item_id) pairs with a receipt below zero, and with several windows, those that hold one."""
+    below = tracked.where(F.col(qty) < 0)
+    if "windows" in tracked.columns:
+        return below.groupBy("po_id", "item_id").agg(F.flatten(F.collect_set("windows")).alias("_returned"))
+    return below.select("po_id", "item_id").distinct()
 
 
 def exclude_returns(tracked: DataFrame, returned: DataFrame) -> DataFrame:
-    """Drop every row of an (po_id, item_id) pair listed in ``returned``."""
-    return tracked.join(returned, returned.columns, "left_anti")
+    """Drop every row of an (po_id, item_id) pair listed in ``returned``, from the windows listed there."""
+    if "windows" in tracked.columns:
+        left = F.when(F.col("_returned").isNull(), F.col("windows")).otherwise(F.array_except("windows", "_returned"))
+        return (tracked.join(returned, ["po_id", "item_id"], "left").withColumn("windows", left).drop("_returned")
+                .where(F.size("windows") > 0))
+    return tracked.join(returned, ["po_id", "item_id"], "left_anti")
 
 
 def restrict_items(df: DataFrame, items: DataFrame) -> DataFrame:
@@ -122,7 +145,6 @@ def scoring_log(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
         movements = trailing_window(movements, cfg, "tran_date", "entered_at")
     rows = movements.where(wanted).select("log_id", F.struct(*cols).alias("entry"))
     rows = rows.dropDuplicates(["log_id"]).select("log_id", *[F.col("entry")[c].alias(c) for c in cols])
-    # with several dates, copies are gone before an entry joins each of its windows
     return trailing_window(rows, cfg, "tran_date", "entered_at") if cfg.dates else rows
 
 

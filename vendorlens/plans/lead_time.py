@@ -18,8 +18,10 @@ from vendorlens.functions.numeric import to_units, trunc_long
 from vendorlens.functions.scoring import lead_deviation, receipt_score, timeliness_points
 from vendorlens.operators.dedup import distinct_entries
 from vendorlens.operators.filters import (
+    each_window,
     exclude_returns,
     family_items,
+    join_in_window,
     receipts,
     restrict_items,
     returned_items,
@@ -34,7 +36,7 @@ ORDER_KEY = ["po_id", "order_date", "supplier_id", "item_id"]
 
 def po_item_totals(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Ordered and received totals (truncated to integers) and mean line price per order total."""
-    return (order_lines(t, cfg).groupBy(*cfg.by, *ORDER_KEY)
+    return (order_lines(t, cfg).groupBy(*cfg.held, *ORDER_KEY)
             .agg(trunc_long(F.sum("ordered_qty")).alias("ordered"),
                  trunc_long(F.sum("received_qty")).alias("received"),
                  F.avg("price").alias("avg_price")))
@@ -43,15 +45,15 @@ def po_item_totals(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 def window_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Receipt entries in the window, one per log entry, with the columns the plan needs."""
     return distinct_entries(
-        receipts(t.movement, cfg).select(*cfg.by, "log_id", "po_id", "item_id", "tran_date", "qty"),
-        [*cfg.by, "log_id"])
+        receipts(t.movement, cfg).select(*cfg.held, "log_id", "po_id", "item_id", "tran_date", "qty"),
+        ["log_id"])
 
 
 def matched_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Each receipt paired with every order total of its (po_id, item_id), revision ignored."""
-    joined = window_receipts(t, cfg).join(po_item_totals(t, cfg), [*cfg.by, "po_id", "item_id"])
+    joined = join_in_window(window_receipts(t, cfg), po_item_totals(t, cfg), ["po_id", "item_id"])
     return joined.select(
-        *cfg.by, "log_id", "po_id", "order_date", "supplier_id", "item_id", "ordered",
+        *cfg.held, "log_id", "po_id", "order_date", "supplier_id", "item_id", "ordered",
         F.col("tran_date").alias("received_date"),
         trunc_long(F.col("qty")).alias("received_qty"),
         lead_days(F.col("tran_date"), F.col("order_date")).alias("lead_days"))
@@ -71,7 +73,7 @@ def _scored_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     # to drop) as one partially aggregated row per pair, and the anti join runs on the matched
     # receipts' own (po_id, item_id) partitioning, which adaptive execution can split when
     # one order and item is very large.
-    returns = returned_items(window_receipts(t, cfg).withColumn("received_qty", trunc_long(F.col("qty"))), by=cfg.by)
+    returns = returned_items(window_receipts(t, cfg).withColumn("received_qty", trunc_long(F.col("qty"))))
     kept = exclude_returns(matched_receipts(t, cfg), returns)
     z = lead_deviation(F.col("lead_days"), cfg.target_days, cfg.lead_step)
     return kept.withColumns({
@@ -88,7 +90,7 @@ def receipt_lead_scores(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def _po_units(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     scored = _scored_receipts(t, cfg).withColumn("u", to_units(F.col("score"), SCORE_PLACES))
-    return (scored.groupBy(*cfg.by, "po_id", "supplier_id", "item_id")
+    return (each_window(scored).groupBy(*cfg.by, "po_id", "supplier_id", "item_id")
             .agg(F.count("*").alias("receipts"), F.sum("u").alias("po_units")))
 
 

@@ -15,6 +15,7 @@ from vendorlens.functions.scoring import price_score
 from vendorlens.functions.text import has_prefix
 from vendorlens.operators.dedup import distinct_entries
 from vendorlens.operators.filters import (
+    each_window,
     family_items,
     inventory_lines,
     qualifying_orders,
@@ -39,9 +40,8 @@ def order_lines(t: SourceTables, cfg: ScorecardConfig, windowed: bool = True) ->
     else:
         heads = t.po_header.where(F.col("po_status").isin(*cfg.po_statuses)
                                   & has_prefix(F.col("po_id"), *cfg.po_prefixes))
-    by = cfg.by if windowed else []
-    heads = distinct_entries(heads.select(*by, "po_id", "po_rev", "supplier_id", "order_date"),
-                             [*by, "po_id", "po_rev"])
+    heads = distinct_entries(heads.select(*(cfg.held if windowed else []), "po_id", "po_rev", "supplier_id", "order_date"),
+                             ["po_id", "po_rev"])
     # Line values travel as one struct through deduplication, so the price and lead-time
     # factors plan the same scan and shuffle of the lines and Spark reuses it.
     values = ["item_id", "ordered_qty", "received_qty", "price"]
@@ -71,7 +71,10 @@ def newest_line(lines: DataFrame, keys: list[str], extra: list[str] = ()) -> Dat
 def newest_prices(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Each supplier's latest price for each family item, rounded to 3 places, however high."""
     lines = restrict_items(order_lines(t, cfg), family_items(t.item_master, cfg))
-    return newest_line(lines, [*cfg.by, "item_id", "supplier_id"]).select(
+    newest = newest_line(lines, [*cfg.held, "item_id", "supplier_id"])
+    if cfg.dates:
+        newest = each_window(newest).groupBy(*cfg.by, "item_id", "supplier_id").agg(F.max("newest").alias("newest"))
+    return newest.select(
         *cfg.by, "item_id", "supplier_id",
         F.round(F.col("newest.price"), PRICE_PLACES).alias("price"),
         F.col("newest.order_date").alias("order_date"),

@@ -25,6 +25,7 @@ from vendorlens.operators.dedup import distinct_entries
 from vendorlens.operators.filters import (
     active_items,
     dock_receipts as dock_receipt_rows,
+    each_window,
     family_items,
     restrict_items,
     trailing_window,
@@ -42,44 +43,60 @@ QTY_SUM = "decimal(30,6)"
 def dock_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Receipts at the dock of active items carrying a lot number, one row per log entry."""
     rows = dock_receipt_rows(t.movement, cfg).select(
-        *cfg.by, "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
-    return restrict_items(distinct_entries(rows, [*cfg.by, "log_id"]), active_items(t.item_master, cfg)) \
-        .select(*cfg.by, "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
+        *cfg.held, "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
+    return restrict_items(distinct_entries(rows, ["log_id"]), active_items(t.item_master, cfg)) \
+        .select(*cfg.held, "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
 
 
-def lot_quantities(rows: DataFrame, lot: F.Column, out: str, by: list[str]) -> DataFrame:
-    """Sum of ``qty`` per (lot, item) and value of ``by``, each log entry counted once."""
+def lot_quantities(rows: DataFrame, lot: F.Column, out: str, held: list[str]) -> DataFrame:
+    """Sum of ``qty`` per (lot, item), each log entry counted once.
+
+    With several windows, a list of sums: one for each set of windows that holds entries of the lot.
+    """
     # Copies collapse in a hash aggregate that combines map-side; the sum is then partial too.
-    deduped = distinct_entries(rows.select(*by, "log_id", "item_id", "qty", "note"), [*by, "log_id"])
-    return deduped.withColumn("lot", lot).groupBy(*by, "lot", "item_id").agg(F.sum("qty").cast(QTY_SUM).alias(out))
+    deduped = distinct_entries(rows.select(*held, "log_id", "item_id", "qty", "note"), ["log_id"])
+    sums = deduped.withColumn("lot", lot).groupBy(*held, "lot", "item_id").agg(F.sum("qty").cast(QTY_SUM).alias(out))
+    if not held:
+        return sums
+    return sums.groupBy("lot", "item_id").agg(F.collect_list(F.struct("windows", F.col(out).alias("qty"))).alias(out))
+
+
+def lots_of_each_window(lots: DataFrame) -> DataFrame:
+    """One row for each window that holds a lot's receipt, an inspection and a pass, with the quantities in it."""
+    def total(name: str):
+        inside = F.filter(name, lambda part: F.array_contains(part["windows"], F.col("as_of")))
+        add = lambda done, part: (done + F.coalesce(part["qty"], F.lit(0))).cast(QTY_SUM)
+        return F.when(F.size(inside) > 0, F.aggregate(inside, F.lit(0).cast(QTY_SUM), add))
+    each = each_window(lots).withColumns({name: total(name) for name in ("inspected_qty", "passed_qty")})
+    return each.where("inspected_qty is not null and passed_qty is not null")
 
 
 def inspection_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Quantity sent from the dock to inspection per lot (note before its first pipe) and item."""
     rows = transfers(t.movement, cfg.dock_loc, cfg.inspect_loc, cfg)
-    return lot_quantities(rows, lot_key(F.col("note"), cfg.lot_delimiter), "inspected_qty", cfg.by)
+    return lot_quantities(rows, lot_key(F.col("note"), cfg.lot_delimiter), "inspected_qty", cfg.held)
 
 
 def passed_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Quantity released from inspection as passed per lot note (suffix kept) and item."""
     rows = transfers(t.movement, cfg.inspect_loc, cfg.pass_loc, cfg)
-    return lot_quantities(rows, F.col("note"), "passed_qty", cfg.by)
+    return lot_quantities(rows, F.col("note"), "passed_qty", cfg.held)
 
 
 def inspected_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Each dock receipt whose note is an inspected lot, with the lot's inspected quantity."""
     t = with_scoring_log(t, cfg)
-    rec = dock_receipts(t, cfg).select(*cfg.by, "log_id", "supplier_id", "item_id",
+    rec = dock_receipts(t, cfg).select(*cfg.held, "log_id", "supplier_id", "item_id",
                                        F.col("note").alias("lot"))
-    return rec.join(inspection_lot_quantities(t, cfg), [*cfg.by, "lot", "item_id"]).select(
-        *cfg.by, "log_id", "supplier_id", "item_id", "lot", "inspected_qty")
+    return rec.join(inspection_lot_quantities(t, cfg), ["lot", "item_id"]).select(
+        *cfg.held, "log_id", "supplier_id", "item_id", "lot", "inspected_qty")
 
 
 def passed_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Inspected lots with their passed quantity; lots with no pass drop out."""
     t = with_scoring_log(t, cfg)
-    return inspected_lots(t, cfg).join(passed_lot_quantities(t, cfg), [*cfg.by, "lot", "item_id"]).select(
-        *cfg.by, "log_id", "supplier_id", "item_id", "lot", "inspected_qty", "passed_qty")
+    return inspected_lots(t, cfg).join(passed_lot_quantities(t, cfg), ["lot", "item_id"]).select(
+        *cfg.held, "log_id", "supplier_id", "item_id", "lot", "inspected_qty", "passed_qty")
 
 
 def _rates(lots: DataFrame, by: list[str] = []) -> DataFrame:
@@ -117,7 +134,8 @@ def quality_benchmarks(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 def _family_rates(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     t = with_scoring_log(t, cfg)
     # Benchmarks are per item, so restricting to family items first changes no family score.
-    rates = restrict_items(_rates(passed_lots(t, cfg), cfg.by), family_items(t.item_master, cfg))
+    lots = passed_lots(t, cfg)
+    rates = restrict_items(_rates(lots_of_each_window(lots) if cfg.dates else lots, cfg.by), family_items(t.item_master, cfg))
     rates = with_peer_stats(rates, [*cfg.by, "item_id"], "rate_units", _RATE_SCALE).withColumnsRenamed(
         {"min_v": "min_rate", "max_v": "max_rate", "median_v": "median_rate"})
     return rates.withColumn("r", F.col("rate_units") / F.lit(_RATE_SCALE))

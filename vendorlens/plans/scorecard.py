@@ -8,13 +8,14 @@ never matches in these joins and so never reaches a scorecard.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vendorlens.config import ScorecardConfig
 from vendorlens.functions.numeric import round_half_away, to_units
 from vendorlens.functions.scoring import total_score
-from vendorlens.operators.filters import with_scoring_log
+from vendorlens.operators.filters import family_items, restrict_items, with_scoring_log
 from vendorlens.plans import lead_time, price, quality
 from vendorlens.sources.readers import SourceTables
 
@@ -22,7 +23,14 @@ PAIR = ["item_id", "supplier_id"]
 
 
 def shared_inputs(t: SourceTables, cfg: ScorecardConfig) -> SourceTables:
-    """The tables with the stock log narrowed to the one deduplicated slice all factors read."""
+    """The tables with the stock log narrowed to the one deduplicated slice all factors read.
+
+    With several reporting dates, a row counts in every window that holds it. All factors score family
+    items only, each against its own peers, so the rows of other items are left out before that.
+    """
+    if cfg.dates and not t.log_sliced:
+        family = family_items(t.item_master, cfg)
+        t = replace(t, po_line=restrict_items(t.po_line, family), movement=restrict_items(t.movement, family))
     return with_scoring_log(t, cfg)
 
 
