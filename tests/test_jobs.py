@@ -125,6 +125,15 @@ def test_ingest_fails_on_mistyped_column(spark):
         ingest.ingest_item_master(spark, path, path + "_out", path + "_bad")
 
 
+def test_copies_are_removed_after_the_shuffle(spark):
+    """A task that reads a large file passes its rows on; none are sorted or grouped before they are shuffled."""
+    log = spark.createDataFrame([(1, "A", "x"), (1, "A", "x"), (2, "B", None)], "log_id long, item_id string, note string")
+    judged = ingest.judged_movements(log.withColumn("tran_date", F.lit("2026-01-05").cast("date")))
+    assert sorted(r.log_id for r in judged.collect()) == [1, 2]
+    plan = judged._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning(log_id", 1)
+    assert "Aggregate" in plan[0] and "Aggregate" not in plan[1] and "Sort" not in plan[1]
+
+
 def test_quarantine_gets_reasons(spark, odd):
     base = _scratch()
     runs.ingest_po_lines(spark, odd, target=f"{base}/clean", quarantine=f"{base}/bad")

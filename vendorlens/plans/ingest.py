@@ -25,6 +25,15 @@ def _reasons(checks: dict[str, Column]) -> Column:
     return F.nullif(F.concat_ws(";", *parts), F.lit(""))
 
 
+def _once(export: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of an export without copies.
+
+    Removing copies sorts whole rows. They are shuffled before that, so that a task sorts one partition
+    of the export and not all that it has read, which can be a large file.
+    """
+    return distinct_entries(export.repartition(*key), key)
+
+
 def judged_items(items: DataFrame) -> DataFrame:
     """Items once each, with the ``reason`` why a row can't be used."""
     rows = distinct_entries(items, ["item_id", "item_type", "item_status", "description"])
@@ -33,14 +42,14 @@ def judged_items(items: DataFrame) -> DataFrame:
 
 def judged_po_headers(headers: DataFrame) -> DataFrame:
     """Order revisions once each, with the ``reason`` why a row can't be used."""
-    rows = distinct_entries(headers, ["po_id", "po_rev"])
+    rows = _once(headers, ["po_id", "po_rev"])
     return rows.withColumn("reason", _reasons({"null supplier_id": F.col("supplier_id").isNull(),
                                                "null order_date": F.col("order_date").isNull()}))
 
 
 def judged_po_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Order lines once each, with the ``reason`` why a row can't be used."""
-    rows = distinct_entries(lines, ["po_id", "po_rev", "line_id"])
+    rows = _once(lines, ["po_id", "po_rev", "line_id"])
     known = headers.select("po_id", "po_rev").distinct().withColumn("_known", F.lit(True))
     rows = rows.join(known, ["po_id", "po_rev"], "left")
     return rows.select(*lines.columns, _reasons({
@@ -51,7 +60,7 @@ def judged_po_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def judged_movements(movements: DataFrame) -> DataFrame:
     """Log entries once each, with the ``reason`` why a row can't be used."""
-    rows = distinct_entries(movements, ["log_id"])
+    rows = _once(movements, ["log_id"])
     return rows.withColumn("reason", _reasons({"null tran_date": F.col("tran_date").isNull(),
                                                "null item_id": F.col("item_id").isNull()}))
 
