@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -72,3 +73,14 @@ def test_equals_whole_texts(spark, both, monkeypatch):
 
 def test_no_rows(spark):
     assert alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_remembered_words_are_small(both):
+    both.learn({" first"})  # what tokenizers set up at first use is not a word's
+    rng = random.Random(3)
+    words = {" " + "".join(rng.choices("abdeilnorst", k=8)) for _ in range(20_000)}  # made up for the test
+    tracemalloc.start()
+    both.learn(words)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held / len(words) < 250

@@ -4,8 +4,8 @@ Where tokens of both end at the same byte of a text, the text is cut; the tokens
 group and are linked. How many documents link two ids tells which ids stand for each other, as needed to
 carry embeddings or logits from one vocabulary to the other.
 
-Both libraries report which stretch of the text a token covers. These spans are the coarse cuts. Tokens
-that end inside a character, and single bytes, have no span of their own and are placed by their bytes.
+A token ends where its bytes do, also inside a character. So the ends are sums of the lengths of both
+vocabularies' entries, once these are known to give back the text.
 
 Neither tokenizer joins anything across a lone space between words. So texts are taken apart there, every
 different word is tokenized and aligned once a batch, and a document adds up its words. The corpus is
@@ -20,7 +20,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,20 +32,11 @@ from vendorlens.sources.sinks import ensure_checkpoint_dir
 WORD_BREAK = re.compile(r"(?<=\S)(?= \S)")
 # Words that a task remembers, and id pairs whose counts it holds at a time.
 MOST_WORDS, MOST_PAIRS = 600_000, 2_000_000
-DOCUMENTS_A_STEP = 500
+# Documents are added up together until they have so many characters.
+CHARACTERS_A_STEP = 1_000_000
 SPACE = "▁"
 
 
-class Word(NamedTuple):
-    """A word's tokens: how many, their groups as text, and a code for each link."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: np.ndarray
-
-
 def _byte_letters() -> dict[str, int]:
     """The letter for each byte in byte-level vocabularies: itself if visible, else one from 256 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -60,7 +50,12 @@ def _words(text: str) -> list[str]:
 
 
 class Aligner:
-    """Both tokenizers, and the words that they have aligned."""
+    """Both tokenizers, and the words that they have aligned.
+
+    ``known`` gives a word's number, or -1 if the tokens don't give it back. By that number, ``counts`` has its
+    tokens of A and B, groups and links, ``groups`` its groups as text, and ``links`` from ``link_start`` on its
+    links: A's id above the lowest ``bits``, B's in them. Plain arrays keep a remembered word small.
+    """
 
     def __init__(self, byte_bpe: str, pieces: str):
         self.a, self.b = Tokenizer.from_file(byte_bpe), SentencePieceProcessor(model_file=pieces)
@@ -70,69 +65,73 @@ class Aligner:
         self.bytes_a = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
-        self.single_byte = np.array([self.b.is_byte(i) for i in range(self.b.vocab_size())])
-        self.known: dict[str, Word | None] = {}
+        self.length_a, self.length_b = (np.array([len(x) for x in of]) for of in (self.bytes_a, self.bytes_b))
+        self.bits = len(self.bytes_b).bit_length()
+        # every id as text within a group, and at the end of its tokenizer's part
+        self.shown = [b"%d%c" % (i, c) for of, marks in ((self.bytes_a, b",|"), (self.bytes_b, b",;")) for i in range(len(of)) for c in marks]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.groups: list[bytes] = []
+        self.counts, self.links, self.link_start = np.zeros((0, 4), np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def learn(self, words: set[str]) -> None:
         """Align the words not yet known."""
         if len(self.known) > MOST_WORDS:
-            self.known = {}
-        fresh = [w for w in words if w not in self.known]
+            self._forget()
+        fresh = list(words.difference(self.known))
+        found = [(self.counts, self.links)]
         # blanks at the end of a text would join those of a following word
-        self._align([w for w in fresh if not w[-1].isspace()])
+        self._align([w for w in fresh if not w[-1].isspace()], found)
         for word in fresh:
             if word[-1].isspace():
-                self._align([word])
+                self._align([word], found)
+        self.counts, self.links = map(np.concatenate, zip(*found))
+        self.link_start = np.cumsum(self.counts[:, 3], dtype=np.int64) - self.counts[:, 3]
 
-    def _align(self, words: list[str]) -> None:
+    def _align(self, words: list[str], found: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Align words as one text. If the tokens don't give it back, halve it to find the words at fault."""
         if not words:
             return
         text = "".join(words)
         data = text.encode()
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        ids_a, ids_b = a.ids, [p.id for p in b]
-        bytes_a, bytes_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if b"".join(bytes_a) != data or b"".join(bytes_b) != data:
+        ids_a, ids_b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
+        if b"".join([self.bytes_a[i] for i in ids_a]) != data or b"".join([self.bytes_b[i] for i in ids_b]) != data:
             if len(words) == 1:
-                self.known[text] = None
+                self.known[text] = -1
             else:
-                self._align(words[:len(words) // 2])
-                self._align(words[len(words) // 2:])
+                self._align(words[:len(words) // 2], found)
+                self._align(words[len(words) // 2:], found)
             return
-        # Coarse cuts are the ends of spans. A token that ends inside a character shares it with the
-        # next one's span, and single bytes may have none: those end where their bytes do.
-        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        place = np.r_[0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))]
-        spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(ids_a)).reshape(-1, 2)
-        inside = np.r_[spans[1:, 0] < spans[:-1, 1], False]
-        ends_a = np.where(inside, np.cumsum([len(x) for x in bytes_a]), place[spans[:, 1]])
-        ids_a, ids_b = np.array(ids_a), np.array(ids_b)
-        ends_b = np.where(self.single_byte[ids_b], np.cumsum([len(x) for x in bytes_b]), np.array([p.end for p in b]) + 1)
-        self._remember(words, ids_a, ids_b, ends_a, ends_b)
-
-    def _remember(self, words: list[str], ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> None:
+        found.append(self._remember(words, np.array(ids_a), np.array(ids_b)))
+
+    def _remember(self, words: list[str], ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number the words and keep their groups as text; returns their counts and links."""
+        ends_a, ends_b = np.cumsum(self.length_a[ids_a]), np.cumsum(self.length_b[ids_b])
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
         size_a, size_b = np.bincount(group_a), np.bincount(group_b)
-        first_a, first_b = np.cumsum(size_a) - size_a, np.cumsum(size_b) - size_b
+        end_a, end_b = np.cumsum(size_a), np.cumsum(size_b)
+        first_b = end_b - size_b
         # each token of A meets all of B's in its group
         meets = size_b[group_a]
         link_end = np.cumsum(meets)
         partner = np.arange(link_end[-1]) - np.repeat(link_end - meets - first_b[group_a], meets)
-        links = np.repeat(ids_a.astype(np.int64), meets) << 32 | ids_b[partner]
-        texts_a, texts_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        groups = [f"{texts_a[i]}|{texts_b[j]}" if m == n == 1 else f"{','.join(texts_a[i:i + m])}|{','.join(texts_b[j:j + n])}"
-                  for i, m, j, n in zip(first_a.tolist(), size_a.tolist(), first_b.tolist(), size_b.tolist())]
+        links = np.repeat(ids_a << self.bits, meets) | ids_b[partner]
+        # a group's text has its tokens of A, then those of B
+        number_a, number_b = np.arange(len(ids_a)), np.arange(len(ids_b))
+        texts = np.empty(len(ids_a) + len(ids_b), np.int64)
+        texts[number_a + first_b[group_a]] = 2 * ids_a + (number_a + 1 == end_a[group_a])
+        texts[number_b + end_a[group_b]] = 2 * (len(self.bytes_a) + ids_b) + (number_b + 1 == end_b[group_b])
+        shown = list(map(self.shown.__getitem__, texts.tolist()))
         ends = np.cumsum([len(w.encode()) for w in words])
-        last_group = np.searchsorted(cuts, ends, side="right")
-        last_a, last_b = np.searchsorted(ends_a, ends, side="right"), np.searchsorted(ends_b, ends, side="right")
-        last_link = link_end[last_a - 1]
-        before = (0, 0, 0, 0)
-        for word, *now in zip(words, last_a.tolist(), last_b.tolist(), last_group.tolist(), last_link.tolist()):
-            n_a, n_b, n_groups, _ = (x - y for x, y in zip(now, before))
-            self.known[word] = Word(n_a, n_b, n_groups, ";".join(groups[before[2]:now[2]]), links[before[3]:now[3]])
-            before = now
+        last_a, last_b, last_group = (np.searchsorted(x, ends, side="right") for x in (ends_a, ends_b, cuts))
+        last_text = [0, *(last_a + last_b).tolist()]
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += [b"".join(shown[i:j]) for i, j in zip(last_text, last_text[1:])]
+        lasts = np.stack([last_a, last_b, last_group, link_end[last_a - 1]], axis=1)
+        return np.diff(lasts, axis=0, prepend=0).astype(np.int32), links
 
 
 @lru_cache(maxsize=1)
@@ -144,31 +143,24 @@ def aligner(byte_bpe: str, pieces: str) -> Aligner:
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
 
-def _documents(split: list[list[str]], known: dict[str, Word | None]) -> pd.DataFrame:
-    """The columns of ``ALIGNED`` for each text, given its words. Words and links are added up as arrays."""
-    different = set(chain.from_iterable(split))
-    if lost := {word for word in different if known[word] is None}:
-        split = [words if lost.isdisjoint(words) else [] for words in split]
-        different -= lost
-    number = dict(zip(different, range(len(different))))
-    table = [known[word] for word in number]
-    sizes = np.fromiter(chain.from_iterable((w.n_a, w.n_b, w.n_groups, len(w.links)) for w in table), np.int64).reshape(-1, 4)
-    link_start = np.r_[0, np.cumsum(sizes[:, 3])]
-    pairs, link_pair = np.unique(np.concatenate([np.zeros(0, np.int64), *(w.links for w in table)]), return_inverse=True)
-    rows = []
-    for words in split:
-        if not words:
-            rows.append((0, 0, 0, 0, "", [], []))
-            continue
-        word, copies = np.unique(np.fromiter(map(number.__getitem__, words), np.int64, len(words)), return_counts=True)
-        lengths = sizes[word, 3]
-        # the places of all links of these words: each word's first, and on from there
-        place = np.arange(lengths.sum()) + np.repeat(link_start[word] - np.r_[0, np.cumsum(lengths)[:-1]], lengths)
-        times = np.bincount(link_pair[place], np.repeat(copies, lengths), len(pairs))
-        linked = np.flatnonzero(times)
-        groups = hashlib.sha256(";".join([known[w].groups for w in words]).encode()).hexdigest()
-        rows.append((*(copies @ sizes[word]).tolist(), groups, pairs[linked], times[linked].astype(np.int32)))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in ALIGNED.split(", ")])
+def _documents(split: list[list[str]], both: Aligner) -> pd.DataFrame:
+    """The columns of ``ALIGNED`` for each text, given its words, all of them known."""
+    numbers = [list(map(both.known.__getitem__, words)) for words in split]
+    numbers = [[] if -1 in words else words for words in numbers]
+    doc = np.repeat(np.arange(len(split)), [len(words) for words in numbers])
+    word = np.fromiter(chain.from_iterable(numbers), np.int64, len(doc))
+    counts = both.counts[word]
+    totals = {c: np.bincount(doc, counts[:, i], len(split)).astype(np.int64) for i, c in enumerate(("n_a", "n_b", "n_groups", "n_links"))}
+    groups = [hashlib.sha256(b"".join([both.groups[w] for w in words])[:-1]).hexdigest() if words else "" for words in numbers]
+    # the places of all links of these words: each word's first, and on from there
+    lengths = counts[:, 3].astype(np.int64)
+    place = np.arange(lengths.sum()) + np.repeat(both.link_start[word] - (np.cumsum(lengths) - lengths), lengths)
+    above = both.bits + len(both.bytes_a).bit_length()
+    found, times = np.unique(np.repeat(doc << above, lengths) | both.links[place], return_counts=True)
+    ends = np.searchsorted(found >> above, np.arange(1, len(split)))
+    link = found & (1 << above) - 1
+    pairs = link >> both.bits << 32 | link & (1 << both.bits) - 1
+    return pd.DataFrame(totals | {"groups_sha256": groups, "pairs": np.split(pairs, ends), "times": np.split(times.astype(np.int32), ends)})
 
 
 def align(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
@@ -181,11 +173,11 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = aligner(byte_bpe, pieces)
         for batch in batches:
-            for start in range(0, len(batch), DOCUMENTS_A_STEP):
-                part = batch.iloc[start:start + DOCUMENTS_A_STEP]
+            step = batch["text"].str.len().fillna(0).cumsum() // CHARACTERS_A_STEP
+            for _, part in batch.groupby(step.to_numpy()):
                 split = [_words(text) if text else [] for text in part["text"]]
                 both.learn(set(chain.from_iterable(split)))
-                found = _documents(split, both.known)
+                found = _documents(split, both)
                 found.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield found
     id_type = docs.schema["doc_id"].dataType.simpleString()
