@@ -102,6 +102,19 @@ def test_trend_and_backtest_equal_single_runs(spark, data_root):
     assert spark.read.parquet(target).count() == sum(r.pairs for r in rows.values())
 
 
+def test_backtest_reads_log_and_order_lines_once(spark, data_root, monkeypatch):
+    read, card = [], scorecard.three_factor_scorecard
+
+    def seen(t, cfg):
+        read.extend(card(t, cfg).inputFiles())
+        return card(t, cfg)
+    monkeypatch.setattr(scorecard, "three_factor_scorecard", seen)
+    last = dt.date(2026, 3, 5)
+    t = SourceTables.from_dir(spark, f"{data_root}/sf0.001")
+    jobs.scorecard_backtest(t, ScorecardConfig(last), dt.date(2025, 11, 1), last, os.path.join(_scratch(), "pairs"))
+    assert read and not [f for f in read if "/movement.parquet" in f or "/po_line.parquet" in f]
+
+
 def test_current_revisions_merge_in_any_order(spark, odd):
     export = read_po_headers(spark, f"{odd}/po_header.parquet")
     first = export.where(F.col("po_rev") == 0)

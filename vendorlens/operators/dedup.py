@@ -11,3 +11,8 @@ from pyspark.sql import DataFrame
 def distinct_entries(df: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame:
     """One row per ``key`` value among copies that agree in every column."""
     return df.dropDuplicates(list(key))
+
+
+def log_entries(t, rows: DataFrame) -> DataFrame:
+    """``rows`` of the stock log of ``t``, one per log id; those of a deduplicated slice are so already."""
+    return rows if t.log_sliced else distinct_entries(rows, ["log_id"])

@@ -129,8 +129,7 @@ def scoring_log(movements: DataFrame, cfg: ScorecardConfig) -> DataFrame:
     inspection transfers (dock to inspection, inspection to passed).
 
     Built once per scorecard, this slice is scanned and deduplicated a single time; every
-    factor filters it further. The slice is hash-partitioned by log id, so the factors' own
-    deduplication finds it already clustered and adds no shuffle.
+    factor filters it further, without removing copies again.
     """
     route = (((F.col("loc_id") == cfg.dock_loc) & (F.col("to_loc") == cfg.inspect_loc))
              | ((F.col("loc_id") == cfg.inspect_loc) & (F.col("to_loc") == cfg.pass_loc)))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, functions as F
 
 from vendorlens.config import ScorecardConfig, month_ends
 from vendorlens.functions.numeric import round_half_away
-from vendorlens.plans import scorecard
+from vendorlens.plans import price, scorecard
 from vendorlens.sources.files import exists, file_system
 from vendorlens.sources.readers import SourceTables
-from vendorlens.sources.sinks import write_report
+from vendorlens.sources.sinks import keep, write_report
 
 CARD_COLUMNS = ["as_of", "card", "item_id", "supplier_id", "price_score", "lead_time_score",
                 "pass_rate_score", "total_score"]
@@ -43,6 +44,15 @@ def scorecard_refresh(t: SourceTables, cfg: ScorecardConfig, target: str) -> Dat
     return rows.select(F.lit(cfg.as_of).cast("date").alias("as_of"), *CARD_COLUMNS[1:])
 
 
+def with_shared_rows(t: SourceTables, cfg: ScorecardConfig, table: str) -> SourceTables:
+    """The tables with the log entries and order lines that all factors read, written once beside ``table``.
+
+    A plan reads these rows more than ten times. Each time it would remove copies and join headers anew.
+    """
+    t = scorecard.shared_inputs(t, cfg)
+    return replace(t, movement=keep(t.movement, table), order_lines=keep(price.order_lines(t, cfg), table))
+
+
 def _finished_passes(spark, work: str) -> dict[str, tuple[dt.date, dt.date]]:
     """Folders of complete passes under ``work``, with the first and last month end of each."""
     fs, path = file_system(spark, work)
@@ -66,7 +76,8 @@ def scorecard_history_backfill(t: SourceTables, cfg: ScorecardConfig, first: dt.
     while todo:
         # months of one pass follow each other, so that its name tells them all
         chunk = [e for e in todo[:MONTHS_A_PASS] if month_ends(todo[0], e) == todo[:todo.index(e) + 1]]
-        card = scorecard.three_factor_scorecard(t, cfg.with_dates(chunk))
+        dated = cfg.with_dates(chunk)
+        card = scorecard.three_factor_scorecard(with_shared_rows(t, dated, target), dated)
         card.write.mode("overwrite").parquet(f"{work}/{chunk[0]}..{chunk[-1]}")
         todo = todo[len(chunk):]
     folders = [f for f, (a, b) in _finished_passes(spark, work).items() if any(a <= e <= b for e in ends)]
@@ -104,8 +115,9 @@ def scorecard_backtest(t: SourceTables, cfg: ScorecardConfig, first: dt.date, la
     """
     later = dt.timedelta(days=cfg.lookback_days)
     ends = month_ends(first, last - later)
-    card = scorecard.three_factor_scorecard(t, cfg.with_dates([*ends, *(e + later for e in ends)], known_only=True)
-                                            ) if ends else t.po_header.sparkSession.createDataFrame([], HISTORY)
+    dated = cfg.with_dates([*ends, *(e + later for e in ends)], known_only=True)
+    card = (scorecard.three_factor_scorecard(with_shared_rows(t, dated, target), dated) if ends
+            else t.po_header.sparkSession.createDataFrame([], HISTORY))
     pair = card.where("total_score is not null").select("as_of", *scorecard.PAIR, "total_score")
     after = pair.select(F.date_sub("as_of", cfg.lookback_days).alias("as_of"), *scorecard.PAIR,
                         F.col("total_score").alias("after"))

@@ -16,7 +16,7 @@ from vendorlens.config import ScorecardConfig
 from vendorlens.functions.dates import lead_days
 from vendorlens.functions.numeric import to_units, trunc_long
 from vendorlens.functions.scoring import lead_deviation, receipt_score, timeliness_points
-from vendorlens.operators.dedup import distinct_entries
+from vendorlens.operators.dedup import distinct_entries, log_entries
 from vendorlens.operators.filters import (
     each_window,
     exclude_returns,
@@ -44,9 +44,8 @@ def po_item_totals(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
 
 def window_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Receipt entries in the window, one per log entry, with the columns the plan needs."""
-    return distinct_entries(
-        receipts(t.movement, cfg).select(*cfg.held, "log_id", "po_id", "item_id", "tran_date", "qty"),
-        ["log_id"])
+    return log_entries(t, receipts(t.movement, cfg).select(
+        *cfg.held, "log_id", "po_id", "item_id", "tran_date", "qty"))
 
 
 def matched_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:

@@ -35,6 +35,8 @@ def order_lines(t: SourceTables, cfg: ScorecardConfig, windowed: bool = True) ->
     the join by hash aggregates that combine copies inside each task, so even a record copied
     many times never gathers in one task.
     """
+    if windowed and t.order_lines is not None:
+        return t.order_lines
     if windowed:
         heads = qualifying_orders(t.po_header, cfg)
     else:

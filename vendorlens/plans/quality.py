@@ -21,7 +21,7 @@ from vendorlens.config import ScorecardConfig
 from vendorlens.functions.numeric import ratio_units
 from vendorlens.functions.scoring import quality_score, symmetric_quality_score
 from vendorlens.functions.text import has_prefix, lot_key
-from vendorlens.operators.dedup import distinct_entries
+from vendorlens.operators.dedup import distinct_entries, log_entries
 from vendorlens.operators.filters import (
     active_items,
     dock_receipts as dock_receipt_rows,
@@ -44,17 +44,17 @@ def dock_receipts(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Receipts at the dock of active items carrying a lot number, one row per log entry."""
     rows = dock_receipt_rows(t.movement, cfg).select(
         *cfg.held, "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
-    return restrict_items(distinct_entries(rows, ["log_id"]), active_items(t.item_master, cfg)) \
+    return restrict_items(log_entries(t, rows), active_items(t.item_master, cfg)) \
         .select(*cfg.held, "log_id", "item_id", "supplier_id", "note", "tran_date", "qty")
 
 
-def lot_quantities(rows: DataFrame, lot: F.Column, out: str, held: list[str]) -> DataFrame:
+def lot_quantities(t: SourceTables, rows: DataFrame, lot: F.Column, out: str, held: list[str]) -> DataFrame:
     """Sum of ``qty`` per (lot, item), each log entry counted once.
 
     With several windows, a list of sums: one for each set of windows that holds entries of the lot.
     """
     # Copies collapse in a hash aggregate that combines map-side; the sum is then partial too.
-    deduped = distinct_entries(rows.select(*held, "log_id", "item_id", "qty", "note"), ["log_id"])
+    deduped = log_entries(t, rows.select(*held, "log_id", "item_id", "qty", "note"))
     sums = deduped.withColumn("lot", lot).groupBy(*held, "lot", "item_id").agg(F.sum("qty").cast(QTY_SUM).alias(out))
     if not held:
         return sums
@@ -74,13 +74,13 @@ def lots_of_each_window(lots: DataFrame) -> DataFrame:
 def inspection_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Quantity sent from the dock to inspection per lot (note before its first pipe) and item."""
     rows = transfers(t.movement, cfg.dock_loc, cfg.inspect_loc, cfg)
-    return lot_quantities(rows, lot_key(F.col("note"), cfg.lot_delimiter), "inspected_qty", cfg.held)
+    return lot_quantities(t, rows, lot_key(F.col("note"), cfg.lot_delimiter), "inspected_qty", cfg.held)
 
 
 def passed_lot_quantities(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:
     """Quantity released from inspection as passed per lot note (suffix kept) and item."""
     rows = transfers(t.movement, cfg.inspect_loc, cfg.pass_loc, cfg)
-    return lot_quantities(rows, F.col("note"), "passed_qty", cfg.held)
+    return lot_quantities(t, rows, F.col("note"), "passed_qty", cfg.held)
 
 
 def inspected_lots(t: SourceTables, cfg: ScorecardConfig) -> DataFrame:

@@ -110,6 +110,8 @@ class SourceTables:
     movement: DataFrame
     # True when ``movement`` is already the deduplicated slice the scoring factors read.
     log_sliced: bool = False
+    # The run's qualifying order lines, where they are already deduplicated and joined to their headers.
+    order_lines: DataFrame | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source: str) -> "SourceTables":
